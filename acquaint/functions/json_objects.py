@@ -4,34 +4,41 @@ None of Spark's JSON readers does this alone. All of them ignore text after the
 ``parse_json`` rejects repeated names, and ``from_json`` into a map of strings cannot tell ``1``
 from ``"1"``. Two small edits to the text let ``from_json`` do it:
 
-* Every JSON string gets a mark after its opening quote, so a value's first character gives away
-  its type.
+* A space is put after every quote that isn't escaped. After a closing quote it means nothing;
+  after an opening one it marks the string, so a value's first character gives away its type.
 * The text is put into an array, ahead of an object with an unmarked name, which the text itself
   cannot hold. Only if the text is exactly one value does that object come out second.
 
-The limits of Spark's JSON parser apply, such as 1,000 levels of nesting; a text beyond them counts
-as invalid.
+The limits of Spark's JSON parser apply, such as about 1,000 levels of nesting; a text beyond them
+counts as invalid.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_MARK = "s"
+_MARK = " "
 _END = "end"
-_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
+# Applied in this order. Escapes are spelled out first, so that every quote left bounds a string.
+_MARKING = {"\\\\": "\\u005c", '\\"': "\\u0022", '"': '"' + _MARK}
 _STANDARD_ONLY = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # The type of a parsed value by its first character; any other character begins a number.
 _TYPES = {_MARK: "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
 
+# What ``outline`` looks for. It keeps the parts in groups and drops the rest of each match.
+_VALID_STRING_VALUE = r'(")(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+(")(?!\s*+:)'
+_OTHER_STRING = r'("(?:[^"\\]++|\\.)*+"?)'
+_FURTHER_DIGITS = r"([1-9])\d++"
+
 
 def parse_object(text: Column | str) -> Column:
     """The top-level fields of a text that is, as a whole, one standard JSON object; else null.
 
     The result is for ``string_field`` and ``field_types`` to read.
     """
-    marked = F.regexp_replace(text, _STRING, f'"{_MARK}$1')
-    framed = F.concat(F.lit("["), marked, F.lit(f',{{"{_END}":0}}]'))
+    for old, new in _MARKING.items():
+        text = F.replace(text, F.lit(old), F.lit(new))
+    framed = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":0}}]'))
     parsed = F.from_json(framed, "array<map<string,string>>", _STANDARD_ONLY)
 
     def fields_if_alone(values: Column) -> Column:
@@ -41,6 +48,16 @@ def parse_object(text: Column | str) -> Column:
     return F.transform(F.array(parsed), fields_if_alone)[0]
 
 
+def outline(text: Column | str) -> Column:
+    """The text with its string values emptied and its numbers shortened.
+
+    Names, types and every fault remain. So the many texts that differ only in their values have
+    few outlines, and those can be parsed in their place.
+    """
+    pattern = "|".join([_VALID_STRING_VALUE, _OTHER_STRING, _FURTHER_DIGITS])
+    return F.regexp_replace(text, pattern, "$1$2$3$4")
+
+
 def string_field(fields: Column, name: str) -> Column:
     """The value of a field, the last if it is repeated, provided that it is a JSON string."""
     named = F.filter(fields, lambda entry: entry["key"] == _MARK + name)
@@ -52,9 +69,10 @@ def field_types(fields: Column) -> Column:
     """An array of ``(field_name, json_type)`` in the object's order, repeated names included."""
 
     def describe(entry: Column) -> Column:
-        json_type = F.when(entry["value"].isNull(), "null")
+        value = entry["value"]
+        json_type = F.when(value.isNull(), "null")
         for first_character, name in _TYPES.items():
-            json_type = json_type.when(entry["value"].startswith(first_character), name)
+            json_type = json_type.when(value.startswith(first_character), name)
         return F.struct(
             _unmarked(entry["key"]).alias("field_name"),
             json_type.otherwise("number").alias("json_type"),

@@ -63,7 +63,7 @@ def daily_report_backfill(
     owed.update(days)
     business = checkpointed(_signups_and_revenue(spark, data_dir, days[0], days[-1]))
     for step in _steps(days, busy_days, days_per_step):
-        in_step = F.col("report_day").cast("string").isin([day.isoformat() for day in step])
+        in_step = F.expr("report_day IN ({})".format(", ".join(f"DATE '{day}'" for day in step)))
         activity = _activity(log, step[0], step[-1])
         figures = business.where(in_step).join(activity, "report_day", "left").fillna(0)
         owed.difference_update(step)

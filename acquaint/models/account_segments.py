@@ -11,6 +11,8 @@ from acquaint.sources.tables import read_table
 from acquaint.sources.workspace import checkpointed
 
 FIGURES = ("event_count", "active_days", "idle_days", "paid_count")
+# An unlucky start leaves k-means with poor segments, so the tightest of several fits is kept.
+ATTEMPTS = 3
 
 
 def account_segments(
@@ -22,16 +24,16 @@ def account_segments(
     each on a logarithmic scale and standardised. Segments come from k-means, and are numbered from
     0 for the fewest events upwards.
     """
+    if segments < 2:
+        raise ValueError("segments is at least 2")
     accounts = _account_figures(spark, data_dir)
-    # Accounts with equal figures are one weighted point: the same fit on far fewer rows.
-    points = checkpointed(accounts.groupBy(*FIGURES).count())
-    if segments == 1 or points.isEmpty():
+    if accounts.isEmpty():
         return accounts.withColumn("segment_id", F.lit(0))
     position = _standardised(accounts)
-    k_means = KMeans(k=segments, seed=seed, weightCol="count", tol=0.01)
-    model = k_means.fit(points.withColumn("features", array_to_vector(F.array(*position))))
-    centres = sorted(centre.tolist() for centre in model.clusterCenters())
-    return accounts.withColumn("segment_id", _nearest(position, centres))
+    # Accounts with equal figures are one weighted point: the same fit on far fewer rows.
+    points = accounts.groupBy(*FIGURES).count().withColumn("position", F.array(*position))
+    centres = _find_centres(checkpointed(points), segments, seed)
+    return accounts.withColumn("segment_id", _nearest(position, sorted(centres)))
 
 
 def _account_figures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,6 +70,19 @@ def _standardised(accounts: DataFrame) -> list[Column]:
     ]
 
 
+def _find_centres(points: DataFrame, segments: int, seed: int) -> list[list[float]]:
+    first_points = points.take(segments + 1)
+    if len(first_points) <= segments:
+        return [point.position for point in first_points]
+    vectors = points.withColumn("features", array_to_vector("position"))
+    fits = [
+        KMeans(k=segments, seed=seed + attempt, weightCol="count", tol=0.02).fit(vectors)
+        for attempt in range(ATTEMPTS)
+    ]
+    best = min(fits, key=lambda model: model.summary.trainingCost)
+    return [centre.tolist() for centre in best.clusterCenters()]
+
+
 def _nearest(position: list[Column], centres: list[list[float]]) -> Column:
     distances = F.array(
         *[sum((x - c) ** 2 for x, c in zip(position, centre, strict=True)) for centre in centres]

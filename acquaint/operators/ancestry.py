@@ -1,6 +1,6 @@
 """Finding the roots of a forest that is given as parent pointers."""
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from acquaint.operators.frames import stack
@@ -18,38 +18,37 @@ def find_roots(nodes: DataFrame, node: str, parent: str) -> DataFrame:
     so a chain of n nodes takes about log2(n) passes. The shallowest unfinished node of a tree
     always finishes in the next pass; so when a pass finishes none, only loops are left.
     """
-    start = nodes.select(
+    known = nodes.select(
         F.col(node).alias("node"),
         F.col(node).alias("top"),
         F.lit(0).cast("bigint").alias("depth"),
         F.col(parent).alias("next"),
     )
-    finished = [start.where("next IS NULL")]
-    climbing = start.where("next IS NOT NULL")
-    left_before = None
+    unfinished = None
     while True:
-        tally = Observation()
-        step = _jump(climbing, known=stack([*finished, climbing]))
-        step = staged(step.observe(tally, F.count("next").alias("left")))
-        finished.append(step.where("next IS NULL"))
-        climbing = step.where("next IS NOT NULL")
-        left = tally.get["left"]
-        if left in (0, left_before):
+        known = staged(stack([known.where("next IS NULL"), _jump(known)]))
+        before, unfinished = unfinished, known.where("next IS NOT NULL").count()
+        if unfinished in (0, before):
             break
-        left_before = left
-    rooted = stack(finished).select("node", F.col("top").alias("root"), "depth")
-    return stack([rooted, climbing.select("node")]).withColumnRenamed("node", node)
+    has_root = F.col("next").isNull()
+    return known.select(
+        F.col("node").alias(node),
+        F.when(has_root, F.col("top")).alias("root"),
+        F.when(has_root, F.col("depth")).alias("depth"),
+    )
 
 
-def _jump(climbing: DataFrame, known: DataFrame) -> DataFrame:
-    """One pass. ``top`` is a node's highest known ancestor, and ``next`` is that one's parent.
+def _jump(known: DataFrame) -> DataFrame:
+    """The unfinished nodes after one more pass.
 
-    Ever more nodes point to the same few ancestors, which is why the join is salted.
+    ``top`` is a node's highest known ancestor, and ``next`` is that one's parent. Ever more nodes
+    point to the same few ancestors, which is why the join is salted.
     """
+    climbing = known.where("next IS NOT NULL")
     ancestors = known.select(
         F.col("node").alias("next"), F.struct("top", "depth", "next").alias("above")
     )
-    return salted_join(climbing, ancestors, "next", "left").select(
+    return salted_join(climbing, ancestors, ["next"], "left").select(
         "node",
         F.coalesce("above.top", "top").alias("top"),
         (F.col("depth") + F.zeroifnull(F.col("above.depth") + 1)).alias("depth"),

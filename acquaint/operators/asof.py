@@ -1,13 +1,12 @@
 """Looking up what held at a given moment."""
 
 from collections.abc import Sequence
-from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from acquaint.functions.times import time_slot
 from acquaint.operators.frames import stack
+from acquaint.operators.ordered import greatest_before
 
 
 def as_of_join(
@@ -18,51 +17,28 @@ def as_of_join(
     at: str,
     history_order: Sequence[str],
     into: str,
-    slot_width: timedelta = timedelta(hours=1),
 ) -> DataFrame:
     """Give each row the latest ``history`` entry of its key at or before the time ``at``.
 
     ``history_order`` names the entries' time, then the columns that break ties. The entry comes as
     a struct in the column ``into``, which is null if there is none. Every row is kept.
 
-    Rows and entries are laid on one timeline per key and the latest entry is carried forward, so
-    no row is ever paired with more than one entry. The timeline is cut into slots that different
-    tasks handle. What each slot inherits comes from a pass over one summary per slot, which the
-    calendar bounds however busy a key is.
+    Rows and entries are laid on one timeline and the latest entry is carried forward, so the work
+    grows with their sum and not with their product, even for a single key.
     """
     since = history_order[0]
     details = [name for name in history.columns if name != key and name not in history_order]
     entries = history.dropna(subset=[key, since]).select(
         key,
-        time_slot(since, slot_width).alias("_slot"),
         F.col(since).alias("_time"),
-        F.struct(*history_order, *details).alias(into),
+        F.lit(False).alias("_is_lookup"),
+        F.xxhash64(*history_order).alias("_spread"),
+        F.struct(*history_order, *details).alias("_entry"),
     )
     lookups = rows.withColumns(
-        {"_slot": time_slot(at, slot_width), "_time": F.col(at), "_is_lookup": F.lit(True)}
-    )
-    timeline = stack([entries, lookups])
-
-    earlier_slots = (
-        Window.partitionBy(key).orderBy("_slot").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    inherited = (
-        timeline.groupBy(key, "_slot")
-        .agg(F.max(into).alias(into), F.bool_or("_is_lookup").alias("_has_lookups"))
-        .withColumn(into, F.max(into).over(earlier_slots))
-        .where(F.col("_has_lookups") & F.col(into).isNotNull())
-        .select(key, "_slot", into)
-    )
-
-    # Nulls sort first: an inherited entry leads its slot, and entries precede simultaneous lookups.
-    so_far = (
-        Window.partitionBy(key, "_slot")
-        .orderBy("_time", "_is_lookup")
-        .rowsBetween(Window.unboundedPreceding, 0)
-    )
-    return (
-        stack([timeline, inherited])
-        .withColumn(into, F.max(into).over(so_far))
-        .where("_is_lookup")
-        .select(*rows.columns, into)
+        {"_time": F.col(at), "_is_lookup": F.lit(True), "_spread": F.xxhash64(*rows.columns)}
     )
+    # Entries precede simultaneous lookups. The hash lets a crowded moment span several tasks.
+    order = ["_time", "_is_lookup", "_spread"]
+    timeline = greatest_before(stack([entries, lookups]), key, order, F.col("_entry"), into)
+    return timeline.where("_is_lookup").select(*rows.columns, into)

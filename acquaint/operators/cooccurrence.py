@@ -29,8 +29,8 @@ def shared_baskets(
     if min_shared < 1:
         raise ValueError("min_shared is at least 1")
     common = contents.groupBy("item").count().where(F.col("count") >= min_shared).select("item")
-    kept = staged(salted_join(contents, common, "item"))
-    large = staged(hot_keys(kept, "basket", items_per_tile))
+    kept = staged(salted_join(contents, common, ["item"]))
+    large = staged(hot_keys(kept, ["basket"], items_per_tile))
     largest = large.orderBy(F.desc("_slices"), "basket").limit(min_shared - 1)
     marked = kept.join(
         F.broadcast(largest.select("basket", F.col("basket").alias("set_aside"))), "basket", "left"

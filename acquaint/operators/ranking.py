@@ -1,12 +1,10 @@
-"""Ranking without sorting a whole group in one task."""
+"""The leaders of each group, without sorting a whole group in one task."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from acquaint.sources.workspace import checkpointed
-
 
 def top_per_group(
     rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], size: int, rank: str
@@ -19,39 +17,3 @@ def top_per_group(
     """
     position = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
     return rows.withColumn(rank, position).where(F.col(rank) <= size)
-
-
-def running_totals(rows: DataFrame, order: Sequence[Column | str], value: str) -> DataFrame:
-    """Number all rows in a total ``order`` and sum ``value`` along it.
-
-    Adds ``position`` (from 1), ``running_total``, ``row_count`` and ``grand_total``.
-
-    A window without partitions would move every row to one task. Here the rows are cut into ranges
-    of the order, each range is numbered on its own, and the counts and sums of the ranges before
-    it are added. Spark picks the cuts by sampling, so a checkpoint fixes them for both uses.
-    """
-    ranged = checkpointed(
-        rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
-    )
-    # One row per shuffle partition: small enough for one task and for a broadcast.
-    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    everything = earlier.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = (
-        ranged.groupBy("_range")
-        .agg(F.count("*").alias("_rows"), F.sum(value).alias("_sum"))
-        .select(
-            "_range",
-            F.zeroifnull(F.sum("_rows").over(earlier)).alias("_rows_before"),
-            F.zeroifnull(F.sum("_sum").over(earlier)).alias("_sum_before"),
-            F.sum("_rows").over(everything).alias("row_count"),
-            F.sum("_sum").over(everything).alias("grand_total"),
-        )
-    )
-    so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return ranged.join(F.broadcast(offsets), "_range").select(
-        *rows.columns,
-        (F.col("_rows_before") + F.row_number().over(so_far)).alias("position"),
-        (F.col("_sum_before") + F.zeroifnull(F.sum(value).over(so_far))).alias("running_total"),
-        "row_count",
-        "grand_total",
-    )

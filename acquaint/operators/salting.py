@@ -1,36 +1,40 @@
 """Joins in which one key may hold a large share of the rows."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ROWS_PER_SLICE = 50_000
-# Bounds the broadcast below at a few megabytes. A key that misses the list holds less than
-# 1 / MAX_HOT_KEYS of the rows, and is joined unsplit.
+# Bounds a broadcast of the hot keys at a few megabytes. A key that misses the list holds less than
+# 1 / MAX_HOT_KEYS of the rows, and is handled whole like any ordinary key.
 MAX_HOT_KEYS = 100_000
 MAX_SLICES = 100_000
 
 
-def hot_keys(rows: DataFrame, key: str, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
+def hot_keys(
+    rows: DataFrame, keys: Sequence[str], rows_per_slice: int = ROWS_PER_SLICE
+) -> DataFrame:
     """The keys with more than ``rows_per_slice`` rows, and how many ``_slices`` each needs."""
-    slices = F.least(F.ceil(F.col("count") / rows_per_slice), F.lit(MAX_SLICES))
+    slices = F.least(F.ceil(F.col("_rows") / rows_per_slice), F.lit(MAX_SLICES))
     return (
-        rows.groupBy(key)
-        .count()
-        .where(F.col("count") > rows_per_slice)
-        .orderBy(F.desc("count"), key)
+        rows.groupBy(*keys)
+        .agg(F.count("*").alias("_rows"))
+        .where(F.col("_rows") > rows_per_slice)
+        .orderBy(F.desc("_rows"), *keys)
         .limit(MAX_HOT_KEYS)
-        .select(key, slices.alias("_slices"))
+        .select(*keys, slices.alias("_slices"))
     )
 
 
 def salted_join(
     many: DataFrame,
     one: DataFrame,
-    key: str,
+    keys: Sequence[str],
     how: str = "inner",
     rows_per_slice: int = ROWS_PER_SLICE,
 ) -> DataFrame:
-    """Join ``many`` to ``one`` on ``key``, spreading each hot key over many tasks.
+    """Join ``many`` to ``one``, spreading each hot key over many tasks.
 
     A hot key's rows in ``many`` go to the slice that their hash picks, so a retried task sends
     them the same way; its row in ``one`` is copied to every slice. Other keys aren't copied.
@@ -38,12 +42,12 @@ def salted_join(
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a salted join is 'inner' or 'left', not {how!r}")
-    hot = F.broadcast(hot_keys(many, key, rows_per_slice))
+    hot = F.broadcast(hot_keys(many, keys, rows_per_slice))
     slices = F.coalesce("_slices", F.lit(1))
-    spread = many.join(hot, key, "left").select(
+    spread = many.join(hot, list(keys), "left").select(
         *many.columns, F.pmod(F.xxhash64(*many.columns), slices).alias("_salt")
     )
-    copied = one.join(hot, key, "left").select(
+    copied = one.join(hot, list(keys), "left").select(
         *one.columns, F.explode(F.sequence(F.lit(0), slices - 1)).alias("_salt")
     )
-    return spread.join(copied, [key, "_salt"], how).drop("_salt")
+    return spread.join(copied, [*keys, "_salt"], how).drop("_salt")

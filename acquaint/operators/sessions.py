@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from acquaint.functions.times import time_slot
 from acquaint.operators.frames import stack
-from acquaint.operators.salting import ROWS_PER_SLICE, hot_keys
+from acquaint.operators.salting import ROWS_PER_SLICE, hot_keys, salted_join
 
 
 def summarise_sessions(
@@ -28,7 +28,7 @@ def summarise_sessions(
     ``hot_above`` rows take a longer way on which their events never meet in one task.
     """
     events = events.where(F.col(key).isNotNull() & F.col(time).isNotNull())
-    hot = F.broadcast(hot_keys(events, key, hot_above))
+    hot = F.broadcast(hot_keys(events, [key], hot_above))
     ordinary = events.join(hot, key, "left_anti").repartition(key).distinct()
     busy = events.join(hot, key, "left_semi").distinct()
     labelled = [
@@ -57,4 +57,4 @@ def _label_by_slot(events: DataFrame, key: str, time: str, gap: timedelta) -> Da
         .agg(F.min(time).alias("_first"), F.max(time).alias("_last"))
         .select(key, "_slot", _session_start(key, "_first", "_last", gap).alias("session_start"))
     )
-    return slotted.join(sessions, [key, "_slot"]).drop("_slot")
+    return salted_join(slotted, sessions, [key, "_slot"]).drop("_slot")

@@ -18,7 +18,7 @@ def referral_roots(spark: SparkSession, data_dir: str) -> DataFrame:
     traced = find_roots(read_table(spark, data_dir, "accounts"), "account_id", "referrer_id")
     rooted = traced.where("root IS NOT NULL")
     trees = rooted.groupBy("root").agg(F.count("*").alias("tree_size"))
-    sized = salted_join(rooted, trees, "root")
+    sized = salted_join(rooted, trees, ["root"])
     return stack([sized, traced.where("root IS NULL")]).select(
         "account_id",
         F.col("root").alias("root_id"),

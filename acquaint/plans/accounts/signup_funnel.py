@@ -33,12 +33,16 @@ def signup_funnel(
     log = read_table(spark, data_dir, "activity_log").where(
         F.col("account_id").isNotNull() & (F.col("occurred_at") >= moment(since))
     )
-    payments = paid_payments(spark, data_dir).select("account_id", F.col("created_at").alias("at"))
+    payments = (
+        paid_payments(spark, data_dir)
+        .where(F.col("account_id").isNotNull() & (F.col("created_at") >= moment(since)))
+        .select("account_id", F.col("created_at").alias("at"))
+    )
     in_time = F.col("at") < F.col("signup") + timedelta(days=limit_days)
 
     outer_steps = stack([_times_of(log, "view").withColumn("is_view", F.lit(True)), payments])
-    viewers = (
-        salted_join(outer_steps, signups, "account_id")
+    viewers = staged(
+        salted_join(outer_steps, signups, ["account_id"])
         .where((F.col("at") >= F.col("signup")) & in_time)
         .groupBy(*signups.columns)
         .agg(
@@ -47,9 +51,8 @@ def signup_funnel(
         )
         .where("first_view IS NOT NULL")
     )
-    viewers = staged(viewers)
     shoppers = (
-        salted_join(_times_of(log, "checkout"), viewers, "account_id")
+        salted_join(_times_of(log, "checkout"), viewers, ["account_id"])
         .where((F.col("at") >= F.col("first_view")) & in_time)
         .groupBy("account_id", "channel_id")
         .agg(F.bool_or(F.col("at") <= F.col("last_payment")).alias("paid"))

@@ -1,26 +1,30 @@
 """What each column holds."""
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from acquaint.functions.names import quoted
-from acquaint.operators.frames import constant_rows, fan_out, stack
+from acquaint.operators.frames import constant_rows, stack
 from acquaint.sources.schemas import SERVICE_TABLES
 from acquaint.sources.tables import read_table
 
-NUMBER = "decimal(22,2)"
+_NUMBERS = (T.IntegralType, T.DecimalType)
+_TIMES = (T.TimestampNTZType, T.TimestampType)
+_NESTED = (T.ArrayType, T.MapType, T.StructType, T.VariantType)
 
-# Values of all columns share one frame. Each goes to the slot for its type, without loss.
-_SLOTS = {
-    "whole": ("bigint", T.IntegralType),
-    "time": ("timestamp_ntz", (T.TimestampNTZType, T.TimestampType)),
-    "text": ("string", T.StringType),
-    "digits": ("string", T.DecimalType),
-    "other": ("string", T.DataType),
+# Figures that only some columns have: the column types, the aggregate and the type of the result.
+_EXTREMES = {
+    "min_number": (_NUMBERS, "min(value)", "decimal(22,2)"),
+    "max_number": (_NUMBERS, "max(value)", "decimal(22,2)"),
+    "min_time": (_TIMES, "min(value)", "timestamp_ntz"),
+    "max_time": (_TIMES, "max(value)", "timestamp_ntz"),
+    "max_length": (T.StringType, "max(length(value))", "int"),
 }
+_COUNTS = ["row_count", "null_count", "distinct_count"]
 
 
 def column_profile(
@@ -36,41 +40,44 @@ def profile_columns(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Dat
     Integers and decimals have a range in ``min_number`` and ``max_number``, timestamps in
     ``min_time`` and ``max_time``; strings have a ``max_length`` in code points.
 
-    Each table is read once. Equal values are counted together within each task, and the distinct
-    ones are then spread over all tasks, so neither a hot value nor a huge column sits in one.
+    Every column is read once, and all columns of one type share an aggregation. Equal values are
+    counted together within each task and the distinct ones are then spread over all tasks, so
+    neither a hot value nor a huge column ends up in one.
     """
-    column = ["table_name", "column_name"]
-    values = stack(_values(name, table) for name, table in tables.items())
-    names = [(name, field) for name, table in tables.items() for field in table.columns]
-    # Rows without a count stand for the columns of empty tables.
-    counted = stack([values.groupBy(values.columns).count(), constant_rows(spark, column, names)])
-    is_null = F.coalesce("text", "digits", "other").isNull() & F.expr(
-        "whole IS NULL AND time IS NULL"
-    )
-    fraction = F.col("digits").try_cast(NUMBER)
-    return counted.groupBy(*column).agg(
-        F.zeroifnull(F.sum("count")).alias("row_count"),
-        F.zeroifnull(F.sum(F.when(is_null, F.col("count")))).alias("null_count"),
-        F.count_if(~is_null).alias("distinct_count"),
-        F.coalesce(F.min("whole").cast(NUMBER), F.min(fraction)).alias("min_number"),
-        F.coalesce(F.max("whole").cast(NUMBER), F.max(fraction)).alias("max_number"),
-        F.min("time").alias("min_time"),
-        F.max("time").alias("max_time"),
-        F.max(F.length("text")).alias("max_length"),
-    )
-
+    labels, cells = [], defaultdict(list)
+    for name, table in tables.items():
+        by_type = defaultdict(list)
+        for field in table.schema:
+            label = f"c{len(labels)}"
+            labels.append((label, name, field.name))
+            by_type[field.dataType].append(f"{quoted(field.name)} AS {label}")
+        for data_type, columns in by_type.items():
+            cells[data_type].append(table.selectExpr(*columns).unpivot([], None, "label", "value"))
 
-def _values(name: str, table: DataFrame) -> DataFrame:
-    cells = [(name, field.name, *_slotted(field)) for field in table.schema]
-    return table.select(fan_out(["table_name", "column_name", *_SLOTS], cells))
+    figures = stack(_figures(stack(parts), data_type) for data_type, parts in cells.items())
+    return (
+        constant_rows(spark, ["label", "table_name", "column_name"], labels)
+        .join(figures, "label", "left")
+        .drop("label")
+        .fillna(0, _COUNTS)
+    )
 
 
-def _slotted(field: T.StructField) -> list[Column]:
-    value = F.col(quoted(field.name))
-    if isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
-        value = F.to_json(value)
-    own = next(slot for slot, (_, kinds) in _SLOTS.items() if isinstance(field.dataType, kinds))
-    return [
-        (value if slot == own else F.lit(None)).cast(sql_type)
-        for slot, (sql_type, _) in _SLOTS.items()
+def _figures(cells: DataFrame, data_type: T.DataType) -> DataFrame:
+    if isinstance(data_type, _NESTED):
+        cells = cells.withColumn("value", F.to_json("value"))
+    extremes = [
+        F.expr(f"try_cast({sql if isinstance(data_type, kinds) else 'NULL'} AS {result}) AS {name}")
+        for name, (kinds, sql, result) in _EXTREMES.items()
     ]
+    return (
+        cells.groupBy("label", "value")
+        .count()
+        .groupBy("label")
+        .agg(
+            F.expr("sum(count) AS row_count"),
+            F.expr("sum(count) FILTER (WHERE value IS NULL) AS null_count"),
+            F.expr("count(value) AS distinct_count"),
+            *extremes,
+        )
+    )

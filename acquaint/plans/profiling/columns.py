@@ -1,10 +1,17 @@
-"""Helpers for reports that are told which columns to look at, as ``table.column``."""
+"""Helpers for reports that are told which columns to look at."""
 
+import re
 from collections.abc import Iterable
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from acquaint.functions.names import quoted
+from acquaint.operators.frames import fan_out
+
 
 def by_table(qualified_names: Iterable[str]) -> dict[str, list[str]]:
-    """The columns of each table, so that one scan of a table can serve them all."""
+    """From names like ``table.column``, each table's columns, so that one scan can serve all."""
     tables: dict[str, list[str]] = {}
     for name in dict.fromkeys(qualified_names):
         table, _, column = name.partition(".")
@@ -12,3 +19,28 @@ def by_table(qualified_names: Iterable[str]) -> dict[str, list[str]]:
             raise ValueError(f"expected table.column, not {name!r}")
         tables.setdefault(table, []).append(column)
     return tables
+
+
+def as_cells(table: str, columns: Iterable[str]) -> Column:
+    """For ``select``: one row per column, with its ``source_column`` and its ``value_text``."""
+    cells = [(f"{table}.{name}", F.col(quoted(name)).cast("string")) for name in columns]
+    return fan_out(["source_column", "value_text"], cells)
+
+
+def split_key(key: str) -> tuple[str, list[str]]:
+    """The table and the columns of a key like ``table(column,column)``."""
+    match = re.fullmatch(r"([^()]+)\(([^()]+)\)", key)
+    if not match:
+        raise ValueError(f"expected table(column,...), not {key!r}")
+    return match[1].strip(), [column.strip() for column in match[2].split(",")]
+
+
+def fingerprint(columns: Iterable[str]) -> Column:
+    """A 64-bit hash of the columns, to be shuffled in their place.
+
+    Fingerprints are only compared within one key, never across a table, so the chance of missing
+    that a key's rows differ is 1 in 2 ** 64 whatever the table's size.
+    """
+    # The hash skips nulls; the flags keep (null, 1) apart from (1, null).
+    parts = [f"{name} IS NULL, {name}" for name in map(quoted, columns)]
+    return F.expr(f"xxhash64({', '.join(parts)})")

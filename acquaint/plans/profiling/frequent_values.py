@@ -5,10 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acquaint.functions.names import quoted
 from acquaint.operators.frames import fan_out, stack
 from acquaint.operators.ranking import top_per_group
-from acquaint.plans.profiling.columns import by_table
+from acquaint.plans.profiling.columns import as_cells, by_table
 from acquaint.sources.tables import read_table
 
 COLUMNS = (
@@ -33,11 +32,9 @@ def frequent_values(
     values, sizes = [], []
     for name, own in by_table(columns).items():
         table = read_table(spark, data_dir, name)
-        labels = [f"{name}.{column}" for column in own]
-        texts = [F.col(quoted(column)).cast("string") for column in own]
-        values.append(table.select(fan_out(["source_column", "value_text"], zip(labels, texts))))
-        size = table.agg(F.count("*").alias("table_rows"))
-        sizes.append(size.select(fan_out(["source_column"], zip(labels)), "table_rows"))
+        values.append(table.select(as_cells(name, own)))
+        labels = fan_out(["source_column"], [[f"{name}.{column}"] for column in own])
+        sizes.append(table.agg(F.count("*").alias("table_rows")).select(labels, "table_rows"))
 
     counts = (
         stack(values)

@@ -1,13 +1,14 @@
 """Which columns can serve as keys."""
 
-import re
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acquaint.functions.names import quoted
-from acquaint.operators.frames import constant_rows, fan_out, stack
+from acquaint.operators.frames import constant_rows, stack
+from acquaint.plans.profiling.columns import fingerprint, split_key
 from acquaint.sources.tables import read_table
 
 CANDIDATES = (
@@ -30,21 +31,26 @@ def key_audit(
     it, and *conflicting* if those rows differ. Rows with a null in the key are only counted in
     ``null_key_rows``.
 
-    Rows are compared by a 64-bit fingerprint, so that only keys are shuffled. Fingerprints are
-    compared within one key, never across the table: a conflict goes unseen once in 2 ** 64.
+    A table's candidates are the grouping sets of one aggregation, and its rows are compared by
+    fingerprint. So it is read once, and little more than the keys is shuffled.
     """
-    tables: dict[str, dict[str, list[str]]] = {}
+    tables = defaultdict(dict)
     for candidate in candidates:
-        table, columns = _parse(candidate)
-        tables.setdefault(table, {})[candidate] = columns
-    keys = [_key_values(read_table(spark, data_dir, name), own) for name, own in tables.items()]
-    # Rows without figures stand for the candidates of empty tables.
-    names = constant_rows(spark, ["candidate"], zip(candidates))
+        name, columns = split_key(candidate)
+        tables[name][candidate] = set(map(quoted, columns))
+
+    labels, key_values = [], []
+    for name, keys in tables.items():
+        used = sorted(set.union(*keys.values()))
+        sets = {_grouping_id(key, used): sorted(key) for key in keys.values()}
+        labels += [(candidate, name, _grouping_id(key, used)) for candidate, key in keys.items()]
+        values = _key_values(read_table(spark, data_dir, name), list(sets.values()), used)
+        key_values.append(values.withColumn("table_name", F.lit(name)))
 
     rows = F.when(F.col("complete"), F.col("rows"))
-    return (
-        stack([*keys, names])
-        .groupBy("candidate")
+    figures = (
+        stack(key_values)
+        .groupBy("table_name", "set_id")
         .agg(
             F.sum(F.when(~F.col("complete"), F.col("rows"))).alias("null_key_rows"),
             F.count(rows).alias("key_count"),
@@ -52,37 +58,32 @@ def key_audit(
             F.count_if(F.col("complete") & F.col("rows_differ")).alias("conflicting_keys"),
             F.max(rows).alias("max_rows_per_key"),
         )
+    )
+    return (
+        constant_rows(spark, ["candidate", "table_name", "set_id"], labels)
+        .join(figures, ["table_name", "set_id"], "left")
+        .drop("table_name", "set_id")
         .fillna(0)
     )
 
 
-def _parse(candidate: str) -> tuple[str, list[str]]:
-    match = re.fullmatch(r"([^()]+)\(([^()]+)\)", candidate)
-    if not match:
-        raise ValueError(f"expected table(column,...), not {candidate!r}")
-    return match[1].strip(), [column.strip() for column in match[2].split(",")]
-
-
-def _key_values(table: DataFrame, candidates: dict[str, list[str]]) -> DataFrame:
-    """One row per candidate and key value, from a single scan of the table."""
-    cells = [F.col(quoted(name)) for name in table.columns]
-    # The hash skips nulls; the flags keep (null, 1) apart from (1, null).
-    fingerprint = F.xxhash64(*[part for cell in cells for part in (cell.isNull(), cell)])
-    used = list(dict.fromkeys(name for columns in candidates.values() for name in columns))
-    key = ["candidate", "complete", *[f"part_{number}" for number in range(len(used))]]
+def _grouping_id(key: set[str], used: list[str]) -> int:
+    """Spark's number for a grouping set: a bit for each column that the set leaves out."""
+    return sum(1 << bit for bit, column in enumerate(reversed(used)) if column not in key)
 
-    def key_of(candidate: str, columns: list[str]) -> tuple:
-        complete = F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in columns))
-        return candidate, complete, *[table[quoted(n)] if n in columns else None for n in used]
 
-    keys = fan_out(key, [key_of(*candidate) for candidate in candidates.items()])
+def _key_values(table: DataFrame, keys: list[list[str]], used: list[str]) -> DataFrame:
+    """One row per key and value of it."""
+    filled = " AND ".join(f"(grouping({column}) = 1 OR {column} IS NOT NULL)" for column in used)
     return (
-        table.withColumn("_fingerprint", fingerprint)
-        .select("_fingerprint", keys)
-        .groupBy(*key)
+        table.withColumn("_fingerprint", fingerprint(table.columns))
+        .groupingSets(keys, *used)
         .agg(
-            F.count("*").alias("rows"),
-            (F.min("_fingerprint") != F.max("_fingerprint")).alias("rows_differ"),
+            F.grouping_id().alias("_set_id"),
+            F.expr(filled).alias("_complete"),
+            F.count("*").alias("_rows"),
+            (F.min("_fingerprint") != F.max("_fingerprint")).alias("_rows_differ"),
         )
-        .select("candidate", "complete", "rows", "rows_differ")
+        .select("_set_id", "_complete", "_rows", "_rows_differ")
+        .toDF("set_id", "complete", "rows", "rows_differ")
     )

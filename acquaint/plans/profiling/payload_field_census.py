@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acquaint.functions.json_objects import field_types, parse_object
+from acquaint.functions.json_objects import field_types, outline, parse_object
 from acquaint.sources.feeds import distinct_events
 from acquaint.sources.tables import read_table
 
@@ -14,24 +14,27 @@ def payload_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     Only payloads that are one valid JSON object count, each event once. Where an object repeats a
     name, its last value counts.
 
-    A payload is reduced to its shape, the names and types of its fields, before anything is
-    shuffled. Events are then counted per shape, and only the shapes are taken apart.
+    Each payload is reduced to its outline before anything is shuffled. Events are then counted per
+    outline, and every outline is parsed once.
     """
     log = read_table(spark, data_dir, "activity_log").where("payload IS NOT NULL")
-    shapes = (
-        distinct_events(log, "received_at", field_types(parse_object("payload")).alias("shape"))
-        .groupBy("shape")
+    outlines = (
+        distinct_events(log, "received_at", outline("payload").alias("outline"))
+        .groupBy("outline")
         .agg(
-            F.min("event_id").alias("shape_id"),
+            F.min("event_id").alias("outline_id"),
             F.count("*").alias("events"),
             F.min("received_at").alias("first"),
             F.max("received_at").alias("last"),
         )
     )
-    per_shape = ["shape_id", "events", "first", "last"]
+    # For a plain explode, Spark would parse every payload at the scan to filter out empty arrays.
+    each_field = F.posexplode_outer(field_types(parse_object("outline"))).alias("place", "field")
+    figures = ["outline_id", "events", "first", "last"]
     fields = (
-        shapes.select(*per_shape, F.posexplode("shape").alias("place", "field"))
-        .groupBy(*per_shape, "field.field_name")
+        outlines.select(*figures, each_field)
+        .where("place IS NOT NULL")
+        .groupBy(*figures, "field.field_name")
         .agg(F.max_by("field.json_type", "place").alias("json_type"))
     )
     return fields.groupBy("field_name", "json_type").agg(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from acquaint.functions.money import revenue_sum
 from acquaint.functions.times import month_of
 from acquaint.operators.asof import as_of_join
-from acquaint.sources.feeds import paid_payments
+from acquaint.sources.feeds import paid_payments, plan_updates
 from acquaint.sources.tables import read_table
 
 
@@ -17,23 +17,15 @@ def revenue_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     update deleted it. Before its first update, an account has the plan listed in ``accounts``.
     Payments without a plan are reported under null, so every paid payment is in one row.
     """
-    payments = (
-        paid_payments(spark, data_dir)
-        .groupBy("account_id", "created_at")
-        .agg(F.count("*").alias("payments"), F.sum("amount").alias("amount"))
-    )
-    plan_after = F.when(F.col("change_kind") != "delete", F.col("plan_code"))
-    changes = (
-        read_table(spark, data_dir, "account_updates")
-        .groupBy("account_id", "changed_at")
-        .agg(F.max_by(plan_after, "update_id").alias("plan_code"))
+    payments = paid_payments(spark, data_dir).select(
+        "payment_id", "account_id", "created_at", "amount"
     )
     attributed = as_of_join(
         payments,
-        changes,
+        plan_updates(spark, data_dir),
         key="account_id",
         at="created_at",
-        history_order=["changed_at"],
+        history_order=["changed_at", "update_id"],
         into="change",
     )
     # A few rows per account, so that one with very many payments can't skew the next join.
@@ -42,7 +34,7 @@ def revenue_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:
         month_of("created_at").alias("month_start"),
         F.col("change").isNotNull().alias("was_changed"),
         F.col("change.plan_code").alias("changed_plan"),
-    ).agg(F.sum("payments").alias("payments"), F.sum("amount").alias("amount"))
+    ).agg(F.count("*").alias("payments"), F.sum("amount").alias("amount"))
 
     first_plans = read_table(spark, data_dir, "accounts").select("account_id", "plan_code")
     plan = F.when(F.col("was_changed"), F.col("changed_plan")).otherwise(F.col("plan_code"))

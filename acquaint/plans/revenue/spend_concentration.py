@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acquaint.functions.money import revenue_sum
-from acquaint.operators.ranking import running_totals
+from acquaint.operators.ordered import running_totals
 from acquaint.sources.feeds import paid_payments
 
 

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from acquaint.functions.money import revenue_sum
+from acquaint.functions.times import month_of
 from acquaint.operators.versions import latest_per_key
 from acquaint.sources.tables import read_table
 
@@ -22,3 +24,20 @@ def paid_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     # A flag in place of the status text lets Spark aggregate by hashing instead of by sorting.
     flagged = revisions.withColumn("is_paid", F.col("pay_status") == "paid").drop("pay_status")
     return latest_per_key(flagged, ["payment_id"], ["revision"]).where("is_paid").drop("is_paid")
+
+
+def payer_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``amount`` that each account paid in each month: few rows even for the busiest."""
+    return (
+        paid_payments(spark, data_dir)
+        .where("account_id IS NOT NULL")
+        .groupBy("account_id", month_of("created_at").alias("month_start"))
+        .agg(revenue_sum("amount").alias("amount"))
+    )
+
+
+def plan_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per account update, with the ``plan_code`` after it: none after a delete."""
+    plan = F.when(F.col("change_kind") != "delete", F.col("plan_code")).alias("plan_code")
+    updates = read_table(spark, data_dir, "account_updates")
+    return updates.select("account_id", "changed_at", "update_id", plan).distinct()

@@ -37,6 +37,8 @@ LOSSLESS_CSV = FileFormat(
         **_CSV_DIALECT,
         "multiLine": True,
         "mode": "FAILFAST",
+        # By default this is the NUL character, which would then vanish from values with quotes.
+        "charToEscapeQuoteEscaping": '"',
         # Spark reads this text as null, besides empty fields. Left at its default it would turn
         # "" into null too, so it is set to a text that no file holds.
         "nullValue": uuid.uuid4().hex,

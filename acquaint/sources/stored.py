@@ -26,6 +26,8 @@ from acquaint.sources.schemas import as_ddl
 
 # How many of its own commits a writer keeps readable, for readers that are still at work.
 COMMITS_KEPT = 5
+# How many appends a partition takes before its small files are put together.
+MAX_APPENDS = 32
 
 
 @dataclass(frozen=True)
@@ -112,10 +114,12 @@ class StoredTable:
         self._publish(base, {**kept, **written}, progress)
 
     def append(self, rows: DataFrame) -> None:
-        """Add ``rows`` without rewriting those that are there."""
+        """Add ``rows``. A partition is only rewritten once it is spread over too many folders."""
         base = self.commit()
         grown = {v: base.folders([v]) + folders for v, folders in self._write(rows).items()}
         self._publish(base, {**base.partitions, **grown}, None)
+        if scattered := [v for v, folders in grown.items() if len(folders) > MAX_APPENDS]:
+            self.replace(self.read(scattered), scattered)
 
     def _write(self, rows: DataFrame) -> dict[str, list[str]]:
         name = f"data/write=w{uuid.uuid4().hex}"
@@ -146,10 +150,15 @@ class StoredTable:
     def _expire(self, commit: Commit, successor: Commit) -> None:
         """Remove what this very object wrote and has since replaced. Earlier runs' files stay."""
         self._folder.remove(_commit_file(commit.version))
-        replaced = set(commit.folders()) - set(successor.folders())
-        for name in replaced & self._own_folders:
+        replaced = self._own_folders & set(commit.folders()) - set(successor.folders())
+        self._own_folders -= replaced
+        emptied = set(map(_write_folder, replaced)) - set(map(_write_folder, self._own_folders))
+        for name in replaced | emptied:
             self._folder.remove(name)
-            self._own_folders.remove(name)
+
+
+def _write_folder(name: str) -> str:
+    return "/".join(name.split("/")[:2])
 
 
 def _commit_file(version: int) -> str:

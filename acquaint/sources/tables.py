@@ -3,6 +3,7 @@
 Each table is ``<name>.parquet`` in the folder, as one file or as a folder of files.
 """
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +11,7 @@ from acquaint.sources.files import Folder
 from acquaint.sources.schemas import SCHEMAS, as_ddl
 
 SUFFIX = ".parquet"
+FILES_PER_BATCH = 1000
 
 
 class TableError(ValueError):
@@ -42,6 +44,9 @@ def read_table(
         stored = spark.read.parquet(path, mergeSchema=check_all_files)
     except PySparkException as error:
         raise TableError(f"table {name} cannot be read: {error}") from error
+    except Py4JJavaError as error:
+        reason = error.java_exception.getMessage()
+        raise TableError(f"table {name} cannot be read: {reason}") from error
     if name not in SCHEMAS:
         return stored
     _check_columns(name, {column.lower(): sql_type for column, sql_type in stored.dtypes})
@@ -51,7 +56,7 @@ def read_table(
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, *, files_per_batch: int
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Read a table's present and future files as a stream, under its declared schema."""
     folder = Folder(spark, data_dir)

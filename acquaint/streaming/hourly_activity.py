@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from acquaint.functions.times import day_of, hour_of
 from acquaint.operators.frames import stack
-from acquaint.sources.feeds import distinct_events
 from acquaint.sources.stored import StoredTable
-from acquaint.sources.workspace import fresh_folder
-from acquaint.streaming.runner import FILES_PER_BATCH, start_feed
+from acquaint.sources.tables import FILES_PER_BATCH, stream_table
+from acquaint.sources.workspace import checkpointed, fresh_folder
+from acquaint.streaming.runner import start_feed
 
 LATE_AFTER = timedelta(hours=1)
 
@@ -51,15 +51,19 @@ def stream_hourly_activity(
     """
     output_dir = output_dir or fresh_folder(spark, "hourly-activity")
     hourly = HourlyActivity(spark, output_dir)
-    start_feed(
-        spark,
-        data_dir,
-        "activity_log",
-        output_dir,
-        hourly.apply,
-        files_per_batch=files_per_batch,
-        poll_seconds=poll_seconds,
-    ).awaitTermination()
+    # Narrowed here, because Spark prunes no columns once it has handed over a batch.
+    deliveries = (
+        stream_table(spark, data_dir, "activity_log", files_per_batch)
+        .where("occurred_at IS NOT NULL")
+        .select(
+            "event_id",
+            hour_of("occurred_at").alias("hour_start"),
+            "event_name",
+            "account_id",
+            (F.col("received_at") - F.col("occurred_at") > LATE_AFTER).alias("is_late"),
+        )
+    )
+    start_feed(deliveries, hourly.apply, output_dir, poll_seconds).awaitTermination()
     return hourly.figures.read()
 
 
@@ -75,21 +79,12 @@ class HourlyActivity:
 
         Repeating either step changes nothing, so a stop between the two does no harm.
         """
-        timed = deliveries.where("occurred_at IS NOT NULL")
-        days = [day for (day,) in timed.select(day_of("occurred_at")).distinct().collect()]
+        # The calendar bounds the number of hours, however large the batch is.
+        hours = F.broadcast(checkpointed(deliveries.select("hour_start").distinct()))
+        days = [day for (day,) in hours.select(day_of("hour_start")).distinct().collect()]
         if not days:
             return
-        hour = hour_of("occurred_at").alias("hour_start")
-        events = distinct_events(
-            timed,
-            hour,
-            "event_name",
-            "account_id",
-            (F.col("received_at") - F.col("occurred_at") > LATE_AFTER).alias("is_late"),
-            day_of("occurred_at").alias("day"),
-        )
-        # At most 24 rows for each of the days above, however large the batch is.
-        hours = F.broadcast(timed.select(hour).distinct())
+        events = deliveries.distinct().withColumn("day", day_of("hour_start"))
 
         def seen_in_these_hours() -> DataFrame:
             return self.seen.read(days).join(hours, "hour_start", "left_semi")

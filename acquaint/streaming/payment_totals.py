@@ -9,8 +9,9 @@ from acquaint.operators.frames import stack
 from acquaint.sources.keyed import KeyedTable
 from acquaint.sources.schemas import SCHEMAS
 from acquaint.sources.stored import StoredTable
+from acquaint.sources.tables import FILES_PER_BATCH, stream_table
 from acquaint.sources.workspace import fresh_folder
-from acquaint.streaming.runner import FILES_PER_BATCH, start_feed
+from acquaint.streaming.runner import start_feed
 
 TOTAL_COLUMNS = {
     "created_day": "date",
@@ -36,15 +37,8 @@ def stream_payment_totals(
     """
     output_dir = output_dir or fresh_folder(spark, "payment-totals")
     ledger = PaymentTotals(spark, output_dir)
-    start_feed(
-        spark,
-        data_dir,
-        "payments",
-        output_dir,
-        ledger.apply,
-        files_per_batch=files_per_batch,
-        poll_seconds=poll_seconds,
-    ).awaitTermination()
+    revisions = stream_table(spark, data_dir, "payments", files_per_batch)
+    start_feed(revisions, ledger.apply, output_dir, poll_seconds).awaitTermination()
     return ledger.totals.read()
 
 

@@ -1,33 +1,24 @@
-"""Feeding a table's files to a job, batch by batch."""
+"""Feeding a stream to a job, batch by batch."""
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from acquaint.sources.tables import stream_table
-
-FILES_PER_BATCH = 1000
-
 
 def start_feed(
-    spark: SparkSession,
-    data_dir: str,
-    table: str,
-    output_dir: str,
+    stream: DataFrame,
     apply_batch: Callable[[DataFrame], None],
-    *,
-    files_per_batch: int = FILES_PER_BATCH,
+    output_dir: str,
     poll_seconds: int | None = None,
 ) -> StreamingQuery:
-    """Start a stream that hands every new file of a table to ``apply_batch``.
+    """Start handing a stream's rows to ``apply_batch``.
 
     It ends once it has caught up, or with ``poll_seconds`` goes on looking for files until it is
     stopped. Progress is saved under ``output_dir``. After a stop Spark hands over the unfinished
     batch again, so ``apply_batch`` must be safe to repeat.
     """
-    files = stream_table(spark, data_dir, table, files_per_batch=files_per_batch)
-    writer = files.writeStream.foreachBatch(lambda batch, _: apply_batch(batch))
+    writer = stream.writeStream.foreachBatch(lambda batch, _: apply_batch(batch))
     if poll_seconds is None:
         writer = writer.trigger(availableNow=True)
     else:

@@ -100,6 +100,12 @@ def duckdb_over(data_dir) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def evaluate(spark, expression, sql_type: str, values) -> list:
+    """The expression's result for each of the values, which it finds in the column ``x``."""
+    frame = spark.createDataFrame([(value,) for value in values], f"x {sql_type}")
+    return [result for (result,) in frame.select(expression).collect()]
+
+
 def rows_of(frame, *columns: str) -> Counter:
     """The frame's rows as a bag of tuples, for comparing with ``bag``."""
     return bag(*(frame.select(*columns) if columns else frame).collect())
