@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import sys
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from acquaint.catalog import REPORTS, TOPICS
 from acquaint.session import build_session
+from acquaint.sources.commits import CommitLog
 from acquaint.sources.formats import LOSSLESS_CSV, PARQUET
 from acquaint.sql.runner import ScriptError, run_query, run_script
 
@@ -33,8 +35,16 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         for topic, reports in TOPICS.items():
             print(topic, *[f"  {r.__name__:<26} {_summary(r)}" for r in reports], sep="\n")
         return 0
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("acquaint").setLevel(logging.INFO)
+    spark = spark or build_session(options.master)
     try:
-        _deliver(_run(spark or build_session(options.master), options), options)
+        if options.command == "folders":
+            table = CommitLog(spark, options.table_dir)
+            for path in table.unused_paths() if options.unused else table.paths():
+                print(path)
+        else:
+            _deliver(_run(spark, options), options)
     except (ValueError, OSError, ScriptError, PySparkException) as error:
         print(f"acquaint: {error}", file=sys.stderr)
         return 1
@@ -63,9 +73,10 @@ def _deliver(rows: DataFrame, options: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    shared = argparse.ArgumentParser(add_help=False)
+    on_spark = argparse.ArgumentParser(add_help=False)
+    on_spark.add_argument("--master", help="the Spark master, if spark-submit doesn't set it")
+    shared = argparse.ArgumentParser(add_help=False, parents=[on_spark])
     shared.add_argument("data_dir", help="the folder that holds <table>.parquet")
-    shared.add_argument("--master", help="the Spark master, if spark-submit doesn't set it")
     shared.add_argument("--show", type=int, default=40, metavar="N", help="rows to print")
     shared.add_argument("--save", metavar="DIR", help="write all rows to this new folder instead")
     shared.add_argument("--format", choices=FORMATS, default="parquet", help="for --save")
@@ -84,6 +95,9 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="List the reports and jobs by topic.")
     commands.add_parser("sql", parents=[bound], help="Run a SQL query.").add_argument("query")
     commands.add_parser("script", parents=[bound], help="Run a SQL file.").add_argument("file")
+    folders = commands.add_parser("folders", parents=[on_spark], help="Locate a stored table.")
+    folders.add_argument("table_dir", help="the folder with the table's data/ and commits/")
+    folders.add_argument("--unused", action="store_true", help="list what may be removed instead")
     for name, report in REPORTS.items():
         command = commands.add_parser(
             name,
@@ -111,6 +125,8 @@ def _option(keyword: inspect.Parameter) -> dict:
     if keyword.name == "output_dir":
         return {"required": True, "metavar": "DIR", "help": "where the job keeps its tables"}
     option = {"default": keyword.default, "help": "default: %(default)s"}
+    if isinstance(keyword.default, bool):
+        return {**option, "action": argparse.BooleanOptionalAction}
     if isinstance(keyword.default, Mapping):
         return {**option, "nargs": "+", "type": _pair, "metavar": "FROM=TO"}
     if isinstance(keyword.default, tuple):

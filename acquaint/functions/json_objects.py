@@ -1,8 +1,9 @@
 """Strict reading of JSON objects whose fields aren't known in advance.
 
-None of Spark's JSON readers does this alone. All of them ignore text after the first value,
-``parse_json`` rejects repeated names, and ``from_json`` into a map of strings cannot tell ``1``
-from ``"1"``. Two small edits to the text let ``from_json`` do it:
+A text counts only if it is, as a whole, one standard JSON object. None of Spark's JSON readers
+checks this alone: all of them ignore text after the first value, ``parse_json`` rejects repeated
+names, and ``from_json`` into a map of strings cannot tell ``1`` from ``"1"``. Two small edits to
+the text let ``from_json`` do it:
 
 * A space is put after every quote that isn't escaped. After a closing quote it means nothing;
   after an opening one it marks the string, so a value's first character gives away its type.
@@ -13,6 +14,8 @@ The limits of Spark's JSON parser apply, such as about 1,000 levels of nesting;
 counts as invalid.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,27 +28,51 @@ _STANDARD_ONLY = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false
 # The type of a parsed value by its first character; any other character begins a number.
 _TYPES = {_MARK: "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
 
-# What ``outline`` looks for. It keeps the parts in groups and drops the rest of each match.
-_VALID_STRING_VALUE = r'(")(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+(")(?!\s*+:)'
-_OTHER_STRING = r'("(?:[^"\\]++|\\.)*+"?)'
-_FURTHER_DIGITS = r"([1-9])\d++"
+# What a JSON string may hold.
+_UNESCAPED = r'[^"\\\x00-\x1f]'
+_ESCAPE = r'\\["\\/bfnrt]|\\u\p{XDigit}{4}'
 
 
-def parse_object(text: Column | str) -> Column:
-    """The top-level fields of a text that is, as a whole, one standard JSON object; else null.
+def field_types(text: Column | str) -> Column:
+    """An object's top-level ``(field_name, json_type)`` in order, repeated names included.
 
-    The result is for ``string_field`` and ``field_types`` to read.
+    Null if the text is no object.
     """
-    for old, new in _MARKING.items():
-        text = F.replace(text, F.lit(old), F.lit(new))
-    framed = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":0}}]'))
-    parsed = F.from_json(framed, "array<map<string,string>>", _STANDARD_ONLY)
 
-    def fields_if_alone(values: Column) -> Column:
-        return F.when(F.get(values, 1)[_END].isNotNull(), F.map_entries(F.get(values, 0)))
+    def describe(entry: Column) -> Column:
+        value = entry["value"]
+        json_type = F.when(value.isNull(), "null")
+        for first_character, name in _TYPES.items():
+            json_type = json_type.when(value.startswith(first_character), name)
+        return F.struct(
+            _unmarked(entry["key"]).alias("field_name"),
+            json_type.otherwise("number").alias("json_type"),
+        )
+
+    return F.transform(_marked_entries(text), describe)
+
+
+def string_field(text: Column | str, name: str) -> Column:
+    """A struct of ``is_object`` and ``value``: the top-level field, if that is a JSON string.
+
+    Of a repeated name the last value counts. Most payloads are so plain that one pattern can check
+    and read them, several times faster than the parser, which gets only the others.
+    """
 
-    # Passing the parsed text as a lambda's argument keeps Spark from parsing it twice.
-    return F.transform(F.array(parsed), fields_if_alone)[0]
+    def last_if_string(entries: Column) -> Column:
+        value = F.try_element_at(entries, F.lit(-1))["value"]
+        return F.when(value.startswith(_MARK), value).when(entries.isNotNull(), "")
+
+    # Both give null if they see no object, else the string behind one mark, else the empty text.
+    by_pattern = F.get(F.regexp_extract_all(text, F.lit(_plain_object(name)), 1), 0)
+    named = F.filter(_marked_entries(text), lambda entry: entry["key"] == _MARK + name)
+    return _once(
+        F.coalesce(by_pattern, _once(named, last_if_string)),
+        lambda found: F.struct(
+            found.isNotNull().alias("is_object"),
+            F.when(found != "", _unmarked(found)).alias("value"),
+        ),
+    )
 
 
 def outline(text: Column | str) -> Column:
@@ -54,32 +81,46 @@ def outline(text: Column | str) -> Column:
     Names, types and every fault remain. So the many texts that differ only in their values have
     few outlines, and those can be parsed in their place.
     """
-    pattern = "|".join([_VALID_STRING_VALUE, _OTHER_STRING, _FURTHER_DIGITS])
+    # The parts in groups are kept and the rest of each match is dropped.
+    valid_string_value = rf'(")(?:{_UNESCAPED}++|{_ESCAPE})*+(")(?!\s*+:)'
+    other_string = r'("(?:[^"\\]++|\\.)*+"?)'
+    further_digits = r"([1-9])\d++"
+    pattern = f"{valid_string_value}|{other_string}|{further_digits}"
     return F.regexp_replace(text, pattern, "$1$2$3$4")
 
 
-def string_field(fields: Column, name: str) -> Column:
-    """The value of a field, the last if it is repeated, provided that it is a JSON string."""
-    named = F.filter(fields, lambda entry: entry["key"] == _MARK + name)
-    value = F.try_element_at(named, F.lit(-1))["value"]
-    return F.when(value.startswith(_MARK), _unmarked(value))
+def _marked_entries(text: Column | str) -> Column:
+    """An object's top-level keys and values as marked texts; null if the text is no object."""
+    for old, new in _MARKING.items():
+        text = F.replace(text, F.lit(old), F.lit(new))
+    framed = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":0}}]'))
+    return _once(
+        F.from_json(framed, "array<map<string,string>>", _STANDARD_ONLY),
+        lambda values: F.when(F.get(values, 1)[_END].isNotNull(), F.map_entries(F.get(values, 0))),
+    )
 
 
-def field_types(fields: Column) -> Column:
-    """An array of ``(field_name, json_type)`` in the object's order, repeated names included."""
+def _plain_object(name: str) -> str:
+    """A pattern for valid objects without escapes or deep nesting.
+
+    Its group is the named field's string up to the closing quote, or empty for any other value.
+    """
+
+    def listed(opening: str, item: str, closing: str) -> str:
+        return rf"\{opening} *+(?:(?:{item}) *+(?:, *+(?!\{closing})|(?=\{closing})))*+\{closing}"
+
+    string = f'"{_UNESCAPED}*+"'
+    key = f"{string} *+: *+"
+    scalar = rf"{string}|-?(?:0|[1-9]\d*+)(?:\.\d++)?+|true|false|null"
+    value = "|".join([scalar, listed("[", scalar, "]"), listed("{", f"{key}(?:{scalar})", "}")])
+    capture = rf'(?:(?="\Q{name}\E" *+: *+("[^"]*+|))|)'
+    return r"\A" + listed("{", f"{capture}{key}(?:{value})", "}") + r"\z"
 
-    def describe(entry: Column) -> Column:
-        value = entry["value"]
-        json_type = F.when(value.isNull(), "null")
-        for first_character, name in _TYPES.items():
-            json_type = json_type.when(value.startswith(first_character), name)
-        return F.struct(
-            _unmarked(entry["key"]).alias("field_name"),
-            json_type.otherwise("number").alias("json_type"),
-        )
 
-    return F.transform(fields, describe)
+def _once(costly: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(costly)``, with ``costly`` as a lambda's argument so that it is computed only once."""
+    return F.transform(F.array(costly), use)[0]
 
 
 def _unmarked(text: Column) -> Column:
-    return F.substr(text, F.lit(len(_MARK) + 1))
+    return F.substr(text, F.lit(2))

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acquaint.functions.json_objects import parse_object, string_field
+from acquaint.functions.json_objects import string_field
 from acquaint.functions.text import clean_code
 from acquaint.functions.times import day_of
 from acquaint.operators.frames import stack
@@ -61,20 +61,20 @@ def classify_events(events: DataFrame) -> DataFrame:
         F.when(F.col("event_name").isNull() | (F.col("event_name") == ""), "no_name")
         .when(F.col("occurred_at").isNull(), "no_time")
         .when(~delay.between(-MAX_CLOCK_LEAD, MAX_CLOCK_LAG), "bad_clock")
-        .when(F.col("payload").isNotNull() & F.col("_fields").isNull(), "bad_payload")
+        .when(F.col("payload").isNotNull() & ~F.col("_app.is_object"), "bad_payload")
         .otherwise("ok")
     )
     derived = {
         "event_day": day_of("occurred_at"),
         "platform_name": clean_code("platform"),
-        "app_version": string_field(F.col("_fields"), "app"),
+        "app_version": F.col("_app.value"),
     }
     is_ok = F.col("outcome") == "ok"
     return (
-        events.withColumn("_fields", parse_object("payload"))
+        events.withColumn("_app", string_field("payload", "app"))
         .withColumn("outcome", outcome)
         .withColumns({name: F.when(is_ok, value) for name, value in derived.items()})
-        .drop("_fields")
+        .drop("_app")
     )
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acquaint.functions.json_objects import field_types, outline, parse_object
+from acquaint.functions.json_objects import field_types, outline
 from acquaint.sources.feeds import distinct_events
 from acquaint.sources.tables import read_table
 
@@ -29,7 +29,7 @@ def payload_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     # For a plain explode, Spark would parse every payload at the scan to filter out empty arrays.
-    each_field = F.posexplode_outer(field_types(parse_object("outline"))).alias("place", "field")
+    each_field = F.posexplode_outer(field_types("outline")).alias("place", "field")
     figures = ["outline_id", "events", "first", "last"]
     fields = (
         outlines.select(*figures, each_field)

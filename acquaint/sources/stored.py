@@ -1,54 +1,19 @@
-"""Job outputs that change in one step, on plain files.
+"""Job outputs that change in one step, on plain files."""
 
-Overwriting a folder in place leaves it half written if the job stops, and cannot read the folder
-that it replaces. Here every write goes to a new folder, and a small numbered commit file then
-says which folders make up the table::
-
-    <table>/data/write=<id>/<partition>=<value>/part-*.parquet
-    <table>/commits/00000007.json
-
-Readers follow the newest commit, so they see a write either whole or not at all. A table has one
-writer at a time.
-"""
-
-import json
-import uuid
-from collections import deque
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acquaint.sources.files import Folder
+from acquaint.sources.commits import Commit, CommitLog
 from acquaint.sources.formats import PARQUET, FileFormat
 from acquaint.sources.schemas import as_ddl
 
-# How many of its own commits a writer keeps readable, for readers that are still at work.
-COMMITS_KEPT = 5
 # How many appends a partition takes before its small files are put together.
 MAX_APPENDS = 32
 
 
-@dataclass(frozen=True)
-class Commit:
-    """One complete state of a table: each partition's folders, and the writer's progress."""
-
-    version: int = 0
-    partitions: dict[str, list[str]] = field(default_factory=dict)
-    progress: dict = field(default_factory=dict)
-
-    def folders(self, partitions: Iterable | None = None) -> list[str]:
-        chosen = self.partitions if partitions is None else dict.fromkeys(map(str, partitions))
-        return [folder for value in chosen for folder in self.partitions.get(value, [])]
-
-    def changed_since(self, earlier: "Commit") -> list[str]:
-        """The partitions that were written or emptied after ``earlier``."""
-        values = sorted({*self.partitions, *earlier.partitions})
-        return [v for v in values if self.partitions.get(v) != earlier.partitions.get(v)]
-
-
-class StoredTable:
+class StoredTable(CommitLog):
     """A table in ``path`` with the given columns. It is empty until its first commit.
 
     The first of ``partition_by`` is the unit in which rows are read and replaced. Its values are
@@ -63,26 +28,11 @@ class StoredTable:
         partition_by: Sequence[str] = (),
         file_format: FileFormat = PARQUET,
     ):
+        super().__init__(spark, path)
         self.spark = spark
         self.columns = columns
         self.partition_by = list(partition_by)
         self.file_format = file_format
-        self._folder = Folder(spark, path)
-        self._own_commits: deque[Commit] = deque()
-        self._own_folders: set[str] = set()
-
-    def commit(self, version: int | None = None) -> Commit:
-        """The commit with this version, by default the newest. Version 0 is the empty table."""
-        if version is None:
-            names = [name for name in self._folder.entries("commits") if name.endswith(".json")]
-            version = int(names[-1].removesuffix(".json")) if names else 0
-        if version == 0:
-            return Commit()
-        return Commit(**json.loads(self._folder.read_text(_commit_file(version))))
-
-    def paths(self, partitions: Iterable | None = None, version: int | None = None) -> list[str]:
-        """The folders that hold the table's rows, for readers other than this class."""
-        return [f"{self._folder.path}/{name}" for name in self.commit(version).folders(partitions)]
 
     def read(self, partitions: Iterable | None = None, version: int | None = None) -> DataFrame:
         """The rows of the given partitions, by default all. Other files aren't even listed."""
@@ -94,7 +44,7 @@ class StoredTable:
             paths,
             self.file_format.name,
             as_ddl(self.columns),
-            basePath=f"{self._folder.path}/data",
+            basePath=f"{self.root.path}/data",
             **self.file_format.read_options,
         )
         return rows.select(*self.columns)
@@ -102,64 +52,41 @@ class StoredTable:
     def replace(
         self, rows: DataFrame, partitions: Iterable | None = None, progress: Mapping | None = None
     ) -> None:
-        """Put ``rows`` in the place of the given partitions, by default of the whole table."""
+        """Put ``rows`` in the place of the given partitions, by default of the whole table.
+
+        ``progress`` is committed in the same step, for a later run to go on from.
+        """
         base = self.commit()
-        written = self._write(rows)
+        written = self._write(rows, base)
         kept = {}
         if partitions is not None:
             replaced = set(map(str, partitions))
             if strays := sorted(written.keys() - replaced):
                 raise ValueError(f"rows lie outside the partitions to replace: {strays}")
             kept = {v: folders for v, folders in base.partitions.items() if v not in replaced}
-        self._publish(base, {**kept, **written}, progress)
+        self.publish(Commit(base.version + 1, kept | written, base.progress | dict(progress or {})))
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``. A partition is only rewritten once it is spread over too many folders."""
         base = self.commit()
-        grown = {v: base.folders([v]) + folders for v, folders in self._write(rows).items()}
-        self._publish(base, {**base.partitions, **grown}, None)
+        grown = {v: base.folders([v]) + folders for v, folders in self._write(rows, base).items()}
+        self.publish(Commit(base.version + 1, base.partitions | grown, base.progress))
         if scattered := [v for v, folders in grown.items() if len(folders) > MAX_APPENDS]:
             self.replace(self.read(scattered), scattered)
 
-    def _write(self, rows: DataFrame) -> dict[str, list[str]]:
-        name = f"data/write=w{uuid.uuid4().hex}"
+    def _write(self, rows: DataFrame, base: Commit) -> dict[str, list[str]]:
+        """Write the rows to a new folder, and return the folders of the partitions in it."""
+        name = self.begin_write(base)
         typed = rows.select([F.col(column).cast(kind) for column, kind in self.columns.items()])
         # Rebalancing gathers small partitions into few files and splits large ones among tasks.
         typed.hint("rebalance", *self.partition_by).write.save(
-            f"{self._folder.path}/{name}",
+            f"{self.root.path}/{name}",
             self.file_format.name,
             partitionBy=self.partition_by or None,
             **self.file_format.write_options,
         )
-        written = {"": [name]}
-        if self.partition_by:
-            prefix = f"{self.partition_by[0]}="
-            entries = [entry for entry in self._folder.entries(name) if entry.startswith(prefix)]
-            written = {entry.removeprefix(prefix): [f"{name}/{entry}"] for entry in entries}
-        self._own_folders.update(*written.values())
-        return written
-
-    def _publish(self, base: Commit, partitions: dict, progress: Mapping | None) -> None:
-        commit = Commit(base.version + 1, partitions, {**base.progress, **(progress or {})})
-        text = json.dumps(asdict(commit), indent=1, sort_keys=True)
-        self._folder.publish_text(_commit_file(commit.version), text)
-        self._own_commits.append(commit)
-        if len(self._own_commits) > COMMITS_KEPT:
-            self._expire(self._own_commits.popleft(), successor=self._own_commits[0])
-
-    def _expire(self, commit: Commit, successor: Commit) -> None:
-        """Remove what this very object wrote and has since replaced. Earlier runs' files stay."""
-        self._folder.remove(_commit_file(commit.version))
-        replaced = self._own_folders & set(commit.folders()) - set(successor.folders())
-        self._own_folders -= replaced
-        emptied = set(map(_write_folder, replaced)) - set(map(_write_folder, self._own_folders))
-        for name in replaced | emptied:
-            self._folder.remove(name)
-
-
-def _write_folder(name: str) -> str:
-    return "/".join(name.split("/")[:2])
-
-
-def _commit_file(version: int) -> str:
-    return f"commits/{version:08d}.json"
+        if not self.partition_by:
+            return {"": [name]}
+        prefix = f"{self.partition_by[0]}="
+        entries = [entry for entry in self.root.entries(name) if entry.startswith(prefix)]
+        return {entry.removeprefix(prefix): [f"{name}/{entry}"] for entry in entries}

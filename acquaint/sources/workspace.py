@@ -25,8 +25,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder, for a job that was given no output folder."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """An unused path in the shared folder, beside the others of the same Spark application."""
+    application = spark.sparkContext.applicationId
+    return f"{shared_folder(spark)}/acquaint-{application}/{purpose}-{uuid.uuid4().hex}"
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:

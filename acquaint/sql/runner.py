@@ -8,11 +8,12 @@ a table of some earlier folder is never picked up by mistake.
 import re
 import uuid
 from collections.abc import Mapping
+from contextlib import suppress
 from datetime import datetime
 from pathlib import Path
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from acquaint.functions.names import quoted
@@ -23,6 +24,9 @@ from acquaint.sql.statements import Statement, split_statements
 
 Parameters = Mapping[str, object]
 
+# Keywords with which SQL can reach a table without spelling out its name.
+_ANY_TABLE = "SHOW|IDENTIFIER|IMMEDIATE"
+
 
 class ScriptError(RuntimeError):
     """A statement of a script failed. Those before it have run; those after it have not."""
@@ -41,8 +45,7 @@ def run_query(
     A naive ``datetime`` is a ``timestamp_ntz``. A missing parameter or an unknown table raises
     Spark's ``AnalysisException``, which names it.
     """
-    parameters = parameters or {}
-    session = _private_session(spark, data_dir, sql, parameters)
+    session = _private_session(spark, data_dir, sql)
     return _hand_over(session.sql(sql, args=_as_arguments(parameters)), spark)
 
 
@@ -56,13 +59,12 @@ def run_script(
     that fails raises a ``ScriptError`` with its number. A view is only a definition: its rows are
     computed, and may fail, in the statements that read it.
     """
-    parameters = parameters or {}
     statements = split_statements(Path(script_file).read_bytes().decode("utf-8-sig"))
     if not statements:
         raise ValueError(f"{script_file} holds no statement")
     shared_folder(spark)
     code = "\n".join(statement.text for statement in statements)
-    session = _private_session(spark, data_dir, code, parameters)
+    session = _private_session(spark, data_dir, code)
     for statement in statements:
         try:
             rows = session.sql(statement.text, args=_as_arguments(parameters))
@@ -75,26 +77,25 @@ def run_script(
     return _hand_over(rows, spark)
 
 
-def _private_session(
-    spark: SparkSession, data_dir: str, sql: str, parameters: Parameters
-) -> SparkSession:
+def _private_session(spark: SparkSession, data_dir: str, sql: str) -> SparkSession:
     session = spark.newSession()
     inherited = session.conf.getAll
     for setting, value in spark.conf.getAll.items():
-        if inherited.get(setting) != value and spark.conf.isModifiable(setting):
-            session.conf.set(setting, value)
+        if inherited.get(setting) != value:
+            # Spark refuses the settings that belong to the whole application.
+            with suppress(AnalysisException):
+                session.conf.set(setting, value)
     # Opening a table lists all its files, so only those that the SQL might name are opened.
-    mentions = " ".join([sql, *map(str, parameters.values())])
     for name in table_names(spark, data_dir):
-        if re.search(rf"(?<!\w){re.escape(name)}(?!\w)", mentions, re.IGNORECASE):
+        if re.search(rf"(?<!\w)({re.escape(name)}|{_ANY_TABLE})(?!\w)", sql, re.IGNORECASE):
             read_table(session, data_dir, name).createOrReplaceTempView(quoted(name))
     return session
 
 
-def _as_arguments(parameters: Parameters) -> dict[str, object]:
+def _as_arguments(parameters: Parameters | None) -> dict[str, object]:
     return {
         name: moment(value) if isinstance(value, datetime) and not value.tzinfo else value
-        for name, value in parameters.items()
+        for name, value in (parameters or {}).items()
     }
 
 

@@ -2,7 +2,7 @@ import pytest
 
 from acquaint.catalog import REPORTS
 from acquaint.cli import main
-from acquaint.jobs.report_export import exported_payments
+from acquaint.sources.commits import CommitLog
 from tests.support import account, add_rows, bag, event, payment, rows_of
 
 
@@ -37,12 +37,23 @@ def test_links_are_given_as_pairs(spark, data_dir, capsys):
     assert "|accounts.account_id|0 " in capsys.readouterr().out
 
 
-def test_job_must_be_told_where_to_store(spark, data_dir, output_dir):
+def test_job_must_be_told_where_to_store(spark, data_dir, output_dir, capsys):
     add_rows(data_dir, payments=[payment(1)], products=[])
     with pytest.raises(SystemExit):
         main(["report_export", data_dir], spark)
     assert main(["report_export", data_dir, "--output-dir", output_dir], spark) == 0
-    assert exported_payments(spark, output_dir).read().count() == 1
+    capsys.readouterr()
+    assert main(["folders", output_dir], spark) == 0
+    (month,) = capsys.readouterr().out.splitlines()
+    assert spark.read.csv(month, header=True).count() == 1
+
+
+def test_switch_takes_no_value(spark, data_dir, output_dir):
+    add_rows(data_dir, activity_log=[event(1)], accounts=[], payments=[])
+    arguments = ["daily_report_backfill", data_dir, "--output-dir", output_dir]
+    assert main(arguments, spark) == 0
+    assert main([*arguments, "--resume"], spark) == 0
+    assert CommitLog(spark, output_dir).commit().version == 1
 
 
 def test_sql_parameters_have_the_stated_types(spark, data_dir, capsys):

@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from acquaint.functions.json_objects import field_types, outline, parse_object, string_field
+from acquaint.functions.json_objects import field_types, outline, string_field
 from tests.support import evaluate
 
 TYPE_NAMES = {str: "string", bool: "boolean", type(None): "null", list: "array", tuple: "object"}
@@ -16,6 +16,9 @@ HAND_PICKED = [
     '"{}"',
     "[{}]",
     ' \t\r\n{"app":"1"} \n',
+    '{"req":"a1", "app" : "3.7","tags":["app", -0.5],"screen":{"app":"x","w":null}}',
+    '{"tags":[],"screen":{"app":"inner"}}',
+    '{"app":"first","n":1,"app":"last"}',
     '{"app":1,"app":"1"}',
     '{"app":"1","app":1}',
     '{"app":"","":" "," app":"x"}',
@@ -80,7 +83,7 @@ def texts() -> list[str]:
 
 @pytest.mark.parametrize("prepare", [str, outline], ids=["whole", "outline"])
 def test_validity_names_and_types_agree_with_python(spark, texts, prepare):
-    found = evaluate(spark, field_types(parse_object(prepare("x"))), "string", texts)
+    found = evaluate(spark, field_types(prepare("x")), "string", texts)
     assert sum(fields is not None for fields in found) > 1000
     for text, fields in zip(texts, found, strict=True):
         expected = fields_by_python(text)
@@ -90,9 +93,11 @@ def test_validity_names_and_types_agree_with_python(spark, texts, prepare):
 
 
 def test_string_field_agrees_with_python(spark, texts):
-    found = evaluate(spark, string_field(parse_object("x"), "app"), "string", texts)
-    for text, value in zip(texts, found, strict=True):
-        expected = dict(fields_by_python(text) or ()).get("app")
+    found = evaluate(spark, string_field("x", "app"), "string", texts)
+    for text, (is_object, value) in zip(texts, found, strict=True):
+        fields = fields_by_python(text)
+        expected = dict(fields or ()).get("app")
+        assert is_object == (fields is not None), text
         assert value == (expected if isinstance(expected, str) else None), text
 
 

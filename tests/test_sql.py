@@ -90,6 +90,12 @@ def test_table_can_be_chosen_by_a_parameter(spark, data_dir):
     assert run_query(spark, data_dir, "FROM IDENTIFIER(:t)", {"t": "accounts"}).count() == 1
 
 
+def test_tables_can_be_listed(spark, data_dir):
+    add_rows(data_dir, accounts=[], payments=[])
+    listed = rows_of(run_query(spark, data_dir, "SHOW TABLES"), "tableName")
+    assert listed == bag(("accounts",), ("payments",))
+
+
 def test_query_has_the_callers_settings_and_its_result_the_callers_session(spark, data_dir):
     with settings(spark, {"spark.sql.ansi.enabled": "false"}):
         found = run_query(spark, data_dir, "SELECT 1 / 0 AS x, 2 AS x")

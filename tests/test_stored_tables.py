@@ -4,9 +4,10 @@ from unittest.mock import Mock
 import pytest
 
 from acquaint.sources import stored
+from acquaint.sources.commits import COMMITS_KEPT
 from acquaint.sources.files import Folder
 from acquaint.sources.keyed import IDS_PER_RANGE, KeyedTable
-from acquaint.sources.stored import COMMITS_KEPT, StoredTable
+from acquaint.sources.stored import StoredTable
 from acquaint.sources.workspace import fresh_folder, shared_folder
 from tests.support import bag, rows_of, stopped_at_commit
 
@@ -75,6 +76,16 @@ def test_writer_removes_only_its_own_replaced_files(open_table, frame, output_di
     assert rows_of(table.read()) == bag((1, "last"), (2, "lasting"))
 
 
+def test_unused_paths_are_the_long_replaced_and_the_unfinished_writes(open_table, frame):
+    open_table().replace(frame("(1, 'first'), (2, 'lasting')"))
+    for text in ("long replaced", "just replaced", "newest"):
+        open_table().replace(frame(f"(1, '{text}')"), [1])
+    with stopped_at_commit(1):
+        open_table().replace(frame("(1, 'unfinished')"))
+    unused = open_table().spark.read.parquet(*open_table().unused_paths(), recursiveFileLookup=True)
+    assert rows_of(unused) == bag(("long replaced",), ("unfinished",))
+
+
 def test_second_writer_cannot_take_the_same_commit(spark, output_dir):
     folder = Folder(spark, output_dir)
     folder.publish_text("commit", "first")
@@ -98,13 +109,14 @@ def session_on(master: str, checkpoint_setting: str | None) -> Mock:
     session = Mock()
     session.conf.get.return_value = checkpoint_setting
     session.sparkContext.master = master
+    session.sparkContext.applicationId = "app-1"
     session.sparkContext.getCheckpointDir.return_value = None
     return session
 
 
 def test_intermediate_results_go_to_the_clusters_folder():
     folder = fresh_folder(session_on("yarn", "hdfs:///shared/"), "trial")
-    assert folder.startswith("hdfs:///shared/trial-")
+    assert folder.startswith("hdfs:///shared/acquaint-app-1/trial-")
 
 
 def test_cluster_never_falls_back_to_a_local_folder():
