@@ -9,6 +9,7 @@ from acquaint.functions.json_objects import string_field
 from acquaint.functions.text import clean_code
 from acquaint.functions.times import day_of
 from acquaint.operators.frames import stack
+from acquaint.operators.salting import hot_keys
 from acquaint.sources.schemas import SCHEMAS
 from acquaint.sources.stored import StoredTable
 from acquaint.sources.tables import read_table
@@ -27,12 +28,12 @@ def activity_clean_load(
     """Store each valid event once in a clean table by day, and quarantine the others.
 
     Returns every event's outcome, read back from the two outputs. ``classify_events`` has the
-    rules. The log is read and parsed once: a single write fills the folders ``output=clean`` and
+    rules. Each event is judged once: a single write fills the folders ``output=clean`` and
     ``output=quarantine``, and a single commit publishes both. So an event is in exactly one of
     them at all times, however often the load is stopped or repeated.
     """
     output_dir = output_dir or fresh_folder(spark, "clean-activity")
-    events = classify_events(read_table(spark, data_dir, "activity_log").distinct())
+    events = classify_events(_distinct_by_time(read_table(spark, data_dir, "activity_log")))
     output = F.when(F.col("outcome") == "ok", "clean").otherwise("quarantine")
     _outputs(spark, output_dir).replace(events.withColumn("output", output))
     both = stack([clean_events(spark, output_dir), quarantined_events(spark, output_dir)])
@@ -78,5 +79,19 @@ def classify_events(events: DataFrame) -> DataFrame:
     )
 
 
+def _distinct_by_time(log: DataFrame) -> DataFrame:
+    """Each event once, in equal ranges of time so that a task writes only a day or two.
+
+    One shuffle of the payloads serves both ends, since copies fall into the same range. Only an
+    event with so many copies that they would swamp its range is reduced beforehand.
+    """
+    flooded = F.broadcast(hot_keys(log, ["event_id"]))
+    parts = [
+        log.join(flooded, "event_id", "left_anti"),
+        log.join(flooded, "event_id", "left_semi").distinct(),
+    ]
+    return stack(parts).repartitionByRange("occurred_at", "event_id").distinct()
+
+
 def _outputs(spark: SparkSession, output_dir: str) -> StoredTable:
     return StoredTable(spark, output_dir, COLUMNS, ["output", "event_day"])

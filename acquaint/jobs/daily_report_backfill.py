@@ -76,7 +76,7 @@ def daily_report_backfill(
 
 def daily_report(spark: SparkSession, output_dir: str) -> StoredTable:
     """The stored figures. With one row per day the table is too small to be worth partitioning."""
-    return StoredTable(spark, output_dir, COLUMNS)
+    return StoredTable(spark, output_dir, COLUMNS, cluster_by="report_day")
 
 
 def _days_in(days: DataFrame) -> set[date]:

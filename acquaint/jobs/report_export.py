@@ -42,4 +42,11 @@ def report_export(
 
 def exported_payments(spark: SparkSession, output_dir: str) -> StoredTable:
     """The export in a folder. Its ``paths()`` are the monthly folders to hand on."""
-    return StoredTable(spark, output_dir, COLUMNS, ["month_start"], LOSSLESS_CSV)
+    return StoredTable(
+        spark,
+        output_dir,
+        COLUMNS,
+        partition_by=["month_start"],
+        cluster_by="payment_id",
+        file_format=LOSSLESS_CSV,
+    )

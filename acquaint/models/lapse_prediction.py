@@ -51,12 +51,13 @@ def _calendars(log: DataFrame, cutoff: date) -> DataFrame:
     received = F.col("received_at")
     bit = F.expr(f"shiftleft(1, age % {PERIOD_DAYS})")
     period = F.expr(f"age div {PERIOD_DAYS}")
+    masks = [F.bit_or(F.when(period == n, bit).otherwise(0)).alias(f"period_{n}") for n in periods]
     return (
         log.where("account_id IS NOT NULL")
         .where((received >= moment(start)) & (received < moment(cutoff)))
         .withColumn("age", F.datediff(moment(cutoff).cast("date"), day_of("received_at")) - 1)
         .groupBy("account_id")
-        .agg(*[F.bit_or(F.when(period == n, bit).otherwise(0)).alias(f"period_{n}") for n in periods])
+        .agg(*masks)
     )
 
 

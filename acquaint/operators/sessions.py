@@ -42,7 +42,7 @@ def _session_start(key: str, first: str, last: str, gap: timedelta) -> Column:
     """The session of each span from ``first`` to ``last``. A key's spans must not overlap."""
     in_order = Window.partitionBy(key).orderBy(first)
     pause = F.col(first) - F.lag(last).over(in_order)
-    return F.max(F.when(pause.isNull() | (pause > gap), F.col(first))).over(in_order)
+    return F.max(F.when(pause <= gap, None).otherwise(F.col(first))).over(in_order)
 
 
 def _label_by_slot(events: DataFrame, key: str, time: str, gap: timedelta) -> DataFrame:

@@ -1,4 +1,4 @@
-"""What differs between the rows of one key: the question that a conflict in the key audit raises."""
+"""What differs between the rows of one key, where the key audit has found conflicts."""
 
 from collections.abc import Sequence
 
@@ -36,7 +36,8 @@ def _changes(spark: SparkSession, data_dir: str, key: str) -> DataFrame:
     prints = [fingerprint([column]) for column in others]
     differs = F.array(*[F.min(value) != F.max(value) for value in prints])
     counts = F.array(*[F.count_if(F.col("_differs")[place]) for place in range(len(others))])
-    rows = [(key, column, F.col("repeated"), F.col("changing")[n]) for n, column in enumerate(others)]
+    repeated, changing = F.col("repeated"), F.col("changing")
+    rows = [(key, column, repeated, changing[place]) for place, column in enumerate(others)]
     return (
         table.dropna(subset=list(map(quoted, key_columns)))
         .groupBy(*map(quoted, key_columns))

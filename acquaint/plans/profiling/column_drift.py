@@ -61,7 +61,7 @@ def column_drift(
         }
     )
     # Each value's gain in share, over the denominator row_count * rows_before: an exact sum.
-    gain = "CAST(count AS DECIMAL(18)) * rows_before - CAST(count_before AS DECIMAL(18)) * row_count"
+    gain = "count::DECIMAL(18) * rows_before - count_before::DECIMAL(18) * row_count"
     # The sizes are one row per column and calendar month.
     return (
         values.join(F.broadcast(sizes), period)

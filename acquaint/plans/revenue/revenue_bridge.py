@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from acquaint.functions.money import revenue_sum
-from acquaint.functions.times import month_of
 from acquaint.operators.frames import fan_out
 from acquaint.sources.feeds import payer_months
 

@@ -27,7 +27,7 @@ class KeyedTable(StoredTable):
         key: str,
         version: Sequence[str],
     ):
-        super().__init__(spark, path, {**columns, ID_RANGE: "int"}, [ID_RANGE])
+        super().__init__(spark, path, {**columns, ID_RANGE: "int"}, [ID_RANGE], cluster_by=key)
         self.key = key
         self.version = list(version)
         self._id_range = F.expr(f"pmod({key} div {IDS_PER_RANGE}, {RANGE_COUNT})")

@@ -18,6 +18,10 @@ class StoredTable(CommitLog):
 
     The first of ``partition_by`` is the unit in which rows are read and replaced. Its values are
     dates, whole numbers or plain words, and never null.
+
+    With ``cluster_by``, rows are cut into equal ranges of their partition and that column before
+    they are written. A small partition then makes one file, and a huge one is shared among many
+    tasks. Without it, rows are written as the caller has arranged them.
     """
 
     def __init__(
@@ -26,12 +30,15 @@ class StoredTable(CommitLog):
         path: str,
         columns: dict[str, str],
         partition_by: Sequence[str] = (),
+        *,
+        cluster_by: str | None = None,
         file_format: FileFormat = PARQUET,
     ):
         super().__init__(spark, path)
         self.spark = spark
         self.columns = columns
         self.partition_by = list(partition_by)
+        self.cluster_by = cluster_by
         self.file_format = file_format
 
     def read(self, partitions: Iterable | None = None, version: int | None = None) -> DataFrame:
@@ -78,8 +85,9 @@ class StoredTable(CommitLog):
         """Write the rows to a new folder, and return the folders of the partitions in it."""
         name = self.begin_write(base)
         typed = rows.select([F.col(column).cast(kind) for column, kind in self.columns.items()])
-        # Rebalancing gathers small partitions into few files and splits large ones among tasks.
-        typed.hint("rebalance", *self.partition_by).write.save(
+        if self.cluster_by:
+            typed = typed.repartitionByRange(*self.partition_by, self.cluster_by)
+        typed.write.save(
             f"{self.root.path}/{name}",
             self.file_format.name,
             partitionBy=self.partition_by or None,

@@ -71,8 +71,12 @@ class HourlyActivity:
     """The job's two stored tables: the events seen, and the figures counted from them."""
 
     def __init__(self, spark: SparkSession, output_dir: str):
-        self.seen = StoredTable(spark, f"{output_dir}/seen_events", SEEN_COLUMNS, ["day"])
-        self.figures = StoredTable(spark, f"{output_dir}/hourly_figures", FIGURE_COLUMNS)
+        self.seen = StoredTable(
+            spark, f"{output_dir}/seen_events", SEEN_COLUMNS, ["day"], cluster_by="event_id"
+        )
+        self.figures = StoredTable(
+            spark, f"{output_dir}/hourly_figures", FIGURE_COLUMNS, cluster_by="hour_start"
+        )
 
     def apply(self, deliveries: DataFrame) -> None:
         """Store the batch's new events, then count the hours that it touches afresh.

@@ -49,7 +49,9 @@ class PaymentTotals:
         self.payments = KeyedTable(
             spark, f"{output_dir}/current_payments", SCHEMAS["payments"], "payment_id", ["revision"]
         )
-        self.totals = StoredTable(spark, f"{output_dir}/daily_totals", TOTAL_COLUMNS)
+        self.totals = StoredTable(
+            spark, f"{output_dir}/daily_totals", TOTAL_COLUMNS, cluster_by="created_day"
+        )
 
     def apply(self, revisions: DataFrame) -> None:
         """Upsert the batch's payments, then let the totals catch up with them."""

@@ -8,7 +8,7 @@ from datetime import datetime, timedelta
 
 from tests.support import add_rows
 
-TEXTS = [None, "", " ", "NULL", "web", " Web", "WEB ", "\tweb", "É", "é", "é", "￿", "😀"]
+TEXTS = [None, "", " ", "NULL", "web", " Web", "WEB ", "\tweb", "É", "é", "e\u0301", "\uffff", "😀"]
 REMARKS = [*TEXTS, 'say "hi"', "a,b", "back\\", "two\nlines", "cr\rlf\r\n", '""', "#", "x" * 5000]
 PAYLOADS = [
     None,

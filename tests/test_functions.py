@@ -27,7 +27,7 @@ def test_prices_are_rounded_from_their_shortest_decimal_form(spark):
 
 
 def test_codes_lose_only_spaces_and_the_case_of_plain_letters(spark):
-    codes = {" WeB ": "web", "\tWEB": "\tweb", "ÉCRAN": "Écran", "A B": "a b", " ": None, None: None}
+    codes = {" WeB ": "web", "\tWEB": "\tweb", "ÉTE": "Éte", "A B": "a b", " ": None, None: None}
     assert evaluate(spark, clean_code("x"), "string", codes) == list(codes.values())
 
 

@@ -35,7 +35,7 @@ from tests.support import (
 class TestExport:
     def test_any_text_survives_for_spark_and_for_a_plain_reader(self, spark, data_dir, output_dir):
         chance = random.Random(1)
-        letters = "\",\\\r\n \t#'\x00﻿a😀"
+        letters = "\",\\\r\n \t#'\x00\ufeffa😀"
         remarks = REMARKS + ["".join(chance.choices(letters, k=n % 7)) for n in range(5000)]
         remarks.append('long "\r\n' * 200_000)
         paid = [payment(number, remark=remark) for number, remark in enumerate(remarks)]
@@ -86,7 +86,7 @@ class TestCleanLoad:
         found = rows_of(activity_clean_load(spark, data_dir), "event_id", "outcome")
         assert found == bag(*enumerate(outcome for outcome, _ in cases))
 
-    def test_each_raw_event_is_stored_once_after_stops_and_reruns(self, spark, data_dir, output_dir):
+    def test_each_event_is_stored_once_after_stops_and_reruns(self, spark, data_dir, output_dir):
         write_awkward_tables(data_dir, seed=2)
         with stopped_at_commit(1):
             activity_clean_load(spark, data_dir, output_dir=output_dir)

@@ -49,7 +49,7 @@ HAND_PICKED = [
     '{"a":/* no */1}',
     "{'a':1}",
     "{a:1}",
-    '﻿{"a":1}',
+    '\ufeff{"a":1}',
     '{"a":1}\x0c',
 ]
 

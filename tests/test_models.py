@@ -105,7 +105,8 @@ def test_segment_figures_are_exact(spark, request, tables):
 def test_accounts_that_are_alike_share_a_segment(spark, data_dir):
     log = [event(n, n) for n in range(6)] + [event(9, None, "2024-01-04")]
     add_rows(data_dir, activity_log=log, payments=[])
-    assert rows_of(account_segments(spark, data_dir)) == bag(*[(n, 1, 1, 3, 0, 0) for n in range(6)])
+    found = rows_of(account_segments(spark, data_dir))
+    assert found == bag(*[(n, 1, 1, 3, 0, 0) for n in range(6)])
     add_rows(data_dir, payments=[payment(1, 5)])
     found = rows_of(account_segments(spark, data_dir), "paid_count", "segment_id")
     assert found == bag(*[(0, 0)] * 5, (1, 1))

@@ -3,7 +3,7 @@
 import random
 from collections import Counter
 from datetime import timedelta
-from itertools import accumulate, combinations, groupby, pairwise
+from itertools import accumulate, combinations, groupby
 
 import pytest
 from pyspark.sql import functions as F

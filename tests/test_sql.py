@@ -59,7 +59,9 @@ def test_comments_and_blanks_are_no_statements():
 
 
 # Made-up attempts to smuggle SQL in through a value.
-@pytest.mark.parametrize("name", ["O'Hara", "' OR 1=1 --", "\\' OR true --", ":other", "${x}", "\\"])
+@pytest.mark.parametrize(
+    "name", ["O'Hara", "' OR 1=1 --", "\\' OR true --", ":other", "${x}", "\\"]
+)
 def test_parameter_is_data_whatever_it_holds(spark, data_dir, name):
     add_rows(data_dir, accounts=[account(1, display_name=name), account(2, display_name="else")])
     query = "SELECT account_id FROM Accounts WHERE display_name = :name"
@@ -103,9 +105,9 @@ def test_query_has_the_callers_settings_and_its_result_the_callers_session(spark
     assert found.sparkSession is spark and found.columns == ["x", "x"]
 
 
-def test_adjacent_periods_add_up_and_a_reversed_one_is_empty(spark, data_root):
+def test_adjacent_periods_add_up_and_a_reversed_one_is_empty(spark, sample_dir):
     def figures(start, stop):
-        report = regional_orders_in_period(spark, str(data_root / "sf0.001"), start=start, stop=stop)
+        report = regional_orders_in_period(spark, sample_dir, start=start, stop=stop)
         return report.selectExpr("sum(order_count)", "sum(order_value)").first()
 
     first, second = figures("1996-01-01", "1997-03-05"), figures("1997-03-05", date(1998, 1, 1))
@@ -116,7 +118,7 @@ def test_adjacent_periods_add_up_and_a_reversed_one_is_empty(spark, data_root):
 def test_script_builds_on_its_own_results_and_can_run_again(spark, data_dir, script):
     add_rows(data_dir, accounts=[account(1), account(2), account(3)])
     file = script(
-        "﻿SET spark.sql.shuffle.partitions = 3;"
+        "\ufeffSET spark.sql.shuffle.partitions = 3;"
         "DECLARE VARIABLE factor INT DEFAULT 10;"
         "CREATE TEMPORARY VIEW chosen AS SELECT * FROM accounts WHERE account_id >= :lowest;"
         "SELECT sum(account_id) * factor, 'é;\r\n业' FROM chosen; -- done"
@@ -146,7 +148,9 @@ def test_script_stops_at_its_first_failing_statement(spark, data_dir, script, tm
     assert before.exists() and not after.exists()
 
 
-@pytest.mark.parametrize("last", ["SELECT 1 / id FROM range(3)", "SELECT 'open", "/* open; SELECT 1"])
+@pytest.mark.parametrize(
+    "last", ["SELECT 1 / id FROM range(3)", "SELECT 'open", "/* open; SELECT 1"]
+)
 def test_failure_of_the_last_statement_has_its_number_too(spark, data_dir, script, last):
     with pytest.raises(ScriptError) as failure:
         run_script(spark, data_dir, script(f"SELECT 1; {last}"))

@@ -1,4 +1,4 @@
-"""Reports on a few rows each, with results worked out by hand and with other than default options."""
+"""Reports on a few rows each, with results worked out by hand."""
 
 from datetime import date, timedelta
 from decimal import Decimal
@@ -169,7 +169,7 @@ class TestRevenue:
         paid = [(1, JAN, 10), (1, FEB, 15), (1, MAR, 12), (2, JAN, 4), (2, MAR, 6), (None, APR, 9)]
         given(
             accounts=[account(1), account(2), account(3, "2024-02-10")],
-            payments=[payment(n, own, str(day), str(sum_)) for n, (own, day, sum_) in enumerate(paid)],
+            payments=[payment(n, own, *map(str, rest)) for n, (own, *rest) in enumerate(paid)],
         )
         assert report("revenue_bridge") == bag(
             (JAN, 0, 14, 0, 0, 0, 0, 14),
@@ -257,12 +257,12 @@ class TestUnfamiliarTables:
 
     def test_profile_takes_any_column_type(self, spark):
         table = spark.range(4).selectExpr(
-            "map('k', id % 2) AS `a.map`", "id / 3 AS ratio", "id > 0 AS flag", "'😀é' AS value"
+            "map('k', id % 2) AS `a.map`", "id / 3 AS rate", "id > 0 AS flag", "'😀e\u0301' AS value"
         )
         nothing = (None,) * 4
         assert rows_of(profile_columns(spark, {"t": table})) == bag(
             ("t", "a.map", 4, 0, 2, *nothing, None),
-            ("t", "ratio", 4, 0, 4, *nothing, None),
+            ("t", "rate", 4, 0, 4, *nothing, None),
             ("t", "flag", 4, 0, 2, *nothing, None),
             ("t", "value", 4, 0, 1, *nothing, 3),
         )
