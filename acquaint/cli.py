@@ -10,6 +10,7 @@ from decimal import Decimal
 from typing import get_args
 
 from pyspark.errors import PySparkException
+from pyspark.logger import PySparkLogger
 from pyspark.sql import DataFrame, SparkSession
 
 from acquaint.catalog import REPORTS, TOPICS
@@ -35,14 +36,11 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         for topic, reports in TOPICS.items():
             print(topic, *[f"  {r.__name__:<26} {_summary(r)}" for r in reports], sep="\n")
         return 0
-    logging.basicConfig(format="%(asctime)s %(message)s")
-    logging.getLogger("acquaint").setLevel(logging.INFO)
+    _set_up_logging()
     spark = spark or build_session(options.master)
     try:
         if options.command == "folders":
-            table = CommitLog(spark, options.table_dir)
-            for path in table.unused_paths() if options.unused else table.paths():
-                print(path)
+            _print_folders(CommitLog(spark, options.table_dir), options.unused)
         else:
             _deliver(_run(spark, options), options)
     except (ValueError, OSError, ScriptError, PySparkException) as error:
@@ -51,6 +49,21 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     return 0
 
 
+def _set_up_logging() -> None:
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("acquaint").setLevel(logging.INFO)
+    # These would repeat every error as a JSON record with its Java stack.
+    for name in ("SQLQueryContextLogger", "DataFrameQueryContextLogger"):
+        PySparkLogger.getLogger(name).disabled = True
+
+
+def _print_folders(table: CommitLog, unused: bool) -> None:
+    if table.commit().version == 0:
+        raise ValueError(f"{table.root.path} holds no stored table")
+    for path in table.unused_paths() if unused else table.paths():
+        print(path)
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     if options.command == "sql":
         return run_query(spark, options.data_dir, options.query, dict(options.param))

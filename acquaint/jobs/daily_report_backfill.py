@@ -1,6 +1,6 @@
 """A stored table with one row of business figures per day."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterable
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -40,15 +40,16 @@ def daily_report_backfill(
     It computes the days from ``first_day`` to ``last_day`` that lie within the event log's span,
     quiet ones included. These replace their stored rows; other days stay as they are.
 
-    Days are committed in steps, and each commit notes the days that the run still owes. With
-    ``resume``, only those and the days that aren't stored yet are computed.
+    It commits after every ``days_per_step`` days with events, noting the days that it still owes.
+    With ``resume``, only those and the days that aren't stored yet are computed.
     """
     if days_per_step < 1:
         raise ValueError("days_per_step is at least 1")
     table = daily_report(spark, output_dir or fresh_folder(spark, "daily-report"))
     log = read_table(spark, data_dir, "activity_log")
     busy_days = _days_in(log.select(day_of("received_at")))
-    owed = set(map(date.fromisoformat, table.commit().progress.get("owed_days", [])))
+    owed_spans = table.commit().progress.get("owed", [])
+    owed = {day for span in owed_spans for day in _days_between(*map(date.fromisoformat, span))}
 
     days = _days_between(
         max(date.fromisoformat(str(first_day)), min(busy_days, default=date.max)),
@@ -62,14 +63,13 @@ def daily_report_backfill(
 
     owed.update(days)
     business = checkpointed(_signups_and_revenue(spark, data_dir, days[0], days[-1]))
-    for step in _steps(days, busy_days, days_per_step):
-        in_step = F.expr("report_day IN ({})".format(", ".join(f"DATE '{day}'" for day in step)))
-        activity = _activity(log, step[0], step[-1])
-        figures = business.where(in_step).join(activity, "report_day", "left").fillna(0)
-        owed.difference_update(step)
+    for first, last in _spans(days, busy_days, days_per_step):
+        in_step = F.expr(f"report_day BETWEEN DATE '{first}' AND DATE '{last}'")
+        figures = business.where(in_step).join(_activity(log, first, last), "report_day", "left")
+        owed.difference_update(_days_between(first, last))
         table.replace(
-            stack([table.read().where(~in_step), figures]),
-            progress={"owed_days": [day.isoformat() for day in sorted(owed)]},
+            stack([table.read().where(~in_step), figures.fillna(0)]),
+            progress={"owed": [list(map(str, span)) for span in _spans(owed)]},
         )
     return table.read()
 
@@ -87,17 +87,20 @@ def _days_between(first: date, last: date) -> list[date]:
     return [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
 
 
-def _steps(days: Sequence[date], busy_days: set[date], size: int) -> Iterator[list[date]]:
-    """The days in runs of ``size`` busy ones. Quiet days cost nothing, so they aren't counted."""
-    step, load = [], 0
-    for day in days:
-        if day in busy_days:
-            if load == size:
-                yield step
-                step, load = [], 0
-            load += 1
-        step.append(day)
-    yield step
+def _spans(
+    days: Iterable[date], busy_days: Collection[date] = (), max_busy: int = 0
+) -> list[list[date]]:
+    """The first and last day of each unbroken run, cut after ``max_busy`` of the ``busy_days``."""
+    spans, busy = [], 0
+    for day in sorted(days):
+        is_busy = day in busy_days
+        if spans and (day - spans[-1][1]).days == 1 and busy + is_busy <= max_busy:
+            spans[-1][1] = day
+            busy += is_busy
+        else:
+            spans.append([day, day])
+            busy = int(is_busy)
+    return spans
 
 
 def _activity(log: DataFrame, first: date, last: date) -> DataFrame:

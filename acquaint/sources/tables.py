@@ -11,7 +11,7 @@ from acquaint.sources.files import Folder
 from acquaint.sources.schemas import SCHEMAS, as_ddl
 
 SUFFIX = ".parquet"
-FILES_PER_BATCH = 1000
+FILES_PER_BATCH = 10_000
 
 
 class TableError(ValueError):

@@ -65,15 +65,20 @@ def run_script(
     shared_folder(spark)
     code = "\n".join(statement.text for statement in statements)
     session = _private_session(spark, data_dir, code)
-    for statement in statements:
-        try:
+    tables = _temporary_views(session)
+    try:
+        for statement in statements:
             rows = session.sql(statement.text, args=_as_arguments(parameters))
             if statement is statements[-1]:
                 rows = checkpointed(rows)
             elif rows.columns:
                 rows.write.format("noop").mode("append").save()
-        except (PySparkException, Py4JJavaError) as error:
-            raise ScriptError(statement, error) from error
+    except (PySparkException, Py4JJavaError) as error:
+        raise ScriptError(statement, error) from error
+    finally:
+        # What a script has cached is shared by all sessions, and goes only with its view.
+        for view in _temporary_views(session) - tables:
+            session.catalog.dropTempView(view)
     return _hand_over(rows, spark)
 
 
@@ -92,6 +97,10 @@ def _private_session(spark: SparkSession, data_dir: str, sql: str) -> SparkSessi
     return session
 
 
+def _temporary_views(session: SparkSession) -> set[str]:
+    return {view.viewName for view in session.sql("SHOW VIEWS").collect() if view.isTemporary}
+
+
 def _as_arguments(parameters: Parameters | None) -> dict[str, object]:
     return {
         name: moment(value) if isinstance(value, datetime) and not value.tzinfo else value

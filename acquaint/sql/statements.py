@@ -16,6 +16,7 @@ _TOKEN = re.compile(
     re.VERBOSE | re.DOTALL,
 )
 _COMMENT_MARK = re.compile(r"/\*(?!\+)|\*/")
+_COMPOUND = re.compile(r"BEGIN\b", re.IGNORECASE)
 
 
 class Statement(NamedTuple):
@@ -30,11 +31,15 @@ def split_statements(script: str) -> list[Statement]:
     """The statements of a script. A semicolon inside quotes or a comment ends none.
 
     Quotes and comments follow Spark's rules: a backslash escapes in ordinary strings but not in
-    raw ones, and block comments nest. Stretches without any code aren't statements.
+    raw ones, and block comments nest. Stretches without any code aren't statements. A script that
+    opens with ``BEGIN`` is a single compound statement, which Spark runs as a whole.
     """
+    spans = list(_spans(script))
+    if spans and _COMPOUND.match(script, spans[0][0]):
+        spans = [(spans[0][0], spans[-1][1])]
     return [
         Statement(number, script.count("\n", 0, start) + 1, script[start:stop].rstrip())
-        for number, (start, stop) in enumerate(_spans(script), 1)
+        for number, (start, stop) in enumerate(spans, 1)
     ]
 
 

@@ -18,6 +18,10 @@ from acquaint.sources.workspace import checkpointed, fresh_folder
 from acquaint.streaming.runner import start_feed
 
 LATE_AFTER = timedelta(hours=1)
+# Days this far apart share a partition, so wild clocks cannot scatter the table over countless
+# folders. The value is part of the stored layout.
+DAY_SLOTS = 512
+MAX_BROADCAST_HOURS = 1_000_000
 
 SEEN_COLUMNS = {
     "event_id": "bigint",
@@ -25,7 +29,7 @@ SEEN_COLUMNS = {
     "event_name": "string",
     "account_id": "bigint",
     "is_late": "boolean",
-    "day": "date",
+    "day_slot": "int",
 }
 FIGURE_COLUMNS = {
     "hour_start": "timestamp_ntz",
@@ -72,7 +76,7 @@ class HourlyActivity:
 
     def __init__(self, spark: SparkSession, output_dir: str):
         self.seen = StoredTable(
-            spark, f"{output_dir}/seen_events", SEEN_COLUMNS, ["day"], cluster_by="event_id"
+            spark, f"{output_dir}/seen_events", SEEN_COLUMNS, ["day_slot"], cluster_by="event_id"
         )
         self.figures = StoredTable(
             spark, f"{output_dir}/hourly_figures", FIGURE_COLUMNS, cluster_by="hour_start"
@@ -83,15 +87,17 @@ class HourlyActivity:
 
         Repeating either step changes nothing, so a stop between the two does no harm.
         """
-        # The calendar bounds the number of hours, however large the batch is.
-        hours = F.broadcast(checkpointed(deliveries.select("hour_start").distinct()))
-        days = [day for (day,) in hours.select(day_of("hour_start")).distinct().collect()]
-        if not days:
+        day_slot = F.pmod(F.unix_date(day_of("hour_start")), F.lit(DAY_SLOTS))
+        hours = checkpointed(deliveries.select("hour_start").distinct())
+        hours_per_slot = dict(hours.groupBy(day_slot).count().collect())
+        if not hours_per_slot:
             return
-        events = deliveries.distinct().withColumn("day", day_of("hour_start"))
+        if sum(hours_per_slot.values()) <= MAX_BROADCAST_HOURS:
+            hours = F.broadcast(hours)
+        events = deliveries.distinct().withColumn("day_slot", day_slot)
 
         def seen_in_these_hours() -> DataFrame:
-            return self.seen.read(days).join(hours, "hour_start", "left_semi")
+            return self.seen.read(hours_per_slot).join(hours, "hour_start", "left_semi")
 
         self.seen.append(events.join(seen_in_these_hours(), "event_id", "left_anti"))
         recounted = (

@@ -48,6 +48,11 @@ def test_job_must_be_told_where_to_store(spark, data_dir, output_dir, capsys):
     assert spark.read.csv(month, header=True).count() == 1
 
 
+def test_mistyped_table_folder_is_a_fault(spark, output_dir, capsys):
+    assert main(["folders", output_dir, "--unused"], spark) == 1
+    assert "holds no stored table" in capsys.readouterr().err
+
+
 def test_switch_takes_no_value(spark, data_dir, output_dir):
     add_rows(data_dir, activity_log=[event(1)], accounts=[], payments=[])
     arguments = ["daily_report_backfill", data_dir, "--output-dir", output_dir]

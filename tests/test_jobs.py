@@ -189,6 +189,18 @@ class TestBackfill:
             (date(2024, 1, 3), 1, 0, 1, 2, 0, 0),
         )
 
+    def test_decades_of_quiet_days_are_one_step(self, spark, data_dir, output_dir, backfill):
+        log = [event(1, received_at="1970-01-01"), event(2)]
+        add_rows(data_dir, activity_log=log, accounts=[], payments=[])
+        assert backfill().count() == (date(2024, 1, 1) - date(1970, 1, 1)).days + 1
+        assert daily_report(spark, output_dir).commit().version == 1
+
+    def test_resume_leaves_a_stored_day_between_missing_ones(self, backfill, add_event_on_each_day):
+        add_event_on_each_day()
+        backfill(first_day="2024-01-02", last_day="2024-01-02")
+        add_event_on_each_day()
+        assert self.event_counts(backfill(resume=True)) == [2, 1, 2]
+
     def test_any_split_of_the_days_gives_the_same_table(self, data_dir, backfill):
         write_awkward_tables(data_dir, seed=4)
         backfill(first_day="2024-03-10", days_per_step=10)

@@ -129,6 +129,19 @@ def test_script_builds_on_its_own_results_and_can_run_again(spark, data_dir, scr
     assert not spark.catalog.tableExists("chosen")
 
 
+def test_what_a_script_caches_does_not_outlast_it(spark, data_dir, script):
+    file = script("CACHE TABLE ids AS SELECT account_id FROM accounts; SELECT count(*) FROM ids")
+    for count in (1, 2):
+        add_rows(data_dir, accounts=[account(count)])
+        assert rows_of(run_script(spark, data_dir, file)) == bag((count,))
+
+
+def test_script_may_be_one_compound_statement(spark, data_dir, script):
+    loop = "DECLARE n INT DEFAULT 1; WHILE n < 5 DO SET n = n * 2; END WHILE"
+    file = script(f"-- doubling\nBEGIN {loop}; SELECT n; END;")
+    assert rows_of(run_script(spark, data_dir, file)) == bag((8,))
+
+
 def test_script_keeps_the_order_of_its_last_statement(spark, data_dir, script):
     found = run_script(spark, data_dir, script("SELECT id FROM range(1000) ORDER BY id DESC"))
     assert [number for (number,) in found.collect()] == list(reversed(range(1000)))

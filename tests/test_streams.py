@@ -1,10 +1,11 @@
 import time
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 
 from acquaint.sources.schemas import SCHEMAS
 from acquaint.sources.tables import stream_table
+from acquaint.streaming import hourly_activity
 from acquaint.streaming.hourly_activity import HourlyActivity, stream_hourly_activity
 from acquaint.streaming.payment_totals import PaymentTotals, stream_payment_totals
 from acquaint.streaming.runner import start_feed
@@ -46,7 +47,20 @@ def test_copies_and_late_events_count_right_however_late(spark, data_dir, output
         (at("2024-01-01 10:00"), "view", 2, 1, 1), june
     )
     seen = HourlyActivity(spark, output_dir).seen
-    assert seen.commit().changed_since(seen.commit(1)) == ["2024-01-01"]
+    written_to = seen.read(seen.commit().changed_since(seen.commit(1)))
+    assert set(rows_of(written_to, "hour_start")) == {(at("2024-01-01 10:00"),)}
+
+
+@pytest.mark.parametrize("broadcast_limit", [0, 100])
+def test_wild_clocks_count_like_any_other(spark, data_dir, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(hourly_activity, "MAX_BROADCAST_HOURS", broadcast_limit)
+    same_slot = [at("2024-01-01") + timedelta(n * hourly_activity.DAY_SLOTS) for n in (0, 1)]
+    times = [*same_slot, at("0001-01-01"), at("1582-10-10 05:05"), at("9999-12-31 23:59")]
+    log = [event(n, 1, time, received_at="2024-01-02") for n, time in enumerate(times)]
+    add_rows(data_dir, activity_log=log)
+    add_rows(data_dir, activity_log=log[1:])
+    result = stream_hourly_activity(spark, data_dir, files_per_batch=1)
+    assert_matches_sql(result, stream_hourly_activity, data_dir)
 
 
 def test_revision_takes_back_what_it_replaces(spark, data_dir, output_dir):
