@@ -1,12 +1,25 @@
-"""Counting exactly how many baskets each two items share."""
+"""Counting exactly how many baskets each two items share.
 
-from pyspark.sql import DataFrame
+This is the sparse matrix product of the baskets' contents with themselves. Three measures, none of
+which changes a count, keep a huge basket from costing the square of its size:
+
+* Items that are in too few baskets to be part of any result go first.
+* The very largest baskets, the giants, are counted from a bit mask on each item. All that they
+  still have to do is propose the pairs that are in no other basket. The smallest giant of such a
+  pair can do that, so a giant keeps only those items that enough larger giants hold as well.
+* What remains is multiplied in tiles of bounded size, which are spread over all tasks and summed
+  there before the shuffle.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from acquaint.operators.salting import hot_keys, salted_join
 from acquaint.sources.workspace import staged
 
 ITEMS_PER_TILE = 256
+# The bits of a positive bigint.
+MAX_GIANTS = 63
 
 
 def shared_baskets(
@@ -16,50 +29,53 @@ def shared_baskets(
 
     Returns ``item_a < item_b``, ``shared``, and each item's ``baskets_a`` and ``baskets_b``. The
     rows must be distinct and free of nulls, and are read several times.
-
-    The result is the sparse matrix product of the contents with themselves. Three measures, none
-    of which changes a count, keep a huge basket from costing the square of its size in one task:
-
-    * Items that are in too few baskets to be part of any result go first.
-    * The ``min_shared - 1`` largest baskets are never multiplied out. A pair that qualifies is in
-      some other basket too, so those few only need to be asked about pairs found elsewhere.
-    * The other baskets are multiplied in tiles of bounded size, which are spread over all tasks
-      and summed there before the shuffle.
     """
     if min_shared < 1:
         raise ValueError("min_shared is at least 1")
-    common = contents.groupBy("item").count().where(F.col("count") >= min_shared).select("item")
-    kept = staged(salted_join(contents, common, ["item"]))
-    large = staged(hot_keys(kept, ["basket"], items_per_tile))
-    largest = large.orderBy(F.desc("_slices"), "basket").limit(min_shared - 1)
-    marked = kept.join(
-        F.broadcast(largest.select("basket", F.col("basket").alias("set_aside"))), "basket", "left"
+    marked = contents.withColumn("bit", _giant_bit(contents, items_per_tile))
+    items = (
+        marked.groupBy("item")
+        .agg(F.count("*").alias("baskets"), F.bit_or("bit").alias("giants"))
+        .where(F.col("baskets") >= min_shared)
+    )
+    larger_giants = F.expr("bit_count(giants & (bit - 1))")
+    kept = staged(
+        salted_join(marked, items, ["item"])
+        .withColumn("is_giant", F.col("bit") != 0)
+        .where(~F.col("is_giant") | (larger_giants >= min_shared - 1))
+        .select("basket", "is_giant", "item")
     )
-
-    items = marked.groupBy("item").agg(F.count("*"), F.collect_list("set_aside"))
-    pairs = _multiply_in_tiles(marked.where("set_aside IS NULL").select("basket", "item"), large)
     return (
-        pairs.join(items.toDF("item_a", "baskets_a", "aside_a"), "item_a")
-        .join(items.toDF("item_b", "baskets_b", "aside_b"), "item_b")
-        .withColumn("shared", F.col("count") + F.size(F.array_intersect("aside_a", "aside_b")))
+        _multiply_in_tiles(kept, items_per_tile)
+        .join(items.toDF("item_a", "baskets_a", "giants_a"), "item_a")
+        .join(items.toDF("item_b", "baskets_b", "giants_b"), "item_b")
+        .withColumn("shared", F.expr("ordinary_baskets + bit_count(giants_a & giants_b)"))
         .where(F.col("shared") >= min_shared)
         .select("item_a", "item_b", "shared", "baskets_a", "baskets_b")
     )
 
 
-def _multiply_in_tiles(contents: DataFrame, large: DataFrame) -> DataFrame:
+def _giant_bit(contents: DataFrame, items_per_tile: int) -> Column:
+    """A giant basket's own bit, the lowest for the largest; 0 for any other basket."""
+    giants = hot_keys(contents, ["basket"], items_per_tile).take(MAX_GIANTS)
+    bit = F.when(F.lit(False), 0)
+    for place, giant in enumerate(giants):
+        bit = bit.when(F.col("basket") == giant.basket, 1 << place)
+    return bit.otherwise(0).cast("bigint")
+
+
+def _multiply_in_tiles(contents: DataFrame, items_per_tile: int) -> DataFrame:
     """Count pairs. A large basket is cut into slices, and each two slices make one tile."""
+    large = F.broadcast(hot_keys(contents, ["basket"], items_per_tile))
     slices = F.coalesce("_slices", F.lit(1))
-    placed = contents.join(F.broadcast(large), "basket", "left").select(
-        "basket",
-        "item",
+    placed = contents.join(large, "basket", "left").select(
+        *contents.columns,
         F.pmod(F.xxhash64("item"), slices).alias("own"),
         F.explode(F.sequence(F.lit(0), slices - 1)).alias("other"),
     )
     own, other = F.col("own"), F.col("other")
-    tiles = placed.groupBy(
-        "basket", F.least(own, other).alias("row"), F.greatest(own, other).alias("column")
-    ).agg(
+    row, column = F.least(own, other).alias("row"), F.greatest(own, other).alias("column")
+    tiles = placed.groupBy("basket", "is_giant", row, column).agg(
         F.collect_list(F.when(own <= other, F.col("item"))).alias("row_items"),
         F.collect_list(F.when(own >= other, F.col("item"))).alias("column_items"),
     )
@@ -68,5 +84,5 @@ def _multiply_in_tiles(contents: DataFrame, large: DataFrame) -> DataFrame:
         .withColumn("y", F.explode("column_items"))
         .where((F.col("row") < F.col("column")) | (F.col("x") < F.col("y")))
         .groupBy(F.least("x", "y").alias("item_a"), F.greatest("x", "y").alias("item_b"))
-        .count()
+        .agg(F.count_if(~F.col("is_giant")).alias("ordinary_baskets"))
     )

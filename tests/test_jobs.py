@@ -127,6 +127,14 @@ class TestAccountsMerge:
             (2, 7, None, 4), (3, 7, "free", None), (4, None, "team", 5)
         )
 
+    @pytest.mark.parametrize("batches", [1, 2])
+    def test_higher_id_wins_a_tie_whichever_arrives_first(self, spark, data_dir, batches):
+        arrivals = [(1, 1, "01"), (2, 1, "02"), (3, 2, "02"), (4, 2, "01")]
+        updates = [update(n, own, received_at=f"2024-{month}-01") for n, own, month in arrivals]
+        add_rows(data_dir, accounts=[], account_updates=updates)
+        merged = accounts_merge(spark, data_dir, batches=batches)
+        assert rows_of(merged, "account_id", "last_update_id") == bag((1, 2), (2, 4))
+
     def test_order_batching_and_repetition_do_not_matter(self, spark, data_dir, tmp_path):
         write_awkward_tables(data_dir, seed=3)
         accounts = [row.asDict() for row in read_table(spark, data_dir, "accounts").collect()]

@@ -150,20 +150,22 @@ def test_roots_of_long_chains_loops_and_broken_links(spark, chance):
 
 
 @pytest.mark.parametrize("min_shared", [1, 2, 4])
-def test_shared_baskets_are_counted_exactly(spark, chance, min_shared):
-    sizes = [60, 50, 40, 30, *[chance.randint(1, 6) for _ in range(60)]]
+@pytest.mark.parametrize("items_per_tile", [1, 8], ids=["more giants than bits", "four giants"])
+def test_shared_baskets_are_counted_exactly(spark, chance, min_shared, items_per_tile):
+    sizes = [60, 50, 40, 30, *[chance.randint(1, 6) for _ in range(120)]]
     rows = [(n, item) for n, size in enumerate(sizes) for item in chance.sample(range(70), size)]
     baskets = [sorted(item for _, item in own) for _, own in groupby(rows, lambda row: row[0])]
     pairs = Counter(pair for items in baskets for pair in combinations(items, 2))
     counts = Counter(item for _, item in rows)
     expected = [(a, b, n, counts[a], counts[b]) for (a, b), n in pairs.items() if n >= min_shared]
     contents = spark.createDataFrame(rows, "basket int, item int")
-    assert rows_of(shared_baskets(contents, min_shared, items_per_tile=8)) == bag(*expected)
+    assert rows_of(shared_baskets(contents, min_shared, items_per_tile)) == bag(*expected)
 
 
-def test_basket_with_every_item_counts_without_being_multiplied_out(spark):
-    """Its 500,000 items would make over 10 ** 11 pairs."""
-    items = spark.range(500_000)
-    contents = items.selectExpr("explode(array(-1L, id div 2)) AS basket", "id AS item")
+@pytest.mark.parametrize("giants", [1, 3])
+def test_giant_baskets_count_without_being_multiplied_out(spark, giants):
+    """They hold 500,000 items between them, which would make over 10 ** 10 pairs."""
+    baskets = f"explode(array(-1 - (id div 2) % {giants}, id div 2)) AS basket"
+    contents = spark.range(500_000).selectExpr(baskets, "id AS item")
     found = shared_baskets(contents, 2).groupBy(F.expr("item_b - item_a"), "shared").count()
     assert rows_of(found) == bag((1, 2, 250_000))
