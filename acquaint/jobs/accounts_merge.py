@@ -4,13 +4,12 @@ The table remembers which update decided each row, and keeps deleted accounts as
 is why an old update that arrives late can neither overwrite a newer one nor revive an account.
 """
 
-from collections.abc import Iterator
-from datetime import datetime
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acquaint.functions.times import moment
+from acquaint.functions.times import day_of
 from acquaint.sources.keyed import KeyedTable
 from acquaint.sources.tables import read_table
 from acquaint.sources.workspace import fresh_folder
@@ -32,9 +31,10 @@ def accounts_merge(
 ) -> DataFrame:
     """Merge the change feed into a stored table of current accounts, and return that table.
 
-    The first run creates the table from ``accounts``. The updates that are still to be merged are
-    cut into ``batches`` periods by ``received_at``, and each is committed together with how far it
-    got. After a stop, or when the feed has grown, the next run goes on from there.
+    The first run creates the table from ``accounts``. Updates are merged in up to ``batches``
+    groups of whole days, in order of ``received_at``, and each commit notes how many rows its days
+    had. The next run takes only the days whose number is missing or has changed. So it goes on
+    after a stop, and also notices a file that lands long after its rows were received.
     """
     if batches < 1:
         raise ValueError("batches is at least 1")
@@ -44,12 +44,14 @@ def accounts_merge(
         accounts = read_table(spark, data_dir, "accounts")
         table.create(accounts.withColumns({n: F.lit(v) for n, v in never_updated.items()}))
 
-    pending = read_table(spark, data_dir, "account_updates")
-    if merged_until := table.commit().progress.get("received_at"):
-        # The last moment is taken again, since more updates may have been received in it.
-        pending = pending.where(F.col("received_at") >= moment(merged_until))
-    for batch, until in _in_order_of_receipt(pending, batches):
-        merge_updates(table, batch, {"received_at": until.isoformat()})
+    updates = read_table(spark, data_dir, "account_updates")
+    day = day_of("received_at").cast("string")
+    merged = table.commit().progress
+    pending = sorted(set(updates.groupBy(day).count().collect()) - set(merged.items()))
+    cuts = sorted({len(pending) * number // batches for number in range(batches + 1)})
+    for start, stop in pairwise(cuts):
+        rows_per_day = dict(pending[start:stop])
+        merge_updates(table, updates.where(day.isin(*rows_per_day)), rows_per_day)
     return current_accounts(table)
 
 
@@ -78,15 +80,3 @@ def merge_updates(table: KeyedTable, updates: DataFrame, progress: dict | None =
         (F.col("change_kind") == "delete").alias("is_deleted"),
     )
     table.merge(changes, progress)
-
-
-def _in_order_of_receipt(updates: DataFrame, batches: int) -> Iterator[tuple[DataFrame, datetime]]:
-    """The updates in periods of equal length, each with the last moment that it covers."""
-    received = F.col("received_at")
-    first, last = updates.agg(F.min(received), F.max(received)).first()
-    if first is None:
-        return
-    rest = updates
-    for until in sorted({first + (last - first) * n // batches for n in range(1, batches + 1)}):
-        yield rest.where(received <= moment(until)), until
-        rest = updates.where(received > moment(until))

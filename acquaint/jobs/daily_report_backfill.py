@@ -48,8 +48,7 @@ def daily_report_backfill(
     table = daily_report(spark, output_dir or fresh_folder(spark, "daily-report"))
     log = read_table(spark, data_dir, "activity_log")
     busy_days = _days_in(log.select(day_of("received_at")))
-    owed_spans = table.commit().progress.get("owed", [])
-    owed = {day for span in owed_spans for day in _days_between(*map(date.fromisoformat, span))}
+    owed = _owed_days(table.commit().progress)
 
     days = _days_between(
         max(date.fromisoformat(str(first_day)), min(busy_days, default=date.max)),
@@ -62,15 +61,16 @@ def daily_report_backfill(
         return table.read()
 
     owed.update(days)
+    if table.paths():
+        # After an early stop, stored days that are due again would otherwise look finished.
+        table.note(_progress(owed))
     business = checkpointed(_signups_and_revenue(spark, data_dir, days[0], days[-1]))
     for first, last in _spans(days, busy_days, days_per_step):
         in_step = F.expr(f"report_day BETWEEN DATE '{first}' AND DATE '{last}'")
         figures = business.where(in_step).join(_activity(log, first, last), "report_day", "left")
         owed.difference_update(_days_between(first, last))
-        table.replace(
-            stack([table.read().where(~in_step), figures.fillna(0)]),
-            progress={"owed": [list(map(str, span)) for span in _spans(owed)]},
-        )
+        other_days = table.read().where(~in_step)
+        table.replace(stack([other_days, figures.fillna(0)]), progress=_progress(owed))
     return table.read()
 
 
@@ -79,6 +79,15 @@ def daily_report(spark: SparkSession, output_dir: str) -> StoredTable:
     return StoredTable(spark, output_dir, COLUMNS, cluster_by="report_day")
 
 
+def _progress(owed: set[date]) -> dict:
+    return {"owed": [[first.isoformat(), last.isoformat()] for first, last in _spans(owed)]}
+
+
+def _owed_days(progress: dict) -> set[date]:
+    spans = [map(date.fromisoformat, span) for span in progress.get("owed", [])]
+    return {day for first, last in spans for day in _days_between(first, last)}
+
+
 def _days_in(days: DataFrame) -> set[date]:
     return {day for (day,) in days.distinct().collect()}
 

@@ -10,7 +10,7 @@ WITH timed AS (
     FROM timed
 ), numbered AS (
     SELECT *,
-           count(*) FILTER (after_pause)
+           sum(if(after_pause, 1, 0))
                OVER (PARTITION BY account_id ORDER BY occurred_at, event_id) AS visit
     FROM paused
 )

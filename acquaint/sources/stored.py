@@ -81,6 +81,11 @@ class StoredTable(CommitLog):
         if scattered := [v for v, folders in grown.items() if len(folders) > MAX_APPENDS]:
             self.replace(self.read(scattered), scattered)
 
+    def note(self, progress: Mapping) -> None:
+        """Commit ``progress`` alone, leaving the rows as they are."""
+        base = self.commit()
+        self.publish(Commit(base.version + 1, base.partitions, base.progress | dict(progress)))
+
     def _write(self, rows: DataFrame, base: Commit) -> dict[str, list[str]]:
         """Write the rows to a new folder, and return the folders of the partitions in it."""
         name = self.begin_write(base)

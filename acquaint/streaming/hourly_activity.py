@@ -15,7 +15,7 @@ from acquaint.operators.frames import stack
 from acquaint.sources.stored import StoredTable
 from acquaint.sources.tables import FILES_PER_BATCH, stream_table
 from acquaint.sources.workspace import checkpointed, fresh_folder
-from acquaint.streaming.runner import start_feed
+from acquaint.streaming.runner import run_feed
 
 LATE_AFTER = timedelta(hours=1)
 # Days this far apart share a partition, so wild clocks cannot scatter the table over countless
@@ -67,7 +67,7 @@ def stream_hourly_activity(
             (F.col("received_at") - F.col("occurred_at") > LATE_AFTER).alias("is_late"),
         )
     )
-    start_feed(deliveries, hourly.apply, output_dir, poll_seconds).awaitTermination()
+    run_feed(deliveries, hourly.apply, output_dir, poll_seconds)
     return hourly.figures.read()
 
 

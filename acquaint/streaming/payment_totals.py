@@ -11,7 +11,7 @@ from acquaint.sources.schemas import SCHEMAS
 from acquaint.sources.stored import StoredTable
 from acquaint.sources.tables import FILES_PER_BATCH, stream_table
 from acquaint.sources.workspace import fresh_folder
-from acquaint.streaming.runner import start_feed
+from acquaint.streaming.runner import run_feed
 
 TOTAL_COLUMNS = {
     "created_day": "date",
@@ -38,7 +38,7 @@ def stream_payment_totals(
     output_dir = output_dir or fresh_folder(spark, "payment-totals")
     ledger = PaymentTotals(spark, output_dir)
     revisions = stream_table(spark, data_dir, "payments", files_per_batch)
-    start_feed(revisions, ledger.apply, output_dir, poll_seconds).awaitTermination()
+    run_feed(revisions, ledger.apply, output_dir, poll_seconds)
     return ledger.totals.read()
 
 

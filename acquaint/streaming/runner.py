@@ -3,16 +3,15 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
 
 
-def start_feed(
+def run_feed(
     stream: DataFrame,
     apply_batch: Callable[[DataFrame], None],
     output_dir: str,
     poll_seconds: int | None = None,
-) -> StreamingQuery:
-    """Start handing a stream's rows to ``apply_batch``.
+) -> None:
+    """Hand a stream's rows to ``apply_batch``, and wait for it to end.
 
     It ends once it has caught up, or with ``poll_seconds`` goes on looking for files until it is
     stopped. Progress is saved under ``output_dir``. After a stop Spark hands over the unfinished
@@ -23,4 +22,8 @@ def start_feed(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{poll_seconds} seconds")
-    return writer.start(checkpointLocation=f"{output_dir}/progress")
+    query = writer.start(checkpointLocation=f"{output_dir}/progress")
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()

@@ -5,6 +5,7 @@ from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
+from itertools import count
 from pathlib import Path
 
 import duckdb
@@ -13,8 +14,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from acquaint.plain_sql import plain_sql
-from acquaint.sources.files import Folder
 from acquaint.sources.schemas import SCHEMAS
+from acquaint.sources.stored import StoredTable
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -150,16 +151,16 @@ def settings(spark, values: dict[str, str]):
 
 @contextmanager
 def stopped_at_commit(number: int):
-    """The job inside must die with its files written, just before its commit of this number."""
-    publish, commits = Folder.publish_text, Counter()
+    """The job inside must die after its write of this number, just before committing it."""
+    write, writes = StoredTable._write, count(1)
 
-    def publish_or_stop(folder, name, text):
-        commits["begun"] += 1
-        if commits["begun"] == number:
+    def write_and_stop(*arguments):
+        written = write(*arguments)
+        if next(writes) == number:
             raise RuntimeError("stopped by the test")
-        publish(folder, name, text)
+        return written
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(Folder, "publish_text", publish_or_stop)
+        patch.setattr(StoredTable, "_write", write_and_stop)
         with pytest.raises(Exception, match="stopped by the test"):
             yield

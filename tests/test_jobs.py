@@ -15,6 +15,7 @@ from acquaint.jobs.accounts_merge import (
 from acquaint.jobs.activity_clean_load import activity_clean_load, clean_events, quarantined_events
 from acquaint.jobs.daily_report_backfill import daily_report, daily_report_backfill
 from acquaint.jobs.report_export import exported_payments, report_export
+from acquaint.operators.salting import ROWS_PER_SLICE
 from acquaint.sources.schemas import SCHEMAS
 from acquaint.sources.tables import read_table
 from tests.awkward_tables import REMARKS, write_awkward_tables
@@ -102,6 +103,10 @@ class TestCleanLoad:
         events = read_table(spark, data_dir, "activity_log").distinct()
         assert rows_of(clean, *raw) + rows_of(quarantine, *raw) == rows_of(events)
 
+    def test_flood_of_copies_is_one_event(self, spark, data_dir):
+        add_rows(data_dir, activity_log=[event(1)] * (ROWS_PER_SLICE + 1) + [event(2)] * 2)
+        assert rows_of(activity_clean_load(spark, data_dir), "event_id") == bag((1,), (2,))
+
     def test_reading_one_day_skips_the_others(self, spark, data_dir, output_dir):
         add_rows(data_dir, activity_log=[event(1), event(2, occurred_at="2024-01-02")])
         activity_clean_load(spark, data_dir, output_dir=output_dir)
@@ -163,6 +168,17 @@ class TestAccountsMerge:
         merged = accounts_merge(spark, data_dir, output_dir=output_dir)
         assert rows_of(merged, "plan_code") == bag(("plan 4",))
 
+    def test_file_that_lands_late_is_merged_by_the_next_run(self, spark, data_dir, output_dir):
+        add_rows(data_dir, accounts=[], account_updates=[update(1, 1), update(2, 2, "2024-06-01")])
+        accounts_merge(spark, data_dir, output_dir=output_dir)
+        add_rows(data_dir, account_updates=[update(3, 3), update(4, 4, "2024-03-01")])
+        merged = accounts_merge(spark, data_dir, output_dir=output_dir)
+        assert_matches_sql(merged, accounts_merge, data_dir)
+
+        up_to_date = account_table(spark, output_dir).commit()
+        accounts_merge(spark, data_dir, output_dir=output_dir)
+        assert account_table(spark, output_dir).commit() == up_to_date
+
 
 class TestBackfill:
     @pytest.fixture
@@ -231,11 +247,12 @@ class TestBackfill:
         add_event_on_each_day()
         assert self.event_counts(backfill(resume=True)) == [1, 2, 2]
 
-    def test_resume_finishes_a_stopped_rerun(self, backfill, add_event_on_each_day):
+    @pytest.mark.parametrize(("step", "counts"), [(1, [3, 3, 3]), (2, [2, 3, 3])])
+    def test_resume_finishes_a_stopped_rerun(self, backfill, add_event_on_each_day, step, counts):
         add_event_on_each_day()
         backfill()
         add_event_on_each_day()
-        with stopped_at_commit(2):
+        with stopped_at_commit(step):
             backfill(days_per_step=1)
         add_event_on_each_day()
-        assert self.event_counts(backfill(resume=True)) == [2, 3, 3]
+        assert self.event_counts(backfill(resume=True)) == counts

@@ -1,14 +1,15 @@
 import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, timedelta
+from unittest.mock import Mock
 
 import pytest
+from pyspark.sql.streaming import StreamingQuery
 
 from acquaint.sources.schemas import SCHEMAS
-from acquaint.sources.tables import stream_table
 from acquaint.streaming import hourly_activity
 from acquaint.streaming.hourly_activity import HourlyActivity, stream_hourly_activity
 from acquaint.streaming.payment_totals import PaymentTotals, stream_payment_totals
-from acquaint.streaming.runner import start_feed
 from tests.awkward_tables import write_awkward_tables
 from tests.support import (
     add_rows,
@@ -88,15 +89,28 @@ def test_restart_without_new_files_writes_nothing(spark, data_dir, output_dir):
 
 def test_running_stream_picks_up_files_as_they_arrive(spark, tmp_path, output_dir):
     (tmp_path / "payments.parquet").mkdir()
-    ledger = PaymentTotals(spark, output_dir)
-    revisions = stream_table(spark, str(tmp_path), "payments")
-    query = start_feed(revisions, ledger.apply, output_dir, poll_seconds=1)
-    try:
-        for count in (1, 2):
-            add_rows(tmp_path, payments=[payment(count)])
-            deadline = time.monotonic() + 120
-            while ledger.totals.commit().version < count and time.monotonic() < deadline:
+    totals = PaymentTotals(spark, output_dir).totals
+    with ThreadPoolExecutor(1) as background:
+        job = background.submit(
+            stream_payment_totals, spark, str(tmp_path), output_dir=output_dir, poll_seconds=1
+        )
+        try:
+            for count in (1, 2):
+                add_rows(tmp_path, payments=[payment(count)])
+                deadline = time.monotonic() + 120
+                while totals.commit().version < count and time.monotonic() < deadline:
+                    time.sleep(0.2)
+                assert rows_of(totals.read(), "payment_count") == bag((count,))
+        finally:
+            for query in spark.streams.active:
                 query.processAllAvailable()
-            assert rows_of(ledger.totals.read(), "payment_count") == bag((count,))
-    finally:
-        query.stop()
+                query.stop()
+    assert rows_of(job.result(), "payment_count") == bag((2,))
+
+
+def test_interrupted_caller_leaves_no_stream_running(spark, data_dir, monkeypatch):
+    add_rows(data_dir, payments=[])
+    monkeypatch.setattr(StreamingQuery, "awaitTermination", Mock(side_effect=KeyboardInterrupt))
+    with pytest.raises(KeyboardInterrupt):
+        stream_payment_totals(spark, data_dir, poll_seconds=1)
+    assert spark.streams.active == []
