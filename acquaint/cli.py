@@ -37,7 +37,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
             print(topic, *[f"  {r.__name__:<26} {_summary(r)}" for r in reports], sep="\n")
         return 0
     _set_up_logging()
-    spark = spark or build_session(options.master)
+    spark = spark or build_session(options.master, dict(options.conf))
     try:
         if options.command == "folders":
             _print_folders(CommitLog(spark, options.table_dir), options.unused)
@@ -88,6 +88,9 @@ def _deliver(rows: DataFrame, options: argparse.Namespace) -> None:
 def _parser() -> argparse.ArgumentParser:
     on_spark = argparse.ArgumentParser(add_help=False)
     on_spark.add_argument("--master", help="the Spark master, if spark-submit doesn't set it")
+    on_spark.add_argument(
+        "--conf", type=_pair, action="append", default=[], metavar="KEY=VALUE", help="for Spark"
+    )
     shared = argparse.ArgumentParser(add_help=False, parents=[on_spark])
     shared.add_argument("data_dir", help="the folder that holds <table>.parquet")
     shared.add_argument("--show", type=int, default=40, metavar="N", help="rows to print")

@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 
 from acquaint.functions.times import time_slot
 from acquaint.operators.frames import stack
-from acquaint.operators.salting import ROWS_PER_SLICE, hot_keys, salted_join
+from acquaint.operators.salting import hot_keys, salted_join
+
+# The most rows of one key that Spark's windows, by default, work through without a spill buffer.
+WINDOW_ROWS_IN_MEMORY = 4096
 
 
 def summarise_sessions(
@@ -17,7 +20,7 @@ def summarise_sessions(
     time: str,
     gap: timedelta,
     figures: Sequence[Column],
-    hot_above: int = ROWS_PER_SLICE,
+    hot_above: int = WINDOW_ROWS_IN_MEMORY,
 ) -> DataFrame:
     """One row per session, with ``key``, ``session_start`` and the aggregates in ``figures``.
 

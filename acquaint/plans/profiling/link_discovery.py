@@ -11,6 +11,8 @@ from acquaint.operators.frames import fan_out, stack
 from acquaint.sources.schemas import SERVICE_TABLES
 from acquaint.sources.tables import read_table
 
+_WORD_BITS = 64
+
 
 def link_discovery(
     spark: SparkSession,
@@ -24,41 +26,66 @@ def link_discovery(
     A parent is an integer column that has no value twice. Another integer column is its child if
     the parent holds at least ``min_coverage`` of the child's distinct values.
 
-    Columns are never joined to each other. Each value is reduced to the list of the columns that
-    hold it; those lists are few, and counting them gives the overlap of any two columns.
+    Columns are never joined to each other. Each value is reduced to a bit mask of the columns that
+    hold it; those masks are few, and counting them gives the overlap of any two columns.
     """
-    holders = (
-        stack(_integer_cells(name, read_table(spark, data_dir, name)) for name in tables)
-        .where("value IS NOT NULL")
-        .groupBy("value", "column")
-        .agg((F.count("*") > 1).alias("repeats"))
-        .groupBy("value")
-        .agg(F.sort_array(F.collect_list(F.struct("column", "repeats"))).alias("holders"))
-        .groupBy("holders")
-        .count()
-    )
-    overlaps = (
-        holders.withColumn("child", F.explode("holders"))
-        .withColumn("parent", F.explode("holders"))
-        .groupBy(F.expr("child.column AS child_column"), F.expr("parent.column AS parent_column"))
-        .agg(F.sum("count").alias("matched_values"), F.bool_or("parent.repeats").alias("repeats"))
-    )
-    # A column's overlap with itself covers all its values.
-    child_values = F.max("matched_values").over(Window.partitionBy("child_column"))
-    parent_repeats = F.bool_or("repeats").over(Window.partitionBy("parent_column"))
+    names, cells = _integer_cells(spark, data_dir, tables)
+    filled_rows = cells.groupBy("column").count().toDF("parent", "parent_rows")
+    # A column's greatest overlap is that with itself, which is its number of distinct values.
+    sizes = {
+        f"{side}_values": F.max("matched_values").over(Window.partitionBy(side))
+        for side in ("child", "parent")
+    }
     return (
-        overlaps.withColumns({"child_values": child_values, "repeats": parent_repeats})
-        .withColumn("coverage", F.col("matched_values") / F.col("child_values"))
-        .where("child_column != parent_column AND NOT repeats")
+        _overlaps(cells, len(names))
+        .withColumns(sizes)
+        .join(filled_rows, "parent")
+        .where("child != parent AND parent_values = parent_rows")
+        .select(
+            F.lit(names)[F.col("child")].alias("child_column"),
+            F.lit(names)[F.col("parent")].alias("parent_column"),
+            "child_values",
+            "matched_values",
+            (F.col("matched_values") / F.col("child_values")).alias("coverage"),
+        )
         .where(F.col("coverage") >= min_coverage)
-        .select("child_column", "parent_column", "child_values", "matched_values", "coverage")
     )
 
 
-def _integer_cells(name: str, table: DataFrame) -> DataFrame:
-    cells = [
-        (f"{name}.{field.name}", F.col(quoted(field.name)).cast("bigint"))
-        for field in table.schema
-        if isinstance(field.dataType, IntegralType)
+def _integer_cells(
+    spark: SparkSession, data_dir: str, tables: Sequence[str]
+) -> tuple[list[str], DataFrame]:
+    """The integer columns' names, and every ``value`` with its ``column`` as a place among them."""
+    names, parts = [], []
+    for name in tables:
+        table = read_table(spark, data_dir, name)
+        own = [field.name for field in table.schema if isinstance(field.dataType, IntegralType)]
+        if own:
+            values = [F.col(quoted(column)).cast("bigint") for column in own]
+            parts.append(table.select(fan_out(["column", "value"], enumerate(values, len(names)))))
+            names += [f"{name}.{column}" for column in own]
+    if not names:
+        raise ValueError("the tables have no integer column")
+    return names, stack(parts).where("value IS NOT NULL")
+
+
+def _overlaps(cells: DataFrame, column_count: int) -> DataFrame:
+    """How many distinct values each two columns share, where they share any."""
+    words = [
+        F.expr(f"bit_or(if(column div {_WORD_BITS} = {word}, 1L << (column % {_WORD_BITS}), 0L))")
+        for word in range(column_count // _WORD_BITS + 1)
     ]
-    return table.select(fan_out(["column", "value"], cells or [(name, None)]))
+    holders = F.expr(
+        f"filter(sequence(0, {column_count - 1}),"
+        f" n -> getbit(mask[int(n div {_WORD_BITS})], n % {_WORD_BITS}) = 1)"
+    )
+    return (
+        cells.groupBy("value")
+        .agg(F.array(*words).alias("mask"))
+        .groupBy("mask")
+        .count()
+        .withColumn("child", F.explode_outer(holders))
+        .withColumn("parent", F.explode_outer(holders))
+        .groupBy("child", "parent")
+        .agg(F.sum("count").alias("matched_values"))
+    )

@@ -238,6 +238,13 @@ class TestUnfamiliarTables:
         links = dict(row[:2] for row in found)
         assert report("link_audit", links=links) == bag(("sales.shop.id", 1, 4, 1, 1, 1, 2))
 
+    def test_links_are_found_among_many_columns(self, data_dir, report):
+        columns = {f"c{n}": [100 * n, 100 * n + 1] for n in range(1, 70)}
+        add_file(data_dir, "wide", pa.table({**columns, "a": [6400, 6400], "b": [6900, None]}))
+        assert report("link_discovery", tables=["wide"]) == bag(
+            ("wide.a", "wide.c64", 1, 1, 1.0), ("wide.b", "wide.c69", 1, 1, 1.0)
+        )
+
     def test_frequent_values_and_their_spellings(self, report):
         column = "sales.paid by"
         assert report("frequent_values", columns=[column], per_column=2) == bag(
