@@ -14,11 +14,11 @@ The limits of Spark's JSON parser apply, such as about 1,000 levels of nesting;
 counts as invalid.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from acquaint.functions.arrays import once
+
 _MARK = " "
 _END = "end"
 # Applied in this order. Escapes are spelled out first, so that every quote left bounds a string.
@@ -66,8 +66,8 @@ def string_field(text: Column | str, name: str) -> Column:
     # Both give null if they see no object, else the string behind one mark, else the empty text.
     by_pattern = F.get(F.regexp_extract_all(text, F.lit(_plain_object(name)), 1), 0)
     named = F.filter(_marked_entries(text), lambda entry: entry["key"] == _MARK + name)
-    return _once(
-        F.coalesce(by_pattern, _once(named, last_if_string)),
+    return once(
+        F.coalesce(by_pattern, once(named, last_if_string)),
         lambda found: F.struct(
             found.isNotNull().alias("is_object"),
             F.when(found != "", _unmarked(found)).alias("value"),
@@ -94,7 +94,7 @@ def _marked_entries(text: Column | str) -> Column:
     for old, new in _MARKING.items():
         text = F.replace(text, F.lit(old), F.lit(new))
     framed = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":0}}]'))
-    return _once(
+    return once(
         F.from_json(framed, "array<map<string,string>>", _STANDARD_ONLY),
         lambda values: F.when(F.get(values, 1)[_END].isNotNull(), F.map_entries(F.get(values, 0))),
     )
@@ -117,10 +117,5 @@ def _plain_object(name: str) -> str:
     return r"\A" + listed("{", f"{capture}{key}(?:{value})", "}") + r"\z"
 
 
-def _once(costly: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(costly)``, with ``costly`` as a lambda's argument so that it is computed only once."""
-    return F.transform(F.array(costly), use)[0]
-
-
 def _unmarked(text: Column) -> Column:
     return F.substr(text, F.lit(2))

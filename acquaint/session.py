@@ -1,6 +1,8 @@
 """The Spark session that the command line uses. The library works in any other session too."""
 
+import os
 from collections.abc import Mapping
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -23,3 +25,13 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def share_package(spark: SparkSession) -> None:
+    """Let Spark's Python workers import this package from where the caller found it.
+
+    That is enough on one machine. A cluster needs it installed, or sent with ``--py-files``.
+    """
+    environment = spark.sparkContext.environment
+    folders = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).parents[1])]
+    environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, folders)))

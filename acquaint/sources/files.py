@@ -17,6 +17,14 @@ class Folder:
     def _locate(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The folder's full address, for readers that don't know Spark's default file system."""
+        return self._file_system.makeQualified(self._locate("")).toUri().toASCIIString()
+
+    def size(self, name: str) -> int:
+        """The bytes in a file, or in all files below a subfolder."""
+        return self._file_system.getContentSummary(self._locate(name)).getLength()
+
     def exists(self, name: str) -> bool:
         return self._file_system.exists(self._locate(name))
 

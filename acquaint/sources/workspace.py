@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,12 +37,12 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def staged(rows: DataFrame) -> DataFrame:
+def staged(rows: DataFrame, write_options: Mapping[str, str] | None = None) -> DataFrame:
     """Like ``checkpointed``, but as a Parquet table, which doesn't keep the order of the rows.
 
     Later steps read only the columns they need, and are planned with the table's true size. A
     checkpoint hands on the old size estimate, which in a loop of joins grows without bound.
     """
     path = fresh_folder(rows.sparkSession, "staged")
-    rows.write.parquet(path)
+    rows.write.options(**(write_options or {})).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
