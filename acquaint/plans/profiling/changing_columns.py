@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from acquaint.functions.names import quoted
 from acquaint.operators.frames import fan_out, stack
 from acquaint.plans.profiling.columns import fingerprint, split_key
-from acquaint.sources.tables import read_table
+from acquaint.sources.tables import read_stored
 
 KEYS = ("payments(payment_id)", "account_updates(account_id)")
 
@@ -29,7 +29,7 @@ def changing_columns(
 
 def _changes(spark: SparkSession, data_dir: str, key: str) -> DataFrame:
     name, key_columns = split_key(key)
-    table = read_table(spark, data_dir, name)
+    table = read_stored(spark, data_dir, name)
     others = [column for column in table.columns if column not in key_columns]
     if not others:
         raise ValueError(f"{key} leaves no other column to compare")

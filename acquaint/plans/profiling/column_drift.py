@@ -9,7 +9,7 @@ from acquaint.functions.names import quoted
 from acquaint.functions.times import month_of
 from acquaint.operators.frames import stack
 from acquaint.plans.profiling.columns import as_cells, by_table
-from acquaint.sources.tables import read_table
+from acquaint.sources.tables import read_stored
 from acquaint.sources.workspace import checkpointed
 
 COLUMNS = (
@@ -39,7 +39,7 @@ def column_drift(
     """
     month = month_of(quoted(time_column)).alias("month_start")
     cells = stack(
-        read_table(spark, data_dir, name).select(month, as_cells(name, own))
+        read_stored(spark, data_dir, name).select(month, as_cells(name, own))
         for name, own in by_table(columns).items()
     )
     period = ["source_column", "month_start"]

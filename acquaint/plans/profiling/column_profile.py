@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from acquaint.functions.names import quoted
 from acquaint.operators.frames import constant_rows, stack
 from acquaint.sources.schemas import SERVICE_TABLES
-from acquaint.sources.tables import read_table
+from acquaint.sources.tables import read_stored
 
 _NUMBERS = (T.IntegralType, T.DecimalType)
 _TIMES = (T.TimestampNTZType, T.TimestampType)
@@ -31,7 +31,7 @@ def column_profile(
     spark: SparkSession, data_dir: str, *, tables: Sequence[str] = tuple(SERVICE_TABLES)
 ) -> DataFrame:
     """Nulls, distinct values, ranges and text lengths of every column of the tables."""
-    return profile_columns(spark, {name: read_table(spark, data_dir, name) for name in tables})
+    return profile_columns(spark, {name: read_stored(spark, data_dir, name) for name in tables})
 
 
 def profile_columns(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from acquaint.operators.frames import fan_out, stack
 from acquaint.operators.ranking import top_per_group
 from acquaint.plans.profiling.columns import as_cells, by_table
-from acquaint.sources.tables import read_table
+from acquaint.sources.tables import read_stored
 
 COLUMNS = (
     "accounts.display_name",
@@ -31,7 +31,7 @@ def frequent_values(
     """
     values, sizes = [], []
     for name, own in by_table(columns).items():
-        table = read_table(spark, data_dir, name)
+        table = read_stored(spark, data_dir, name)
         values.append(table.select(as_cells(name, own)))
         labels = fan_out(["source_column"], [[f"{name}.{column}"] for column in own])
         sizes.append(table.agg(F.count("*").alias("table_rows")).select(labels, "table_rows"))

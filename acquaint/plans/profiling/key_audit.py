@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from acquaint.functions.names import quoted
 from acquaint.operators.frames import constant_rows, stack
 from acquaint.plans.profiling.columns import fingerprint, split_key
-from acquaint.sources.tables import read_table
+from acquaint.sources.tables import read_stored
 
 CANDIDATES = (
     "accounts(display_name)",
@@ -44,7 +44,7 @@ def key_audit(
         used = sorted(set.union(*keys.values()))
         sets = {_grouping_id(key, used): sorted(key) for key in keys.values()}
         labels += [(candidate, name, _grouping_id(key, used)) for candidate, key in keys.items()]
-        values = _key_values(read_table(spark, data_dir, name), list(sets.values()), used)
+        values = _key_values(read_stored(spark, data_dir, name), list(sets.values()), used)
         key_values.append(values.withColumn("table_name", F.lit(name)))
 
     rows = F.when(F.col("complete"), F.col("rows"))

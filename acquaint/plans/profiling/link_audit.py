@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from acquaint.functions.names import quoted
 from acquaint.operators.frames import constant_rows, fan_out, stack
 from acquaint.plans.profiling.columns import by_table
-from acquaint.sources.tables import read_table
+from acquaint.sources.tables import read_stored
 
 # Each child column, and the parent column that it points to.
 LINKS = {
@@ -34,7 +34,7 @@ def link_audit(
     aggregation, so a hot parent is a single row by the time of the shuffle.
     """
     ends = stack(
-        _link_ends(name, read_table(spark, data_dir, name), links)
+        _link_ends(name, read_stored(spark, data_dir, name), links)
         for name in by_table([*links, *links.values()])
     )
     values = ends.groupBy("child_column", "value").agg(

@@ -9,7 +9,7 @@ from pyspark.sql.types import IntegralType
 from acquaint.functions.names import quoted
 from acquaint.operators.frames import fan_out, stack
 from acquaint.sources.schemas import SERVICE_TABLES
-from acquaint.sources.tables import read_table
+from acquaint.sources.tables import read_stored
 
 _WORD_BITS = 64
 
@@ -58,7 +58,7 @@ def _integer_cells(
     """The integer columns' names, and every ``value`` with its ``column`` as a place among them."""
     names, parts = [], []
     for name in tables:
-        table = read_table(spark, data_dir, name)
+        table = read_stored(spark, data_dir, name)
         own = [field.name for field in table.schema if isinstance(field.dataType, IntegralType)]
         if own:
             values = [F.col(quoted(column)).cast("bigint") for column in own]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from acquaint.functions.text import clean_code
 from acquaint.operators.frames import stack
 from acquaint.plans.profiling.columns import as_cells, by_table
-from acquaint.sources.tables import read_table
+from acquaint.sources.tables import read_stored
 
 COLUMNS = (
     "activity_log.platform",
@@ -28,7 +28,7 @@ def spelling_variants(
     of the code's rows that the unusual spelling has.
     """
     cells = stack(
-        read_table(spark, data_dir, name).select(as_cells(name, own))
+        read_stored(spark, data_dir, name).select(as_cells(name, own))
         for name, own in by_table(columns).items()
     )
     code = Window.partitionBy("source_column", clean_code("spelling"))

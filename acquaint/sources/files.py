@@ -1,7 +1,9 @@
 """Small file operations on whatever file system Spark is set up for: local, HDFS or a store."""
 
+import re
 import uuid
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
@@ -21,6 +23,10 @@ class Folder:
         """The folder's full address, for readers that don't know Spark's default file system."""
         return self._file_system.makeQualified(self._locate("")).toUri().toASCIIString()
 
+    def full_path(self, name: str) -> str:
+        """An entry's path with its file system, which means the same from any working folder."""
+        return self._file_system.makeQualified(self._locate(name)).toString()
+
     def size(self, name: str) -> int:
         """The bytes in a file, or in all files below a subfolder."""
         return self._file_system.getContentSummary(self._locate(name)).getLength()
@@ -60,3 +66,8 @@ class Folder:
     def remove(self, name: str) -> None:
         """Remove an entry that the caller has itself created in this run."""
         self._file_system.delete(self._locate(name), True)
+
+
+def open_in_task(uri: str) -> tuple[FileSystem, str]:
+    """The file system and path behind a full address, for Python code on an executor."""
+    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))

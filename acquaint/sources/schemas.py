@@ -75,6 +75,9 @@ ORDER_TABLES = {
 
 SCHEMAS = {**SERVICE_TABLES, **ORDER_TABLES}
 
+# The columns of an account that an update sets.
+PROFILE = ("display_name", "home_area", "plan_code")
+
 
 def as_ddl(columns: dict[str, str]) -> str:
     """The schema as text that Spark's readers accept."""

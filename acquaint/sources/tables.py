@@ -3,11 +3,16 @@
 Each table is ``<name>.parquet`` in the folder, as one file or as a folder of files.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from acquaint.sources.files import Folder
+from acquaint.session import share_package
+from acquaint.sources.files import Folder, open_in_task
 from acquaint.sources.schemas import SCHEMAS, as_ddl
 
 SUFFIX = ".parquet"
@@ -28,31 +33,29 @@ def table_names(spark: SparkSession, data_dir: str) -> list[str]:
     return [entry.removesuffix(SUFFIX) for entry in entries if entry.endswith(SUFFIX)]
 
 
+def read_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table as it is, with every column that any of its files has."""
+    return _open(spark, data_dir, name, merge_schemas=True)
+
+
 def read_table(
     spark: SparkSession, data_dir: str, name: str, *, check_all_files: bool = False
 ) -> DataFrame:
-    """Read a table under its declared schema, or under its stored one if none is declared.
+    """Read a table's declared columns, or its stored ones if none are declared.
 
     Spark would fill a missing column with nulls and notice a wrong type only in the middle of a
-    job, so the stored schema is checked first: that of one file, or with ``check_all_files`` the
-    merged schema of all of them. Columns that aren't declared are left out.
+    job, so the stored schema is checked first: that of one file, or with ``check_all_files`` that
+    of every file, on the executors.
     """
-    path = table_path(data_dir, name)
-    if not Folder(spark, data_dir).exists(name + SUFFIX):
-        raise TableError(f"table {name} is missing: there is no {path}")
-    try:
-        stored = spark.read.parquet(path, mergeSchema=check_all_files)
-    except PySparkException as error:
-        raise TableError(f"table {name} cannot be read: {error}") from error
-    except Py4JJavaError as error:
-        reason = error.java_exception.getMessage()
-        raise TableError(f"table {name} cannot be read: {reason}") from error
+    stored = _open(spark, data_dir, name, merge_schemas=check_all_files)
     if name not in SCHEMAS:
         return stored
     _check_columns(name, {column.lower(): sql_type for column, sql_type in stored.dtypes})
+    if check_all_files and len(files := stored.inputFiles()) > 1:
+        _check_each_file(spark, name, files)
     if stored.dtypes == list(SCHEMAS[name].items()):
         return stored
-    return spark.read.schema(as_ddl(SCHEMAS[name])).parquet(path)
+    return spark.read.schema(as_ddl(SCHEMAS[name])).parquet(table_path(data_dir, name))
 
 
 def stream_table(
@@ -70,6 +73,36 @@ def stream_table(
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
+def _open(spark: SparkSession, data_dir: str, name: str, merge_schemas: bool) -> DataFrame:
+    path = table_path(data_dir, name)
+    if not Folder(spark, data_dir).exists(name + SUFFIX):
+        raise TableError(f"table {name} is missing: there is no {path}")
+    try:
+        return spark.read.parquet(path, mergeSchema=merge_schemas)
+    except PySparkException as error:
+        raise TableError(f"table {name} cannot be read: {error}") from error
+    except Py4JJavaError as error:
+        reason = error.java_exception.getMessage()
+        raise TableError(f"table {name} cannot be read: {reason}") from error
+
+
+def _check_each_file(spark: SparkSession, name: str, files: list[str]) -> None:
+    """Merging the files' schemas shows a wrong type, but hides a column that only some lack."""
+    declared = list(SCHEMAS[name])
+
+    def faults(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for uri in (uri for batch in batches for uri in batch["uri"].to_pylist()):
+            file_system, path = open_in_task(uri)
+            stored = {own.lower() for own in pq.read_schema(path, filesystem=file_system).names}
+            if missing := [f"column {own} is missing" for own in declared if own not in stored]:
+                yield pa.record_batch({"fault": [f"file {uri}: {'; '.join(missing)}"]})
+
+    share_package(spark)
+    listing = spark.createDataFrame(pa.table({"uri": files}))
+    if first := listing.mapInArrow(faults, "fault string").orderBy("fault").first():
+        raise TableError(f"table {name}, {first.fault}")
+
+
 def _check_columns(name: str, stored: dict[str, str]) -> None:
     faults = []
     for column, declared in SCHEMAS[name].items():

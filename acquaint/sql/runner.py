@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from acquaint.functions.names import quoted
 from acquaint.functions.times import moment
-from acquaint.sources.tables import read_table, table_names
+from acquaint.sources.tables import read_stored, table_names
 from acquaint.sources.workspace import checkpointed, shared_folder
 from acquaint.sql.statements import Statement, split_statements
 
@@ -93,7 +93,7 @@ def _private_session(spark: SparkSession, data_dir: str, sql: str) -> SparkSessi
     # Opening a table lists all its files, so only those that the SQL might name are opened.
     for name in table_names(spark, data_dir):
         if re.search(rf"(?<!\w)({re.escape(name)}|{_ANY_TABLE})(?!\w)", sql, re.IGNORECASE):
-            read_table(session, data_dir, name).createOrReplaceTempView(quoted(name))
+            read_stored(session, data_dir, name).createOrReplaceTempView(quoted(name))
     return session
 
 

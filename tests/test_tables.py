@@ -1,10 +1,15 @@
 from datetime import UTC, datetime
+from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
+from acquaint.plans.profiling.column_profile import column_profile
+from acquaint.plans.profiling.key_audit import key_audit
 from acquaint.plans.profiling.load_tables import load_tables
 from acquaint.sources.tables import TableError, read_table, table_names
+from acquaint.sql.runner import run_query
 from tests.support import account, add_file, add_rows, at, bag, rows_of, settings
 
 CHANNEL = {"channel_id": [1], "channel_name": ["mail"], "channel_kind": ["advert"]}
@@ -38,6 +43,47 @@ def test_loading_finds_a_wrong_type_in_any_file(spark, data_dir):
         load_tables(spark, data_dir, tables=["channels"])
 
 
+@pytest.mark.parametrize("faulty", [0, 1, 2], ids=["first", "middle", "last"])
+def test_loading_names_the_file_that_lacks_a_column(spark, data_dir, faulty):
+    (folder := Path(data_dir, "channels.parquet")).mkdir()
+    for number in range(3):
+        table = pa.table(CHANNEL).drop_columns(["channel_name"] * (number == faulty))
+        pq.write_table(table, folder / f"part {number}.parquet")
+    with pytest.raises(TableError, match=f"channels.*{faulty}.parquet: column channel_name is miss"):
+        load_tables(spark, data_dir, tables=["channels"])
+
+
+def test_loading_lists_each_column_with_its_tables_rows(spark, data_dir):
+    for _ in range(2):
+        add_rows(data_dir, channels=[{"channel_id": 1}], products=[])
+    listing = rows_of(load_tables(spark.newSession(), data_dir, tables=["channels", "products"]))
+    assert listing == bag(
+        ("channels", "channel_id", 1, "bigint", 2),
+        ("channels", "channel_name", 2, "string", 2),
+        ("channels", "channel_kind", 3, "string", 2),
+        ("products", "product_id", 1, "bigint", 0),
+        ("products", "product_name", 2, "string", 0),
+        ("products", "category", 3, "string", 0),
+        ("products", "list_price", 4, "decimal(12,2)", 0),
+    )
+
+
+def test_undeclared_column_shows_in_sql_and_profiles_even_from_one_file(spark, data_dir):
+    add_file(data_dir, "channels", pa.table(CHANNEL))
+    add_file(data_dir, "channels", pa.table({**CHANNEL, "budget": [5]}))
+    everything = run_query(spark, data_dir, "SELECT * FROM channels")
+    assert rows_of(everything, "budget") == bag((5,), (None,))
+    profile = column_profile(spark, data_dir, tables=["channels"])
+    assert ("budget", 1, 5) in rows_of(profile, "column_name", "null_count", "max_number")
+    key = "channels(channel_id)"
+    assert rows_of(key_audit(spark, data_dir, candidates=[key])) == bag((key, 0, 1, 1, 1, 2))
+
+
+def test_sql_takes_a_table_of_ones_own_under_a_declared_name(spark, data_dir):
+    add_file(data_dir, "orders", pa.table({"dish": ["soup"]}))
+    assert rows_of(run_query(spark, data_dir, "SELECT * FROM orders")) == bag(("soup",))
+
+
 def test_columns_come_as_declared_whatever_their_order_and_case(spark, data_dir):
     stored = {"extra": [0], "CHANNEL_KIND": ["advert"], "channel_name": ["mail"], "channel_id": [1]}
     add_file(data_dir, "channels", pa.table(stored))
