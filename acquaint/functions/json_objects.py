@@ -10,14 +10,18 @@ the text let ``from_json`` do it:
 * The text is put into an array, ahead of an object with an unmarked name, which the text itself
   cannot hold. Only if the text is exactly one value does that object come out second.
 
-The limits of Spark's JSON parser apply, such as about 1,000 levels of nesting; a text beyond them
-counts as invalid.
+Spark's parser gives up at 1,000 levels, 1,000 digits or a name of 50,000 characters. The few texts
+that could come near those limits are read by ``json_scanner`` instead, so size never decides
+whether a text is valid.
 """
 
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from acquaint.functions.arrays import once
+from acquaint.functions.json_scanner import decode_string, top_level_fields
+from acquaint.session import share_package
 
 _MARK = " "
 _END = "end"
@@ -63,11 +67,13 @@ def string_field(text: Column | str, name: str) -> Column:
         value = F.try_element_at(entries, F.lit(-1))["value"]
         return F.when(value.startswith(_MARK), value).when(entries.isNotNull(), "")
 
+    def in_entries(entries: Column) -> Column:
+        return once(F.filter(entries, lambda entry: entry["key"] == _MARK + name), last_if_string)
+
     # Both give null if they see no object, else the string behind one mark, else the empty text.
     by_pattern = F.get(F.regexp_extract_all(text, F.lit(_plain_object(name)), 1), 0)
-    named = F.filter(_marked_entries(text), lambda entry: entry["key"] == _MARK + name)
     return once(
-        F.coalesce(by_pattern, once(named, last_if_string)),
+        F.coalesce(by_pattern, in_entries(_marked_entries(text))),
         lambda found: F.struct(
             found.isNotNull().alias("is_object"),
             F.when(found != "", _unmarked(found)).alias("value"),
@@ -91,6 +97,37 @@ def outline(text: Column | str) -> Column:
 
 def _marked_entries(text: Column | str) -> Column:
     """An object's top-level keys and values as marked texts; null if the text is no object."""
+    share_package(SparkSession.active())
+    scan = F.arrow_udf(_scanned_entries, "array<struct<key: string, value: string>>")
+    extreme = _may_pass_limits(text)
+    only_extreme = F.when(extreme, F.col(text) if isinstance(text, str) else text)
+    return F.when(extreme, scan(only_extreme)).otherwise(_parsed_entries(text))
+
+
+def _may_pass_limits(text: Column | str) -> Column:
+    """A number has up to three runs of digits, and framing and marking add a little to a text."""
+    deep = F.regexp_count(text, F.lit(r"[\[{]")) > 990
+    long_number = F.regexp_like(text, F.lit(r"(?<!\d)\d{330}"))
+    return (F.octet_length(text) > 990) & ((F.octet_length(text) > 49_000) | deep | long_number)
+
+
+def _scanned_entries(texts: pa.Array) -> pa.Array:
+    def marked(token: str) -> str | None:
+        if token.startswith('"'):
+            return _MARK + decode_string(token)
+        return None if token == "null" else token
+
+    def entries(text: str | None) -> list[tuple] | None:
+        fields = None if text is None else top_level_fields(text)
+        return fields and [(_MARK + name, marked(token)) for name, token in fields]
+
+    kind = pa.list_(pa.struct({"key": pa.string(), "value": pa.string()}))
+    if texts.null_count == len(texts):
+        return pa.nulls(len(texts), kind)
+    return pa.array(map(entries, texts.to_pylist()), kind)
+
+
+def _parsed_entries(text: Column | str) -> Column:
     for old, new in _MARKING.items():
         text = F.replace(text, F.lit(old), F.lit(new))
     framed = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":0}}]'))

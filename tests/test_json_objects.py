@@ -6,10 +6,24 @@ import random
 import pytest
 
 from acquaint.functions.json_objects import field_types, outline, string_field
-from tests.support import evaluate
+from acquaint.functions.json_scanner import top_level_fields
+from acquaint.jobs.activity_clean_load import activity_clean_load
+from acquaint.plans.profiling.payload_field_census import payload_field_census
+from tests.support import add_rows, bag, evaluate, event, rows_of
 
 TYPE_NAMES = {str: "string", bool: "boolean", type(None): "null", list: "array", tuple: "object"}
+# Valid values on both sides of the limits of Spark's own parser.
+EXTREMES = [
+    *["[" * depth + "]" * depth for depth in (985, 998, 1100)],
+    '{"a":' * 1100 + "null" + "}" * 1100,
+    *["7" * digits for digits in (329, 1001, 1200)],
+    *[f"{'7' * digits}.{'7' * digits}e-{'7' * digits}" for digits in (329, 400)],
+    *[f'true,"{letter * size}":"x"' for letter, size in [("n", 48_900), ("n", 60_000)]],
+    f'false,"{"😀" * 26_000}":null',
+]
 HAND_PICKED = [
+    *[f'{{"app":"1{escape}","n":{value}}}' for value in EXTREMES for escape in ("", "\\n")],
+    *[f'{{"app":"1","n":{value}{fault}' for value in EXTREMES for fault in ("", ",}", "}]")],
     "",
     "{}",
     "null",
@@ -101,6 +115,22 @@ def test_string_field_agrees_with_python(spark, texts):
         assert value == (expected if isinstance(expected, str) else None), text
 
 
+def test_scanner_agrees_with_python(texts):
+    for text in texts:
+        found, expected = top_level_fields(text), fields_by_python(text)
+        assert (found is None) == (expected is None), text
+        assert [name for name, _ in found or ()] == [name for name, _ in expected or ()], text
+
+
+def test_extreme_payloads_are_valid_for_the_load_and_the_census(spark, data_dir):
+    valid = HAND_PICKED[: 2 * len(EXTREMES)]
+    add_rows(data_dir, activity_log=[event(n, payload=text) for n, text in enumerate(valid)])
+    loaded = rows_of(activity_clean_load(spark, data_dir), "outcome", "app_version")
+    assert loaded == bag(*[("ok", "1"), ("ok", "1\n")] * len(EXTREMES))
+    counted = rows_of(payload_field_census(spark, data_dir), "field_name", "event_count")
+    assert {("app", len(valid)), ("n" * 60_000, 2)} <= set(counted)
+
+
 def test_outline_drops_values_and_keeps_names(spark):
     text = '{"id42":"abc","n":1234,"tags":["x","y"]}'
     assert evaluate(spark, outline("x"), "string", [text]) == ['{"id42":"","n":1,"tags":["",""]}']
