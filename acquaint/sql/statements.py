@@ -17,6 +17,7 @@ _TOKEN = re.compile(
 )
 _COMMENT_MARK = re.compile(r"/\*(?!\+)|\*/")
 _COMPOUND = re.compile(r"BEGIN\b", re.IGNORECASE)
+_BLOCK_END = re.compile(r"END\b(?!\s+(IF|CASE|WHILE|LOOP|REPEAT|FOR)\b)", re.IGNORECASE)
 
 
 class Statement(NamedTuple):
@@ -31,12 +32,18 @@ def split_statements(script: str) -> list[Statement]:
     """The statements of a script. A semicolon inside quotes or a comment ends none.
 
     Quotes and comments follow Spark's rules: a backslash escapes in ordinary strings but not in
-    raw ones, and block comments nest. Stretches without any code aren't statements. A script that
-    opens with ``BEGIN`` is a single compound statement, which Spark runs as a whole.
+    raw ones, and block comments nest. Stretches without any code aren't statements. From ``BEGIN``
+    to its ``END`` is a single compound statement, which Spark runs as a whole.
     """
-    spans = list(_spans(script))
-    if spans and _COMPOUND.match(script, spans[0][0]):
-        spans = [(spans[0][0], spans[-1][1])]
+    spans, open_blocks = [], 0
+    for start, stop in _spans(script):
+        if open_blocks:
+            spans[-1] = (spans[-1][0], stop)
+        else:
+            spans.append((start, stop))
+        if open_blocks or _COMPOUND.match(script, start):
+            words = [token[0].upper() for token in _TOKEN.finditer(script, start, stop)]
+            open_blocks += words.count("BEGIN") - bool(_BLOCK_END.match(script, start))
     return [
         Statement(number, script.count("\n", 0, start) + 1, script[start:stop].rstrip())
         for number, (start, stop) in enumerate(spans, 1)

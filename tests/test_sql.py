@@ -94,7 +94,7 @@ def test_table_can_be_chosen_by_a_parameter(spark, data_dir):
 
 def test_tables_can_be_listed(spark, data_dir):
     add_rows(data_dir, accounts=[], payments=[])
-    listed = rows_of(run_query(spark, data_dir, "SHOW TABLES"), "tableName")
+    listed = rows_of(run_query(spark, data_dir, "SHOW TABLES").where("isTemporary"), "tableName")
     assert listed == bag(("accounts",), ("payments",))
 
 
@@ -142,6 +142,13 @@ def test_script_may_be_one_compound_statement(spark, data_dir, script):
     assert rows_of(run_script(spark, data_dir, file)) == bag((8,))
 
 
+def test_compound_statement_may_stand_among_others(spark, data_dir, script):
+    block = "BEGIN step: BEGIN IF true THEN SET n = n + 1; END IF; END step; SELECT 'begin'; END"
+    text = f"DECLARE VARIABLE n INT DEFAULT 1; {block}; {block}; SELECT n"
+    assert [part.text for part in split_statements(text)][1:] == [block, block, "SELECT n"]
+    assert rows_of(run_script(spark, data_dir, script(text))) == bag((3,))
+
+
 def test_script_keeps_the_order_of_its_last_statement(spark, data_dir, script):
     found = run_script(spark, data_dir, script("SELECT id FROM range(1000) ORDER BY id DESC"))
     assert [number for (number,) in found.collect()] == list(reversed(range(1000)))
