@@ -1,4 +1,4 @@
-"""Finding the roots of a forest that is given as parent pointers."""
+"""Following parent pointers through chains of any length."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,19 +17,23 @@ def find_roots(nodes: DataFrame, node: str, parent: str) -> DataFrame:
     This is pointer jumping: in each pass a node adopts all that its next ancestor has found out,
     so a chain of n nodes takes about log2(n) passes. The shallowest unfinished node of a tree
     always finishes in the next pass; so when a pass finishes none, only loops are left.
+    A node is written for the last time in the pass in which it finishes.
     """
-    known = nodes.select(
+    climbing = nodes.select(
         F.col(node).alias("node"),
         F.col(node).alias("top"),
         F.lit(0).cast("bigint").alias("depth"),
         F.col(parent).alias("next"),
     )
-    unfinished = None
+    finished, unfinished = [], None
     while True:
-        known = staged(stack([known.where("next IS NULL"), _jump(known)]))
-        before, unfinished = unfinished, known.where("next IS NOT NULL").count()
+        known = stack([*finished, climbing])
+        finished.append(climbing.where("next IS NULL"))
+        climbing = staged(_jump(climbing.where("next IS NOT NULL"), known))
+        before, unfinished = unfinished, climbing.where("next IS NOT NULL").count()
         if unfinished in (0, before):
             break
+    known = stack([*finished, climbing])
     has_root = F.col("next").isNull()
     return known.select(
         F.col("node").alias(node),
@@ -38,13 +42,32 @@ def find_roots(nodes: DataFrame, node: str, parent: str) -> DataFrame:
     )
 
 
-def _jump(known: DataFrame) -> DataFrame:
+def with_ancestors(start: DataFrame, nodes: DataFrame, node: str, parent: str) -> DataFrame:
+    """Each ``node`` that is in ``start`` or can be reached from one along ``parent``, once.
+
+    Each pass adds the nodes that those found so far point to, and then doubles the pointers' reach.
+    A pointer to a starting node leads to nothing new, so chains are cut there from the outset.
+    """
+    found = staged(start.select(F.col(node).alias("node")).dropna().distinct())
+    links = nodes.select(F.col(node).alias("node"), F.col(parent).alias("next")).dropna()
+    pointers = staged(links.join(found.toDF("next"), "next", "left_anti"))
+    while True:
+        reached = pointers.join(found, "node", "left_semi").select(F.col("next").alias("node"))
+        new = staged(reached.distinct().join(found, "node", "left_anti"))
+        if new.isEmpty():
+            return found.toDF(node)
+        found = stack([found, new])
+        onward = pointers.select(F.col("node").alias("next"), F.col("next").alias("beyond"))
+        doubled = salted_join(pointers, onward, ["next"])
+        pointers = staged(doubled.select("node", F.col("beyond").alias("next")))
+
+
+def _jump(climbing: DataFrame, known: DataFrame) -> DataFrame:
     """The unfinished nodes after one more pass.
 
     ``top`` is a node's highest known ancestor, and ``next`` is that one's parent. Ever more nodes
     point to the same few ancestors, which is why the join is salted.
     """
-    climbing = known.where("next IS NOT NULL")
     ancestors = known.select(
         F.col("node").alias("next"), F.struct("top", "depth", "next").alias("above")
     )

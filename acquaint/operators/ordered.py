@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from acquaint.operators.frames import stack
+from acquaint.operators.salting import WINDOW_ROWS_IN_MEMORY, split_hot
 from acquaint.sources.workspace import checkpointed
 
 
@@ -68,10 +70,21 @@ def greatest_before(
     )
 
 
-def with_previous(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """Add the key's previous row as the struct ``previous``. The ``order`` must have no ties."""
-    others = [name for name in rows.columns if name != key and name not in order]
-    return greatest_before(rows, key, order, F.struct(*order, *others), "previous")
+def with_previous(
+    rows: DataFrame, key: str, order: Sequence[str], hot_above: int = WINDOW_ROWS_IN_MEMORY
+) -> DataFrame:
+    """The distinct rows, each with its key's previous row as the struct ``previous``.
+
+    Different rows of a key must not tie in ``order``. Ordinary keys take one shuffle, which also
+    brings copies together. Only keys with more than about ``hot_above`` rows are cut into ranges.
+    """
+    row = F.struct(*order, *[name for name in rows.columns if name != key and name not in order])
+    ordinary, busy = split_hot(rows, key, hot_above)
+    previous = F.lag(row).over(Window.partitionBy(key).orderBy(*order))
+    parts = [ordinary.repartition(key).distinct().withColumn("previous", previous)]
+    if busy is not None:
+        parts.append(greatest_before(busy.distinct(), key, order, row, "previous"))
+    return stack(parts)
 
 
 def _in_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:

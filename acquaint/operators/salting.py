@@ -1,11 +1,17 @@
-"""Joins in which one key may hold a large share of the rows."""
+"""Coping with keys that hold a large share of the rows."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from acquaint.sources.workspace import staged
+
 ROWS_PER_SLICE = 50_000
+# The most rows of one key that Spark's windows, by default, work through without a spill buffer.
+WINDOW_ROWS_IN_MEMORY = 4096
+# How often a key on the verge of being hot shows up in the sample that is to find it.
+SIGHTINGS = 100
 # Bounds a broadcast of the hot keys at a few megabytes. A key that misses the list holds less than
 # 1 / MAX_HOT_KEYS of the rows, and is handled whole like any ordinary key.
 MAX_HOT_KEYS = 100_000
@@ -27,6 +33,21 @@ def hot_keys(
     )
 
 
+def split_hot(rows: DataFrame, key: str, hot_above: int) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary keys, and those of keys with over about ``hot_above`` rows, if any.
+
+    Every row is in exactly one part. The hot keys are picked from a sample of the key column, so
+    that finding them doesn't take a shuffle of all keys.
+    """
+    share = min(1.0, SIGHTINGS / hot_above)
+    hot = staged(hot_keys(rows.select(key).sample(share, seed=0), [key], round(share * hot_above)))
+    if hot.isEmpty():
+        return rows, None
+    listed = F.broadcast(hot.select(F.col(key).alias("_hot")))
+    is_hot = F.col(key).eqNullSafe(F.col("_hot"))
+    return rows.join(listed, is_hot, "left_anti"), rows.join(listed, is_hot, "left_semi")
+
+
 def salted_join(
     many: DataFrame,
     one: DataFrame,

@@ -8,10 +8,8 @@ from pyspark.sql import functions as F
 
 from acquaint.functions.times import time_slot
 from acquaint.operators.frames import stack
-from acquaint.operators.salting import hot_keys, salted_join
-
-# The most rows of one key that Spark's windows, by default, work through without a spill buffer.
-WINDOW_ROWS_IN_MEMORY = 4096
+from acquaint.operators.salting import WINDOW_ROWS_IN_MEMORY, salted_join, split_hot
+from acquaint.sources.workspace import staged
 
 
 def summarise_sessions(
@@ -28,16 +26,15 @@ def summarise_sessions(
     or a time are left out.
 
     Ordinary keys take one shuffle, by key, which serves every later step. Keys with more than
-    ``hot_above`` rows take a longer way on which their events never meet in one task.
+    about ``hot_above`` rows are set aside once, and take a longer way on which their events never
+    meet in one task.
     """
     events = events.where(F.col(key).isNotNull() & F.col(time).isNotNull())
-    hot = F.broadcast(hot_keys(events, [key], hot_above))
-    ordinary = events.join(hot, key, "left_anti").repartition(key).distinct()
-    busy = events.join(hot, key, "left_semi").distinct()
-    labelled = [
-        ordinary.withColumn("session_start", _session_start(key, time, time, gap)),
-        _label_by_slot(busy, key, time, gap),
-    ]
+    ordinary, busy = split_hot(events, key, hot_above)
+    start = _session_start(key, time, time, gap)
+    labelled = [ordinary.repartition(key).distinct().withColumn("session_start", start)]
+    if busy is not None:
+        labelled.append(_label_by_slot(staged(busy.distinct()), key, time, gap))
     return stack(part.groupBy(key, "session_start").agg(*figures) for part in labelled)
 
 

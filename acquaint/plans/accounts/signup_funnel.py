@@ -37,6 +37,7 @@ def signup_funnel(
         paid_payments(spark, data_dir)
         .where(F.col("account_id").isNotNull() & (F.col("created_at") >= moment(since)))
         .select("account_id", F.col("created_at").alias("at"))
+        .distinct()
     )
     in_time = F.col("at") < F.col("signup") + timedelta(days=limit_days)
 

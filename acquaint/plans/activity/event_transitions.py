@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from acquaint.operators.ordered import with_previous
-from acquaint.sources.feeds import distinct_events
 from acquaint.sources.tables import read_table
 
 
@@ -18,7 +17,7 @@ def event_transitions(spark: SparkSession, data_dir: str, *, gap_minutes: int =
     """
     log = read_table(spark, data_dir, "activity_log")
     timed = log.where("account_id IS NOT NULL AND occurred_at IS NOT NULL")
-    events = distinct_events(timed, "account_id", "occurred_at", "event_name")
+    events = timed.select("event_id", "account_id", "occurred_at", "event_name")
     pause = F.col("occurred_at") - F.col("previous.occurred_at")
     all_steps = F.sum("step_count").over(Window.partitionBy("from_event"))
     return (

@@ -14,10 +14,8 @@ def payment_status_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     for a payment's lowest. Of the steps, ``with_gap`` skip a revision number, ``out_of_order``
     arrived before the revision that they follow, and ``with_new_amount`` change the amount.
     """
-    revisions = (
-        read_table(spark, data_dir, "payments")
-        .select("payment_id", "revision", "pay_status", "amount", "received_at")
-        .distinct()
+    revisions = read_table(spark, data_dir, "payments").select(
+        "payment_id", "revision", "pay_status", "amount", "received_at"
     )
     return (
         with_previous(revisions, "payment_id", ["revision"])

@@ -8,10 +8,11 @@ from itertools import accumulate, combinations, groupby
 import pytest
 from pyspark.sql import functions as F
 
-from acquaint.operators.ancestry import find_roots
+from acquaint.operators.ancestry import find_roots, with_ancestors
 from acquaint.operators.asof import as_of_join
 from acquaint.operators.cooccurrence import shared_baskets
 from acquaint.operators.ordered import running_totals, with_previous
+from acquaint.operators.periods import mark_periods
 from acquaint.operators.ranking import top_per_group
 from acquaint.operators.salting import salted_join
 from acquaint.operators.sessions import summarise_sessions
@@ -72,16 +73,40 @@ def test_running_totals_go_on_across_ranges(spark, chance):
     assert rows_of(running_totals(frame, [F.desc("value"), "id"], "value")) == bag(*expected)
 
 
-def test_previous_row_is_found_across_ranges(spark, chance):
+@pytest.mark.parametrize("hot_above", [1, 100, 10_000], ids=["all hot", "two hot", "none hot"])
+def test_previous_row_is_found_across_ranges(spark, chance, hot_above):
     rows = [(chance.choice([None, 5, 5, chance.randrange(10)]), step) for step in range(500)]
     last, expected = {}, []
     for key, step in rows:
         expected.append((key, step, last.get(key)))
         last[key] = step
-    linked = with_previous(spark.createDataFrame(rows, "key int, step int"), "key", ["step"])
+    frame = spark.createDataFrame(rows + rows[:50], "key int, step int")
+    linked = with_previous(frame, "key", ["step"], hot_above)
     assert rows_of(linked, "key", "step", "previous.step") == bag(*expected)
 
 
+def test_ordinary_keys_find_their_previous_rows_in_one_shuffle(spark):
+    rows = spark.range(8000).selectExpr("id % 100 AS key", "id")
+    plan = final_plan(with_previous(rows, "key", ["id"]))
+    assert plan.count("Exchange") == 1 and "ExistingRDD" not in plan
+
+
+@pytest.mark.parametrize("hot_above", [1, 100, 10_000], ids=["all hot", "one hot", "none hot"])
+def test_periods_are_the_same_for_hot_and_ordinary_keys(spark, chance, hot_above):
+    rows, expected = [], []
+    for key, count in enumerate([400, 30, 30, 2]):
+        points = [(time, chance.choice([None, *"aaab"])) for time in [None, *range(count)]]
+        rows += [(key, *point) for point in points]
+        changes = [next(run) for _, run in groupby(points, lambda point: point[1])]
+        ends = [time for time, _ in changes[1:]] + [None]
+        held = [(*change, end) for change, end in zip(changes, ends) if change[1]]
+        expected += [(key, time, state, n, end) for n, (time, state, end) in enumerate(held, 1)]
+    frame = spark.createDataFrame(rows, "key int, time int, state string")
+    marked = mark_periods(frame, "key", "time", "state", hot_above).collect()
+    assert bag(*[row[:3] for row in marked]) == bag(*rows)
+    assert bag(*[row for row in marked if row.period_number]) == bag(*expected)
+
+
 def test_rows_of_a_single_key_are_ordered_by_many_tasks(spark):
     rows = spark.range(8000).selectExpr("0 AS key", "id")
     assert largest_task_share(with_previous(rows, "key", ["id"])) < 0.25
@@ -149,6 +174,14 @@ def test_roots_of_long_chains_loops_and_broken_links(spark, chance):
     assert rows_of(find_roots(nodes, "id", "parent")) == bag(*[(n, *climb(n)) for n in parents])
 
 
+def test_ancestors_are_followed_through_long_chains_and_loops(spark):
+    parents = {n: n - 1 for n in range(1, 100)} | {200 + n: 200 + (n + 1) % 9 for n in range(9)}
+    nodes = spark.createDataFrame([*parents.items(), (300, 204), (301, 301)], "id int, parent int")
+    start = spark.createDataFrame([(70,), (30,), (300,), (300,), (999,), (None,)], "id int")
+    found = with_ancestors(start, nodes, "id", "parent")
+    assert rows_of(found) == bag(*[(n,) for n in [*range(71), *range(200, 209), 300, 999]])
+
+
 @pytest.mark.parametrize("min_shared", [1, 2, 4])
 @pytest.mark.parametrize("items_per_tile", [1, 8], ids=["more giants than bits", "four giants"])
 def test_shared_baskets_are_counted_exactly(spark, chance, min_shared, items_per_tile):
