@@ -13,7 +13,8 @@ WITH paid AS (
     LEFT JOIN activity_log e ON e.account_id = p.account_id AND e.event_name = 'checkout'
         AND e.occurred_at BETWEEN p.created_at - INTERVAL 30 MINUTE AND p.created_at
     QUALIFY row_number() OVER (
-        PARTITION BY p.payment_id ORDER BY e.occurred_at DESC, e.event_id DESC
+        PARTITION BY p.payment_id
+        ORDER BY e.product_id IS DISTINCT FROM p.product_id, e.occurred_at DESC, e.event_id DESC
     ) = 1
 )
 SELECT month_start,

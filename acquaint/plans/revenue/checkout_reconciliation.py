@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from acquaint.functions.money import revenue_sum
 from acquaint.functions.times import month_of
 from acquaint.operators.asof import as_of_join
+from acquaint.operators.frames import stack
 from acquaint.sources.feeds import distinct_events, paid_payments
 from acquaint.sources.tables import read_table
+from acquaint.sources.workspace import staged
 
 
 def checkout_reconciliation(
@@ -17,30 +19,38 @@ def checkout_reconciliation(
 ) -> DataFrame:
     """Monthly paid payments and revenue by whether a checkout event led up to them.
 
-    A payment is held against its account's latest checkout at or before it. ``finding`` is
-    ``matched`` if that is at most ``within_minutes`` old, but ``other_product`` if both name a
-    product and these differ; ``no_checkout`` if there is no such event; and ``anonymous`` for a
-    payment without an account. Revenue that isn't matched is invisible to event-based funnels.
+    Only the account's checkouts at most ``within_minutes`` before the payment count. ``finding`` is
+    ``matched`` if one of them is for the payment's product. Failing that, the latest decides: it is
+    ``other_product`` if both name a product, and ``matched`` if either doesn't. ``no_checkout`` is
+    for a payment without any, and ``anonymous`` for one without an account. Revenue that isn't
+    matched is invisible to event-based funnels.
     """
     payments = paid_payments(spark, data_dir).select(
         "payment_id", "account_id", "product_id", "created_at", "amount"
     )
-    checkouts = read_table(spark, data_dir, "activity_log").where("event_name = 'checkout'")
-    compared = as_of_join(
-        payments,
-        distinct_events(checkouts, "account_id", "occurred_at", "product_id"),
-        key="account_id",
-        at="created_at",
-        history_order=["occurred_at", "event_id"],
-        into="checkout",
-    )
-    wait = F.col("created_at") - F.col("checkout.occurred_at")
+    log = read_table(spark, data_dir, "activity_log")
+    events = log.where("event_name = 'checkout' AND account_id IS NOT NULL")
+    checkouts = staged(distinct_events(events, "account_id", "occurred_at", "product_id"))
+
+    def with_checkout(rows: DataFrame, *same: str) -> DataFrame:
+        """Adds the latest ``checkout`` that is in time and has the ``same`` columns."""
+        sides = [side.withColumn("same", F.struct(*same)) for side in (rows, checkouts)]
+        order = ["occurred_at", "event_id"]
+        found = as_of_join(*sides, key="same", at="created_at", history_order=order, into="latest")
+        wait = F.col("created_at") - F.col("latest.occurred_at")
+        in_time = F.when(wait <= timedelta(minutes=within_minutes), F.col("latest"))
+        return found.select(*payments.columns, in_time.alias("checkout"))
+
+    by_product = with_checkout(payments, "account_id", "product_id")
+    by_account = with_checkout(by_product.where("checkout IS NULL").drop("checkout"), "account_id")
     finding = (
         F.when(F.col("account_id").isNull(), "anonymous")
-        .when(wait.isNull() | (wait > timedelta(minutes=within_minutes)), "no_checkout")
+        .when(F.col("checkout").isNull(), "no_checkout")
         .when(F.col("product_id") != F.col("checkout.product_id"), "other_product")
         .otherwise("matched")
     )
-    return compared.groupBy(
-        month_of("created_at").alias("month_start"), finding.alias("finding")
-    ).agg(F.count("*").alias("payment_count"), revenue_sum("amount").alias("revenue"))
+    return (
+        stack([by_product.where("checkout IS NOT NULL"), by_account])
+        .groupBy(month_of("created_at").alias("month_start"), finding.alias("finding"))
+        .agg(F.count("*").alias("payment_count"), revenue_sum("amount").alias("revenue"))
+    )

@@ -4,24 +4,25 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from acquaint.functions.money import revenue_sum
-from acquaint.functions.times import Moment, moment, month_of
+from acquaint.functions.times import day_of, month_of
 from acquaint.operators.frames import stack
 from acquaint.sources.feeds import payer_months
 from acquaint.sources.tables import read_table
 
 
-def cohort_revenue(
-    spark: SparkSession, data_dir: str, *, since: Moment = "2024-01-01"
-) -> DataFrame:
+def cohort_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue of each month's signups in that month and in each later one, and per signup so far.
 
-    It covers the accounts created from ``since`` on; that should be no earlier than the payments
-    begin, or the first months of older cohorts will look empty. Month 0 always has a row; a later
-    month has one if somebody paid in it. Payments dated before the cohort's month are left out.
+    Every account with a signup time is in a cohort. ``is_partly_observed`` marks the cohorts that
+    began before the day of the first payment in the data, whose early revenue is unknown. Month 0
+    always has a row; a later month has one if somebody paid in it. Payments dated before the
+    cohort's month are left out.
     """
+    payments = read_table(spark, data_dir, "payments")
+    first_payment = payments.agg(F.min(day_of("created_at"))).scalar()
     members = (
         read_table(spark, data_dir, "accounts")
-        .where(F.col("created_at") >= moment(since))
+        .where("created_at IS NOT NULL")
         .select("account_id", month_of("created_at").alias("cohort_month"))
     )
     age = F.months_between("month_start", "cohort_month").cast("int").alias("month_number")
@@ -45,4 +46,5 @@ def cohort_revenue(
         )
         .withColumn("cohort_size", F.sum("cohort_size").over(cohort))
         .withColumn("value_per_signup", so_far / F.col("cohort_size"))
+        .withColumn("is_partly_observed", (F.col("cohort_month") < first_payment).eqNullSafe(True))
     )

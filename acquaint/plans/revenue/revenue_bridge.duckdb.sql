@@ -5,25 +5,30 @@ WITH paid AS (
 ), paying AS (
     SELECT account_id, date_trunc('month', created_at) AS month, coalesce(sum(amount), 0) AS amount
     FROM paid
-    WHERE account_id IS NOT NULL
     GROUP BY ALL
 ), compared AS (
     SELECT coalesce(n.month, b.month + INTERVAL 1 MONTH) AS month,
-           b.amount AS was,
-           n.amount AS now,
-           n.month = min(n.month) OVER (PARTITION BY n.account_id) AS is_first
+           coalesce(b.amount, 0) AS was,
+           coalesce(n.amount, 0) AS now,
+           CASE WHEN coalesce(n.account_id, b.account_id) IS NULL THEN 'anonymous'
+                WHEN n.month IS NULL THEN 'lost'
+                WHEN n.month = min(n.month) OVER (PARTITION BY n.account_id) THEN 'gained'
+                WHEN b.month IS NULL THEN 'regained'
+                WHEN n.amount > b.amount THEN 'expanded'
+                ELSE 'contracted' END AS kind
     FROM paying n
-    FULL JOIN paying b ON n.account_id = b.account_id AND n.month = b.month + INTERVAL 1 MONTH
+    FULL JOIN paying b
+        ON n.account_id IS NOT DISTINCT FROM b.account_id AND n.month = b.month + INTERVAL 1 MONTH
 )
 SELECT CAST(month AS DATE) AS month_start,
-       CAST(coalesce(sum(was), 0) AS DECIMAL(22, 2)) AS opening,
-       CAST(coalesce(sum(now) FILTER (is_first), 0) AS DECIMAL(22, 2)) AS gained,
-       CAST(coalesce(sum(now) FILTER (was IS NULL AND NOT is_first), 0) AS DECIMAL(22, 2))
-           AS regained,
-       CAST(coalesce(sum(now - was) FILTER (now > was), 0) AS DECIMAL(22, 2)) AS expanded,
-       CAST(coalesce(sum(now - was) FILTER (now < was), 0) AS DECIMAL(22, 2)) AS contracted,
-       CAST(coalesce(sum(-was) FILTER (now IS NULL), 0) AS DECIMAL(22, 2)) AS lost,
-       CAST(coalesce(sum(now), 0) AS DECIMAL(22, 2)) AS closing
+       CAST(sum(was) AS DECIMAL(22, 2)) AS opening,
+       CAST(sum(if(kind = 'gained', now - was, 0)) AS DECIMAL(22, 2)) AS gained,
+       CAST(sum(if(kind = 'regained', now - was, 0)) AS DECIMAL(22, 2)) AS regained,
+       CAST(sum(if(kind = 'expanded', now - was, 0)) AS DECIMAL(22, 2)) AS expanded,
+       CAST(sum(if(kind = 'contracted', now - was, 0)) AS DECIMAL(22, 2)) AS contracted,
+       CAST(sum(if(kind = 'lost', now - was, 0)) AS DECIMAL(22, 2)) AS lost,
+       CAST(sum(if(kind = 'anonymous', now - was, 0)) AS DECIMAL(22, 2)) AS anonymous,
+       CAST(sum(now) AS DECIMAL(22, 2)) AS closing
 FROM compared
 WHERE month <= (SELECT max(month) FROM paying)
 GROUP BY month

@@ -11,11 +11,11 @@ from acquaint.sources.feeds import payer_months
 def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's change in revenue, split by what the paying accounts did.
 
-    ``opening`` is the revenue of the month before and ``closing`` the month's own. Five movements
+    ``opening`` is the revenue of the month before and ``closing`` the month's own. Six movements
     add up to the difference: ``gained`` from accounts that pay for the first time, ``regained``
     from those back after a break, ``expanded`` and ``contracted`` from those that paid more or
-    less than in the month before, and ``lost`` from those that paid then and not now. Payments
-    without an account can't be followed and are left out.
+    less than in the month before, ``lost`` from those that paid then and not now, and
+    ``anonymous``, the change in payments without an account.
 
     A month has a row if it or the one before has payments, up to the last month with any.
     """
@@ -35,13 +35,18 @@ def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
     before, now, is_first = F.col("before"), F.col("now"), F.col("is_first")
-    movements = {
-        "opening": before,
+    of_accounts = {
         "gained": F.when(is_first, now),
         "regained": F.when(~is_first & before.isNull(), now),
         "expanded": F.when(now > before, now - before),
         "contracted": F.when(now < before, now - before),
         "lost": F.when(now.isNull(), -before),
+    }
+    is_known = F.col("account_id").isNotNull()
+    movements = {
+        "opening": before,
+        **{name: F.when(is_known, value) for name, value in of_accounts.items()},
+        "anonymous": F.when(~is_known, F.zeroifnull(now) - F.zeroifnull(before)),
         "closing": now,
     }
     # The last row is the month after the data's end. The window sees one row per month.

@@ -22,7 +22,7 @@ def revenue_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     attributed = as_of_join(
         payments,
-        plan_updates(spark, data_dir),
+        plan_updates(spark, data_dir).distinct(),
         key="account_id",
         at="created_at",
         history_order=["changed_at", "update_id"],

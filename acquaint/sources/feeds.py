@@ -27,17 +27,19 @@ def paid_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payer_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``amount`` that each account paid in each month: few rows even for the busiest."""
+    """The ``amount`` that each account paid in each month: few rows even for the busiest.
+
+    Payments without an account are summed under a null ``account_id``.
+    """
     return (
         paid_payments(spark, data_dir)
-        .where("account_id IS NOT NULL")
         .groupBy("account_id", month_of("created_at").alias("month_start"))
         .agg(revenue_sum("amount").alias("amount"))
     )
 
 
 def plan_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per account update, with the ``plan_code`` after it: none after a delete."""
+    """Each delivery of an account update, with the ``plan_code`` after it: none after a delete."""
     plan = F.when(F.col("change_kind") != "delete", F.col("plan_code")).alias("plan_code")
     updates = read_table(spark, data_dir, "account_updates")
-    return updates.select("account_id", "changed_at", "update_id", plan).distinct()
+    return updates.select("account_id", "changed_at", "update_id", plan)

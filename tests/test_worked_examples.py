@@ -114,6 +114,19 @@ class TestActivity:
         )
         assert report("event_transitions") == bag((None, "open", 1, 1.0), ("open", "save", 1, 1.0))
 
+    def test_census_counts_the_last_type_of_each_top_level_name(self, given, report):
+        # The cut-off payload is made up for the test.
+        payloads = ['{"n":1,"a.b":{"n":[]}}', '{"n":"x","\\u006e":2,"N":null}', '{"n":"3"}', '{"n":4']
+        log = [event(n, 1, f"2024-0{n}-01", payload=text) for n, text in enumerate(payloads, 1)]
+        given(activity_log=log * 2)
+        first, second, third = (at(str(month)) for month in (JAN, FEB, MAR))
+        assert report("payload_field_census") == bag(
+            ("n", "number", 2, first, second),
+            ("n", "string", 1, third, third),
+            ("N", "null", 1, second, second),
+            ("a.b", "object", 1, first, first),
+        )
+
     def test_outage_and_spike_are_unusual_but_weekends_and_aftermath_are_not(self, given, report):
         days = [JAN + timedelta(n) for n in range(56)]
         counts = {day: 20 if day.weekday() < 5 else 8 for day in days} | {days[24]: 0, days[36]: 60}
@@ -168,19 +181,55 @@ class TestRevenue:
     def test_bridge_and_cohorts_follow_each_payer(self, given, report):
         paid = [(1, JAN, 10), (1, FEB, 15), (1, MAR, 12), (2, JAN, 4), (2, MAR, 6), (None, APR, 9)]
         given(
-            accounts=[account(1), account(2), account(3, "2024-02-10")],
+            accounts=[account(1), account(2), account(3, "2024-02-10"), account(4, "2022-05-05")],
             payments=[payment(n, own, *map(str, rest)) for n, (own, *rest) in enumerate(paid)],
         )
         assert report("revenue_bridge") == bag(
-            (JAN, 0, 14, 0, 0, 0, 0, 14),
-            (FEB, 14, 0, 0, 5, 0, -4, 15),
-            (MAR, 15, 0, 6, 0, -3, 0, 18),
+            (JAN, 0, 14, 0, 0, 0, 0, 0, 14),
+            (FEB, 14, 0, 0, 5, 0, -4, 0, 15),
+            (MAR, 15, 0, 6, 0, -3, 0, 0, 18),
+            (APR, 18, 0, 0, 0, 0, -18, 9, 9),
         )
         assert report("cohort_revenue") == bag(
-            (JAN, 0, 2, 2, 14, 7.0),
-            (JAN, 1, 2, 1, 15, 14.5),
-            (JAN, 2, 2, 2, 18, 23.5),
-            (FEB, 0, 1, 0, 0, 0.0),
+            (date(2022, 5, 1), 0, 1, 0, 0, 0.0, True),
+            (JAN, 0, 2, 2, 14, 7.0, False),
+            (JAN, 1, 2, 1, 15, 14.5, False),
+            (JAN, 2, 2, 2, 18, 23.5, False),
+            (FEB, 0, 1, 0, 0, 0.0, False),
+        )
+
+    def test_bridge_closes_each_month_at_its_whole_revenue(self, spark, sample_dir):
+        by_plan = REPORTS["revenue_by_plan"](spark, sample_dir)
+        bridge = REPORTS["revenue_bridge"](spark, sample_dir).collect()
+        totals = rows_of(by_plan.groupBy("month_start").sum("revenue"))
+        assert bag(*[(row.month_start, row.closing) for row in bridge]) == totals
+        assert all(sum(row[1:-1]) == row.closing for row in bridge)
+        assert any(row.anonymous for row in bridge)
+
+    def test_payer_is_new_throughout_the_month_of_the_first_paid_payment(self, given, report):
+        refunded = [payment(1, 2, str(JAN)), payment(1, 2, revision=2, pay_status="refunded")]
+        paid = [(1, JAN, "3"), (1, "2024-01-31 23:59", "4"), (1, FEB, None), (2, FEB, "-2")]
+        paid.append((None, FEB, "9"))
+        payments = [payment(n, own, str(on), amount) for n, (own, on, amount) in enumerate(paid, 2)]
+        given(payments=refunded + payments * 2)
+        assert report("revenue_by_payer_kind") == bag(
+            (JAN, "new", 2, 1, 7),
+            (FEB, "returning", 1, 1, 0),
+            (FEB, "new", 1, 1, -2),
+            (FEB, "anonymous", 1, 0, 9),
+        )
+
+    def test_checkout_of_the_same_product_counts_although_a_later_one_differs(self, given, report):
+        minutes = {7: "01", 8: "02", 9: "00"}
+        given(
+            activity_log=[
+                event(item, 1, f"2024-01-01 10:{minute}", "checkout", product_id=item)
+                for item, minute in minutes.items()
+            ],
+            payments=[payment(n, 1, "2024-01-01 10:06", str(n), product_id=n) for n in (7, 9)],
+        )
+        assert report("checkout_reconciliation", within_minutes=5) == bag(
+            (JAN, "matched", 1, 7), (JAN, "other_product", 1, 9)
         )
 
     def test_payment_is_held_against_the_latest_checkout(self, given, report):
@@ -262,6 +311,22 @@ class TestUnfamiliarTables:
             (column, MAR, 1, 0.0, 0, 2 / 3),
         )
 
+    def test_profile_has_the_ranges_of_numbers_and_times(self, data_dir, report):
+        early, late = at("1969-12-31 23:59:59.999999"), at("2024-03-10 02:30")
+        columns = {
+            "count": [10, -(2**63), 9],
+            "price": [Decimal("-0.05"), None, Decimal("12.30")],
+            "time": [late, early, late],
+            "unset": pa.array([None] * 3, pa.int32()),
+        }
+        add_file(data_dir, "stock", pa.table(columns))
+        assert report("column_profile", tables=["stock"]) == bag(
+            ("stock", "count", 3, 0, 3, -(2**63), 10, None, None, None),
+            ("stock", "price", 3, 1, 2, Decimal("-0.05"), Decimal("12.30"), None, None, None),
+            ("stock", "time", 3, 0, 2, None, None, early, late, None),
+            ("stock", "unset", 3, 3, 0, None, None, None, None, None),
+        )
+
     def test_profile_takes_any_column_type(self, spark):
         table = spark.range(4).selectExpr(
             "map('k', id % 2) AS `a.map`", "id / 3 AS rate", "id > 0 AS flag", "'😀e\u0301' AS value"
