@@ -4,12 +4,10 @@ The table remembers which update decided each row, and keeps deleted accounts as
 is why an old update that arrives late can neither overwrite a newer one nor revive an account.
 """
 
-from itertools import pairwise
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acquaint.functions.times import day_of
+from acquaint.jobs.update_feed import pending_updates
 from acquaint.sources.keyed import KeyedTable
 from acquaint.sources.tables import read_table
 from acquaint.sources.workspace import fresh_folder
@@ -31,27 +29,18 @@ def accounts_merge(
 ) -> DataFrame:
     """Merge the change feed into a stored table of current accounts, and return that table.
 
-    The first run creates the table from ``accounts``. Updates are merged in up to ``batches``
-    groups of whole days, in order of ``received_at``, and each commit notes how many rows its days
-    had. The next run takes only the days whose number is missing or has changed. So it goes on
-    after a stop, and also notices a file that lands long after its rows were received.
+    The first run creates the table from ``accounts``. Updates that it hasn't seen are merged in up
+    to ``batches`` groups of whole days, in order of ``received_at``. Each group is committed on its
+    own and writes only the accounts that it changes.
     """
-    if batches < 1:
-        raise ValueError("batches is at least 1")
     table = account_table(spark, output_dir or fresh_folder(spark, "current-accounts"))
+    pending = pending_updates(spark, data_dir, table.commit().progress, batches)
     if table.commit().version == 0:
         never_updated = {"last_update_id": None, "changed_at": None, "is_deleted": False}
         accounts = read_table(spark, data_dir, "accounts")
         table.create(accounts.withColumns({n: F.lit(v) for n, v in never_updated.items()}))
-
-    updates = read_table(spark, data_dir, "account_updates")
-    day = day_of("received_at").cast("string")
-    merged = table.commit().progress
-    pending = sorted(set(updates.groupBy(day).count().collect()) - set(merged.items()))
-    cuts = sorted({len(pending) * number // batches for number in range(batches + 1)})
-    for start, stop in pairwise(cuts):
-        rows_per_day = dict(pending[start:stop])
-        merge_updates(table, updates.where(day.isin(*rows_per_day)), rows_per_day)
+    for updates, progress in pending:
+        merge_updates(table, updates, progress)
     return current_accounts(table)
 
 

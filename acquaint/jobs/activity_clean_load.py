@@ -9,14 +9,15 @@ from acquaint.functions.json_objects import string_field
 from acquaint.functions.text import clean_code
 from acquaint.functions.times import day_of
 from acquaint.operators.frames import stack
-from acquaint.operators.salting import hot_keys
+from acquaint.operators.salting import ROWS_PER_SLICE, SIGHTINGS, hot_keys
 from acquaint.sources.schemas import SCHEMAS
 from acquaint.sources.stored import StoredTable
 from acquaint.sources.tables import read_table
-from acquaint.sources.workspace import fresh_folder
+from acquaint.sources.workspace import fresh_folder, staged
 
 MAX_CLOCK_LEAD = timedelta(minutes=5)
 MAX_CLOCK_LAG = timedelta(days=30)
+EVENTS_PER_FILE = 500_000
 
 DERIVED = {"event_day": "date", "platform_name": "string", "app_version": "string"}
 COLUMNS = {**SCHEMAS["activity_log"], "outcome": "string", **DERIVED, "output": "string"}
@@ -33,7 +34,7 @@ def activity_clean_load(
     them at all times, however often the load is stopped or repeated.
     """
     output_dir = output_dir or fresh_folder(spark, "clean-activity")
-    events = classify_events(_distinct_by_time(read_table(spark, data_dir, "activity_log")))
+    events = classify_events(_distinct_by_day(read_table(spark, data_dir, "activity_log")))
     output = F.when(F.col("outcome") == "ok", "clean").otherwise("quarantine")
     _outputs(spark, output_dir).replace(events.withColumn("output", output))
     both = stack([clean_events(spark, output_dir), quarantined_events(spark, output_dir)])
@@ -79,18 +80,30 @@ def classify_events(events: DataFrame) -> DataFrame:
     )
 
 
-def _distinct_by_time(log: DataFrame) -> DataFrame:
-    """Each event once, in equal ranges of time so that a task writes only a day or two.
+def _distinct_by_day(log: DataFrame) -> DataFrame:
+    """Each event once, in slices of a day that each make one file.
 
-    One shuffle of the payloads serves both ends, since copies fall into the same range. Only an
-    event with so many copies that they would swamp its range is reduced beforehand.
+    One shuffle of the payloads serves both ends, since copies fall into the same slice. A sample of
+    two narrow columns shows how many slices each day needs, and which events have so many copies
+    that they would swamp theirs. Those are reduced beforehand.
     """
-    flooded = F.broadcast(hot_keys(log, ["event_id"]))
+    dated = log.withColumn("_day", F.coalesce(F.unix_date(day_of("occurred_at")), F.lit(0)))
+    share = SIGHTINGS / ROWS_PER_SLICE
+    sample = staged(dated.select("event_id", "_day").sample(share, seed=0))
+    flooded = F.broadcast(hot_keys(sample, ["event_id"], SIGHTINGS))
+    busy_days = F.broadcast(hot_keys(sample, ["_day"], round(share * EVENTS_PER_FILE)))
     parts = [
-        log.join(flooded, "event_id", "left_anti"),
-        log.join(flooded, "event_id", "left_semi").distinct(),
+        dated.join(flooded, "event_id", "left_anti"),
+        dated.join(flooded, "event_id", "left_semi").distinct(),
     ]
-    return stack(parts).repartitionByRange("occurred_at", "event_id").distinct()
+    return (
+        (dated if flooded.isEmpty() else stack(parts))
+        .join(busy_days, "_day", "left")
+        .withColumn("_slice", F.pmod(F.xxhash64("event_id"), F.coalesce("_slices", F.lit(1))))
+        .repartition("_day", "_slice")
+        .distinct()
+        .select(log.columns)
+    )
 
 
 def _outputs(spark: SparkSession, output_dir: str) -> StoredTable:

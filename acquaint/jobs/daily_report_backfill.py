@@ -1,15 +1,15 @@
 """A stored table with one row of business figures per day."""
 
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from acquaint.functions.money import REVENUE, revenue_sum
 from acquaint.functions.times import day_of, moment
 from acquaint.operators.frames import stack
-from acquaint.sources.feeds import distinct_events, paid_payments
+from acquaint.sources.feeds import paid_payments
 from acquaint.sources.stored import StoredTable
 from acquaint.sources.tables import read_table
 from acquaint.sources.workspace import checkpointed, fresh_folder
@@ -41,22 +41,24 @@ def daily_report_backfill(
     quiet ones included. These replace their stored rows; other days stay as they are.
 
     It commits after every ``days_per_step`` days with events, noting the days that it still owes.
-    With ``resume``, only those and the days that aren't stored yet are computed.
+    With ``resume``, only those and the days that aren't stored yet are computed. The log is read
+    once, whatever the steps.
     """
     if days_per_step < 1:
         raise ValueError("days_per_step is at least 1")
     table = daily_report(spark, output_dir or fresh_folder(spark, "daily-report"))
-    log = read_table(spark, data_dir, "activity_log")
-    busy_days = _days_in(log.select(day_of("received_at")))
     owed = _owed_days(table.commit().progress)
-
-    days = _days_between(
-        max(date.fromisoformat(str(first_day)), min(busy_days, default=date.max)),
-        min(date.fromisoformat(str(last_day)), max(busy_days, default=date.min)),
+    finished = _days_in(table.read().select("report_day")) - owed if resume else set()
+    first_day, last_day = date.fromisoformat(str(first_day)), date.fromisoformat(str(last_day))
+    wanted = _within([(first_day, last_day)]) & ~_within(_spans(finished))
+    activity = checkpointed(_activity(read_table(spark, data_dir, "activity_log"), wanted))
+    busy_days = _days_in(activity.select("report_day"))
+
+    in_span = _days_between(
+        max(first_day, min(busy_days, default=date.max)),
+        min(last_day, max(busy_days, default=date.min)),
     )
-    if resume:
-        finished = _days_in(table.read().select("report_day")) - owed
-        days = [day for day in days if day not in finished]
+    days = [day for day in in_span if day not in finished]
     if not days:
         return table.read()
 
@@ -66,8 +68,8 @@ def daily_report_backfill(
         table.note(_progress(owed))
     business = checkpointed(_signups_and_revenue(spark, data_dir, days[0], days[-1]))
     for first, last in _spans(days, busy_days, days_per_step):
-        in_step = F.expr(f"report_day BETWEEN DATE '{first}' AND DATE '{last}'")
-        figures = business.where(in_step).join(_activity(log, first, last), "report_day", "left")
+        in_step = _within([(first, last)])
+        figures = business.where(in_step).join(activity, "report_day", "left")
         owed.difference_update(_days_between(first, last))
         other_days = table.read().where(~in_step)
         table.replace(stack([other_days, figures.fillna(0)]), progress=_progress(owed))
@@ -76,7 +78,7 @@ def daily_report_backfill(
 
 def daily_report(spark: SparkSession, output_dir: str) -> StoredTable:
     """The stored figures. With one row per day the table is too small to be worth partitioning."""
-    return StoredTable(spark, output_dir, COLUMNS, cluster_by="report_day")
+    return StoredTable(spark, output_dir, COLUMNS, cluster_by=["report_day"])
 
 
 def _progress(owed: set[date]) -> dict:
@@ -112,14 +114,24 @@ def _spans(
     return spans
 
 
-def _activity(log: DataFrame, first: date, last: date) -> DataFrame:
-    received = F.col("received_at")
-    in_range = log.where((received >= moment(first)) & (received < moment(last) + timedelta(1)))
+def _within(spans: Iterable[Sequence[date]]) -> Column:
+    tests = [f"report_day BETWEEN DATE '{first}' AND DATE '{last}'" for first, last in spans]
+    return F.expr(" OR ".join(tests) or "false")
+
+
+def _activity(log: DataFrame, wanted: Column) -> DataFrame:
+    """A row for every day of the log, with counts for the ``wanted`` ones.
+
+    The events of other days lose their ids, and so shrink to a row per day before the shuffle.
+    """
+    ids = [F.when(wanted, F.col(name)).alias(name) for name in ("event_id", "account_id")]
     return (
-        distinct_events(in_range, day_of("received_at").alias("report_day"), "account_id")
+        log.withColumn("report_day", day_of("received_at"))
+        .select("report_day", *ids)
+        .distinct()
         .groupBy("report_day")
         .agg(
-            F.count("*").alias("event_count"),
+            F.count("event_id").alias("event_count"),
             F.count_distinct("account_id").alias("active_accounts"),
         )
     )

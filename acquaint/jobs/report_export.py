@@ -26,8 +26,11 @@ def report_export(
     """Write all paid payments as CSV, one folder per month, and return them as read back.
 
     The files are UTF-8 with a header line, and every value survives them: line breaks, quotes,
-    outer spaces, microseconds, and the difference between null and the empty text. A rerun takes
-    the place of the earlier export, in one step and only once it is complete.
+    outer spaces, microseconds, and the difference between null and the empty text.
+
+    Each run ends by publishing ``export-<number>.txt`` in ``output_dir``, which names its CSV files,
+    one on each line. The list with the highest number is the export. So a rerun takes the earlier
+    one's place in one step, and deletes no file that somebody may still be reading.
     """
     names = read_table(spark, data_dir, "products").select("product_id", "product_name")
     listing = (
@@ -37,6 +40,7 @@ def report_export(
     )
     export = exported_payments(spark, output_dir or fresh_folder(spark, "paid-payments"))
     export.replace(listing)
+    _publish_file_list(export)
     return export.read()
 
 
@@ -47,6 +51,13 @@ def exported_payments(spark: SparkSession, output_dir: str) -> StoredTable:
         output_dir,
         COLUMNS,
         partition_by=["month_start"],
-        cluster_by="payment_id",
+        cluster_by=["payment_id"],
         file_format=LOSSLESS_CSV,
     )
+
+
+def _publish_file_list(export: StoredTable) -> None:
+    commit = export.commit()
+    files = [f"{month}/{name}" for month in commit.folders() for name in export.root.entries(month)]
+    lines = "".join(f"{file}\n" for file in files if file.endswith(".csv"))
+    export.root.publish_text(f"export-{commit.version:08d}.txt", lines)

@@ -2,13 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
     """Each key's row with the greatest ``version`` columns. Rows that tie must be copies.
 
+    Of several version columns any may be null, which is least. A single one must never be.
+
     This is an aggregation and not a window, so every task reduces its own rows before the shuffle
     and a key with very many versions burdens no single task. Each column is picked by an
     aggregate of its own, which lets Spark skip reading the columns that the caller never uses.
@@ -18,23 +20,14 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], version: Sequence[str])
     return rows.groupBy(*keys).agg(*picks)
 
 
-def overlay_newer(
+def newer_rows(
     current: DataFrame, changes: DataFrame, keys: Sequence[str], version: Sequence[str]
 ) -> DataFrame:
-    """``current`` with those ``changes`` applied that are new or newer. Each has unique keys.
+    """The ``changes`` that are new to ``current`` or newer than its rows. Each has unique keys.
 
-    Columns that ``changes`` lacks keep their current values. A null version is the oldest.
+    Columns that ``changes`` lacks are filled in from ``current``. A null version is the oldest.
     """
-    changed = [name for name in changes.columns if name not in keys]
-    packed = changes.select(*keys, F.struct(*changed).alias("_change"))
-    change = F.col("_change")
-    is_newer = change.isNotNull() & (
-        F.struct(*[change[name].alias(name) for name in version]) > F.struct(*version)
-    )
-
-    def resulting(name: str) -> Column:
-        if name not in changed:
-            return F.col(name)
-        return F.when(is_newer, change[name]).otherwise(F.col(name)).alias(name)
-
-    return current.join(packed, list(keys), "full").select(*map(resulting, current.columns))
+    kept = [name for name in current.columns if name not in changes.columns]
+    held = current.select(*keys, *kept, F.struct(*version).alias("_held"))
+    is_newer = F.col("_held").isNull() | (F.struct(*version) > F.col("_held"))
+    return changes.join(held, list(keys), "left").where(is_newer).select(current.columns)

@@ -1,23 +1,31 @@
-"""A stored table with one row per id, kept current by merging changes into it."""
+"""Stored tables that are changed id by id, and write only the ids that change."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acquaint.operators.versions import latest_per_key, overlay_newer
+from acquaint.operators.frames import stack
+from acquaint.operators.salting import salted_join
+from acquaint.operators.versions import latest_per_key, newer_rows
 from acquaint.sources.stored import StoredTable
+from acquaint.sources.workspace import staged
 
-# Neighbouring ids share a partition, so changes to recent ids rewrite only a few partitions.
+# Neighbouring ids share a partition, so changes to recent ids look into only a few partitions.
 # Ranges wrap around, which bounds the number of partitions whatever the ids are. Both values are
 # part of the stored layout: a table must be rebuilt if they change.
 IDS_PER_RANGE = 2**25
 RANGE_COUNT = 2048
 ID_RANGE = "id_range"
+LAYER = "layer"
 
 
-class KeyedTable(StoredTable):
-    """Holds for each ``key``, a whole number, the row whose ``version`` columns are greatest."""
+class LayeredTable(StoredTable):
+    """A table in which new rows for a ``key``, a whole number, hide all its earlier rows.
+
+    Each write adds a layer to the partitions that it touches, and reading takes each key from its
+    top layer. A partition is rewritten only when it has gathered many layers.
+    """
 
     def __init__(
         self,
@@ -25,27 +33,76 @@ class KeyedTable(StoredTable):
         path: str,
         columns: dict[str, str],
         key: str,
-        version: Sequence[str],
+        order_in_key: Sequence[str] = (),
     ):
-        super().__init__(spark, path, {**columns, ID_RANGE: "int"}, [ID_RANGE], cluster_by=key)
+        stored = {**columns, LAYER: "bigint", ID_RANGE: "int"}
+        super().__init__(spark, path, stored, [ID_RANGE], cluster_by=[key, *order_in_key])
         self.key = key
-        self.version = list(version)
         self._id_range = F.expr(f"pmod({key} div {IDS_PER_RANGE}, {RANGE_COUNT})")
 
     def create(self, rows: DataFrame) -> None:
-        """Fill the table with ``rows``, which hold no key twice."""
-        self.replace(rows.withColumn(ID_RANGE, self._id_range))
+        """Fill the table with ``rows``."""
+        self.replace(self._as_layer(rows))
+
+    def overlay(self, rows: DataFrame, progress: Mapping | None = None) -> None:
+        """Put ``rows`` in the place of all that their keys have had."""
+        self.append(self._as_layer(rows), progress)
+
+    def read(self, partitions: Iterable | None = None, version: int | None = None) -> DataFrame:
+        """The rows that no later layer hides. Only the upper layers are compared with each other."""
+        commit = self.commit(version)
+        folders = set(commit.folders(partitions))
+        upper = folders - {own[0] for own in commit.partitions.values()}
+        bottom = self.read_folders(folders - upper)
+        if not upper:
+            return bottom
+        changed = self.read_folders(upper)
+        return stack([bottom.join(changed, self.key, "left_anti"), self._top(changed)])
+
+    def lookup(self, wanted: DataFrame, version: int | None = None) -> DataFrame:
+        """The rows of the keys in ``wanted``. Files outside those keys' spans are skipped."""
+        if not self.commit(version).partitions:
+            return self.read([])
+        spans = wanted.groupBy(self._id_range).agg(F.min(self.key), F.max(self.key)).collect()
+        nearby = self.read_spans(self.key, spans, version)
+        return self._top(nearby.join(wanted.select(self.key), self.key, "left_semi"))
+
+    def changes_since(self, version: int) -> tuple[DataFrame, DataFrame]:
+        """For the keys written after ``version``, the rows that they had then and have now."""
+        added = set(self.commit().folders()) - set(self.commit(version).folders())
+        written = self.read_folders(added)
+        return self.lookup(written, version), self._top(written)
+
+    def _as_layer(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns({LAYER: F.lit(self.commit().version), ID_RANGE: self._id_range})
+
+    def _top(self, rows: DataFrame) -> DataFrame:
+        tops = rows.groupBy(self.key).agg(F.max(LAYER).alias(LAYER))
+        return salted_join(rows, tops, [self.key, LAYER]).select(rows.columns)
+
+
+class KeyedTable(LayeredTable):
+    """Holds for each ``key`` the one row whose ``version`` columns are greatest."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        columns: dict[str, str],
+        key: str,
+        version: Sequence[str],
+    ):
+        super().__init__(spark, path, columns, key)
+        self.version = list(version)
 
     def merge(self, changes: DataFrame, progress: Mapping | None = None) -> None:
         """Insert new keys and update those for which ``changes`` has a newer version.
 
         Columns that ``changes`` lacks keep their stored values. The outcome doesn't depend on the
-        order, batching or repetition of changes. Only the id ranges that occur in ``changes`` are
-        read and rewritten.
+        order, batching or repetition of changes. Only the inserted and updated rows are written.
         """
-        touched = [id_range for (id_range,) in changes.select(self._id_range).distinct().collect()]
-        if not touched:
-            return
-        newest = latest_per_key(changes, [self.key], self.version)
-        merged = overlay_newer(self.read(touched), newest, [self.key], self.version)
-        self.replace(merged.withColumn(ID_RANGE, self._id_range), touched, progress)
+        newest = staged(latest_per_key(changes, [self.key], self.version))
+        self.overlay(newer_rows(self.lookup(newest), newest, [self.key], self.version), progress)
+
+    def _top(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, [self.key], self.version)

@@ -19,8 +19,8 @@ class StoredTable(CommitLog):
     The first of ``partition_by`` is the unit in which rows are read and replaced. Its values are
     dates, whole numbers or plain words, and never null.
 
-    With ``cluster_by``, rows are cut into equal ranges of their partition and that column before
-    they are written. A small partition then makes one file, and a huge one is shared among many
+    With ``cluster_by``, rows are cut into equal ranges of their partition and those columns, and
+    written in order. A small partition then makes one file, and a huge one is shared among many
     tasks. Without it, rows are written as the caller has arranged them.
     """
 
@@ -31,19 +31,34 @@ class StoredTable(CommitLog):
         columns: dict[str, str],
         partition_by: Sequence[str] = (),
         *,
-        cluster_by: str | None = None,
+        cluster_by: Sequence[str] = (),
         file_format: FileFormat = PARQUET,
     ):
         super().__init__(spark, path)
         self.spark = spark
         self.columns = columns
         self.partition_by = list(partition_by)
-        self.cluster_by = cluster_by
+        self.cluster_by = list(cluster_by)
         self.file_format = file_format
 
     def read(self, partitions: Iterable | None = None, version: int | None = None) -> DataFrame:
         """The rows of the given partitions, by default all. Other files aren't even listed."""
-        paths = self.paths(partitions, version)
+        return self.read_folders(self.commit(version).folders(partitions))
+
+    def read_spans(
+        self, column: str, spans: Sequence[Sequence[int]], version: int | None = None
+    ) -> DataFrame:
+        """The stored rows in some spans, each a partition and a lowest and highest whole number.
+
+        If the table is clustered by ``column``, files and pages outside the spans are skipped.
+        """
+        rows = self.read_folders(self.commit(version).folders(span[0] for span in spans))
+        within = " OR ".join(f"{column} BETWEEN {low}L AND {high}L" for _, low, high in spans)
+        return rows.where(within or "false")
+
+    def read_folders(self, folders: Iterable[str]) -> DataFrame:
+        """The rows in some of the folders that a commit names."""
+        paths = [f"{self.root.path}/{name}" for name in sorted(folders)]
         if not paths:
             nulls = [F.lit(None).cast(kind).alias(name) for name, kind in self.columns.items()]
             return self.spark.range(1).select(nulls).limit(0)
@@ -73,11 +88,12 @@ class StoredTable(CommitLog):
             kept = {v: folders for v, folders in base.partitions.items() if v not in replaced}
         self.publish(Commit(base.version + 1, kept | written, base.progress | dict(progress or {})))
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, progress: Mapping | None = None) -> None:
         """Add ``rows``. A partition is only rewritten once it is spread over too many folders."""
         base = self.commit()
         grown = {v: base.folders([v]) + folders for v, folders in self._write(rows, base).items()}
-        self.publish(Commit(base.version + 1, base.partitions | grown, base.progress))
+        noted = base.progress | dict(progress or {})
+        self.publish(Commit(base.version + 1, base.partitions | grown, noted))
         if scattered := [v for v, folders in grown.items() if len(folders) > MAX_APPENDS]:
             self.replace(self.read(scattered), scattered)
 
@@ -91,7 +107,8 @@ class StoredTable(CommitLog):
         name = self.begin_write(base)
         typed = rows.select([F.col(column).cast(kind) for column, kind in self.columns.items()])
         if self.cluster_by:
-            typed = typed.repartitionByRange(*self.partition_by, self.cluster_by)
+            order = self.partition_by + self.cluster_by
+            typed = typed.repartitionByRange(*order).sortWithinPartitions(*order)
         typed.write.save(
             f"{self.root.path}/{name}",
             self.file_format.name,

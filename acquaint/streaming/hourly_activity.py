@@ -2,7 +2,7 @@
 
 A watermark would drop late events, and without one Spark's state would hold every event id for
 ever. So the events seen are kept in a narrow stored table by day instead. A copy has the same time
-as its original, which means that a batch only ever needs the days that its own events fall on.
+as its original, which means that a batch only ever needs the hours that its own events fall in.
 """
 
 from datetime import timedelta
@@ -14,14 +14,13 @@ from acquaint.functions.times import day_of, hour_of
 from acquaint.operators.frames import stack
 from acquaint.sources.stored import StoredTable
 from acquaint.sources.tables import FILES_PER_BATCH, stream_table
-from acquaint.sources.workspace import checkpointed, fresh_folder
+from acquaint.sources.workspace import fresh_folder, staged
 from acquaint.streaming.runner import run_feed
 
 LATE_AFTER = timedelta(hours=1)
 # Days this far apart share a partition, so wild clocks cannot scatter the table over countless
 # folders. The value is part of the stored layout.
 DAY_SLOTS = 512
-MAX_BROADCAST_HOURS = 1_000_000
 
 SEEN_COLUMNS = {
     "event_id": "bigint",
@@ -29,6 +28,8 @@ SEEN_COLUMNS = {
     "event_name": "string",
     "account_id": "bigint",
     "is_late": "boolean",
+    # The hour once more, because Spark skips files by whole numbers but not by times.
+    "hour_number": "bigint",
     "day_slot": "int",
 }
 FIGURE_COLUMNS = {
@@ -37,7 +38,10 @@ FIGURE_COLUMNS = {
     "event_count": "bigint",
     "account_count": "bigint",
     "late_count": "bigint",
+    "day_slot": "int",
 }
+GROUP = ["day_slot", "hour_start", "event_name"]
+COUNTS = ["event_count", "account_count", "late_count"]
 
 
 def stream_hourly_activity(
@@ -68,46 +72,57 @@ def stream_hourly_activity(
         )
     )
     run_feed(deliveries, hourly.apply, output_dir, poll_seconds)
-    return hourly.figures.read()
+    return hourly.figures.read().drop("day_slot")
 
 
 class HourlyActivity:
     """The job's two stored tables: the events seen, and the figures counted from them."""
 
     def __init__(self, spark: SparkSession, output_dir: str):
-        self.seen = StoredTable(
-            spark, f"{output_dir}/seen_events", SEEN_COLUMNS, ["day_slot"], cluster_by="event_id"
-        )
-        self.figures = StoredTable(
-            spark, f"{output_dir}/hourly_figures", FIGURE_COLUMNS, cluster_by="hour_start"
-        )
+        def by_day(name: str, columns: dict[str, str], *order: str) -> StoredTable:
+            return StoredTable(spark, f"{output_dir}/{name}", columns, ["day_slot"], cluster_by=order)
+
+        self.seen = by_day("seen_events", SEEN_COLUMNS, "hour_number", "event_id")
+        self.figures = by_day("hourly_figures", FIGURE_COLUMNS, "hour_start")
 
     def apply(self, deliveries: DataFrame) -> None:
-        """Store the batch's new events, then count the hours that it touches afresh.
+        """Add the batch's new events to the figures of their days, then store them as seen.
 
-        Repeating either step changes nothing, so a stop between the two does no harm.
+        The figures note which version of the seen events they were counted against. If a batch
+        comes again before that version has moved on, it is already counted; if later, none of its
+        events is new.
         """
-        day_slot = F.pmod(F.unix_date(day_of("hour_start")), F.lit(DAY_SLOTS))
-        hours = checkpointed(deliveries.select("hour_start").distinct())
-        hours_per_slot = dict(hours.groupBy(day_slot).count().collect())
-        if not hours_per_slot:
+        day = F.unix_date(day_of("hour_start"))
+        places = {"hour_number": day * 24 + F.hour("hour_start"), "day_slot": F.pmod(day, DAY_SLOTS)}
+        batch = staged(deliveries.distinct().withColumns(places))
+        spans = batch.groupBy("day_slot").agg(F.min("hour_number"), F.max("hour_number")).collect()
+        if not spans:
             return
-        if sum(hours_per_slot.values()) <= MAX_BROADCAST_HOURS:
-            hours = F.broadcast(hours)
-        events = deliveries.distinct().withColumn("day_slot", day_slot)
-
-        def seen_in_these_hours() -> DataFrame:
-            return self.seen.read(hours_per_slot).join(hours, "hour_start", "left_semi")
-
-        self.seen.append(events.join(seen_in_these_hours(), "event_id", "left_anti"))
-        recounted = (
-            seen_in_these_hours()
-            .groupBy("hour_start", "event_name")
-            .agg(
-                F.count("*").alias("event_count"),
-                F.count_distinct("account_id").alias("account_count"),
-                F.count_if("is_late").alias("late_count"),
-            )
+        # An earlier copy of an event has its hour, name and account, so one lookup finds both the
+        # copies and the accounts that are already counted.
+        visitor = F.struct("hour_start", "event_name", "account_id")
+        visitors = batch.select(visitor.alias("visitor")).distinct()
+        nearby = self.seen.read_spans("hour_number", spans)
+        known = staged(nearby.join(visitors, visitor == visitors["visitor"], "left_semi"))
+        new = batch.join(known, "event_id", "left_anti")
+
+        progress = {"counted_against": self.seen.commit().version}
+        if self.figures.commit().progress != progress:
+            days = [span.day_slot for span in spans]
+            figures = stack([self.figures.read(days), _additions(new, known)]).groupBy(GROUP)
+            self.figures.replace(figures.agg(*[F.sum(n).alias(n) for n in COUNTS]), days, progress)
+        self.seen.append(new)
+
+
+def _additions(new: DataFrame, known: DataFrame) -> DataFrame:
+    """What each account's new events add to an hour. The account counts if all of them are new."""
+    is_first_seen = F.col("account_id").isNotNull() & (F.count("is_new") == F.count("*"))
+    return (
+        stack([new.withColumn("is_new", F.lit(True)), known])
+        .groupBy(*GROUP, "account_id")
+        .agg(
+            F.count("is_new").alias("event_count"),
+            is_first_seen.cast("bigint").alias("account_count"),
+            F.count_if(F.col("is_new") & F.col("is_late")).alias("late_count"),
         )
-        untouched = self.figures.read().join(hours, "hour_start", "left_anti")
-        self.figures.replace(stack([untouched, recounted]))
+    )

@@ -50,7 +50,7 @@ class PaymentTotals:
             spark, f"{output_dir}/current_payments", SCHEMAS["payments"], "payment_id", ["revision"]
         )
         self.totals = StoredTable(
-            spark, f"{output_dir}/daily_totals", TOTAL_COLUMNS, cluster_by="created_day"
+            spark, f"{output_dir}/daily_totals", TOTAL_COLUMNS, cluster_by=["created_day"]
         )
 
     def apply(self, revisions: DataFrame) -> None:
@@ -59,21 +59,15 @@ class PaymentTotals:
         self._catch_up()
 
     def _catch_up(self) -> None:
-        """Take back what the rewritten id ranges used to hold, and add what they hold now.
+        """Take back what the newly written payments used to be, and add what they are now.
 
         The totals note which version of the payments they reflect. So nothing is taken back or
         added twice, even if the job stopped between the two tables or a batch comes again.
         """
-        counted = self.payments.commit(self.totals.commit().progress.get("payments_version", 0))
+        counted = self.totals.commit().progress.get("payments_version", 0)
         current = self.payments.commit()
-        rewritten = current.changed_since(counted)
-        if not rewritten:
-            return
-        entries = [
-            self.totals.read(),
-            _entries(self.payments.read(rewritten, counted.version), sign=-1),
-            _entries(self.payments.read(rewritten, current.version), sign=1),
-        ]
+        before, now = self.payments.changes_since(counted)
+        entries = [self.totals.read(), _entries(before, sign=-1), _entries(now, sign=1)]
         totals = (
             stack(entries)
             .groupBy("created_day", "pay_status")

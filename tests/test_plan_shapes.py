@@ -8,7 +8,7 @@ from acquaint.catalog import REPORTS, TOPICS
 from acquaint.jobs.activity_clean_load import classify_events
 from acquaint.sources.feeds import paid_payments
 from acquaint.sources.tables import read_table
-from tests.support import add_rows, final_plan, payment, settings
+from tests.support import add_rows, final_plan, payment, rows_read, settings
 
 BUSINESS_REPORTS = [r for t in ("Orders", "Accounts", "Activity", "Revenue") for r in TOPICS[t]]
 
@@ -65,6 +65,34 @@ def test_filter_reaches_the_scan(all_plans, name, condition):
     assert re.search(f"PushedFilters: .*{re.escape(condition)}", all_plans(REPORTS[name]))
 
 
+@pytest.mark.parametrize(
+    ("name", "options", "scans"),
+    [
+        ("activity_sessions", {}, 3),
+        ("event_transitions", {}, 3),
+        ("daily_report_backfill", {"days_per_step": 1}, 1),
+        ("daily_report_backfill", {"last_day": "2024-01-01"}, 1),
+    ],
+)
+def test_log_is_scanned_few_times(spark, data_dir, name, options, scans):
+    add_rows(data_dir, activity_log=[], accounts=[], payments=[])
+    time = "make_timestamp_ntz(2024, 1, 1 + id % 3, id % 24, 0, 0)"
+    events = spark.range(300_000).selectExpr(
+        "id AS event_id",
+        "if(id < 10000, 0, id % 500 + 1) AS account_id",
+        f"{time} AS occurred_at",
+        f"{time} AS received_at",
+    )
+    log = read_table(spark, data_dir, "activity_log").unionByName(events, allowMissingColumns=True)
+    log.write.parquet(f"{data_dir}/activity_log.parquet", mode="append")
+    read = rows_read(spark, lambda: REPORTS[name](spark, data_dir, **options).collect())
+    assert round(read / 300_000) == scans
+
+
+def test_clean_load_reads_the_payloads_once(all_plans):
+    assert len(re.findall("ReadSchema: .*payload", all_plans(REPORTS["activity_clean_load"]))) == 1
+
+
 def test_payloads_are_parsed_once(spark, sample_dir, all_plans):
     assert all_plans(REPORTS["payload_field_census"]).count("from_json") == 1
     classified = classify_events(read_table(spark, sample_dir, "activity_log"))

@@ -94,7 +94,7 @@ def test_second_writer_cannot_take_the_same_commit(spark, output_dir):
     assert (folder.entries(), folder.read_text("commit")) == (["commit"], "first")
 
 
-def test_merge_rewrites_only_the_id_ranges_that_change(spark, output_dir):
+def test_merge_writes_only_to_the_id_ranges_that_change(spark, output_dir):
     columns = {"id": "bigint", "version": "int", "fixed": "string"}
     table = KeyedTable(spark, output_dir, columns, "id", ["version"])
     table.create(spark.sql(f"VALUES (1, 1, 'a'), ({IDS_PER_RANGE}, 1, 'b')").toDF(*columns))
@@ -105,6 +105,27 @@ def test_merge_rewrites_only_the_id_ranges_that_change(spark, output_dir):
     )
 
 
+def test_merge_into_a_large_table_writes_only_the_rows_that_win(spark, output_dir):
+    table = KeyedTable(spark, output_dir, {"id": "bigint", "version": "int"}, "id", ["version"])
+    table.create(spark.range(100_000).selectExpr("id", "5 AS version"))
+    created = table.paths()
+    table.merge(spark.sql("VALUES (7, 6), (8, 5), (9, 4) AS changes (id, version)"))
+    *unchanged, added = table.paths()
+    assert unchanged == created
+    assert rows_of(spark.read.parquet(added), "id", "version") == bag((7, 6))
+    assert [rows_of(rows, "version") for rows in table.changes_since(1)] == [bag((5,)), bag((6,))]
+    assert rows_of(table.read().groupBy("version").count()) == bag((5, 99_999), (6, 1))
+
+
+def test_many_layers_are_put_together_without_their_hidden_rows(spark, output_dir, monkeypatch):
+    monkeypatch.setattr(stored, "MAX_APPENDS", 2)
+    table = KeyedTable(spark, output_dir, {"id": "bigint", "version": "int"}, "id", ["version"])
+    for number in (1, 2, 3):
+        table.merge(spark.sql(f"VALUES (0, {number}), ({number}, 1) AS changes (id, version)"))
+    (folder,) = table.paths()
+    assert rows_of(spark.read.parquet(folder), "id", "version") == bag((0, 3), (1, 1), (2, 1), (3, 1))
+
+
 def session_on(master: str, checkpoint_setting: str | None) -> Mock:
     session = Mock()
     session.conf.get.return_value = checkpoint_setting

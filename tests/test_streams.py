@@ -6,6 +6,7 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql.streaming import StreamingQuery
 
+from acquaint.sources import stored
 from acquaint.sources.schemas import SCHEMAS
 from acquaint.streaming import hourly_activity
 from acquaint.streaming.hourly_activity import HourlyActivity, stream_hourly_activity
@@ -19,6 +20,8 @@ from tests.support import (
     event,
     payment,
     rows_of,
+    rows_read,
+    settings,
     stopped_at_commit,
 )
 
@@ -52,15 +55,40 @@ def test_copies_and_late_events_count_right_however_late(spark, data_dir, output
     assert set(rows_of(written_to, "hour_start")) == {(at("2024-01-01 10:00"),)}
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, 100])
-def test_wild_clocks_count_like_any_other(spark, data_dir, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(hourly_activity, "MAX_BROADCAST_HOURS", broadcast_limit)
+def test_small_batch_reads_its_day_once_and_leaves_other_days_alone(spark, output_dir):
+    def deliveries(start, stop):
+        return spark.range(start, stop).selectExpr(
+            "id AS event_id",
+            "make_timestamp_ntz(2024, 1, 1 + id % 3, 10, 0, 0) AS hour_start",
+            "'view' AS event_name",
+            "id % 1000 AS account_id",
+            "false AS is_late",
+        )
+
+    hourly = HourlyActivity(spark, output_dir)
+    hourly.apply(deliveries(0, 30_000))
+    before = hourly.figures.commit()
+    assert 10_000 <= rows_read(spark, lambda: hourly.apply(deliveries(30_000, 30_001))) < 10_100
+    assert len(hourly.figures.commit().changed_since(before)) == 1
+    counts = rows_of(hourly.figures.read(), "event_count", "account_count")
+    assert counts == bag((10_001, 1000), (10_000, 1000), (10_000, 1000))
+
+
+@pytest.mark.parametrize("job", [stream_hourly_activity, stream_payment_totals])
+def test_figures_stay_right_when_small_files_are_put_together(spark, awkward_dir, monkeypatch, job):
+    monkeypatch.setattr(stored, "MAX_APPENDS", 1)
+    assert_matches_sql(job(spark, awkward_dir, files_per_batch=1), job, awkward_dir)
+
+
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+def test_wild_clocks_count_like_any_other(spark, data_dir, broadcast_limit):
     same_slot = [at("2024-01-01") + timedelta(n * hourly_activity.DAY_SLOTS) for n in (0, 1)]
     times = [*same_slot, at("0001-01-01"), at("1582-10-10 05:05"), at("9999-12-31 23:59")]
     log = [event(n, 1, time, received_at="2024-01-02") for n, time in enumerate(times)]
     add_rows(data_dir, activity_log=log)
     add_rows(data_dir, activity_log=log[1:])
-    result = stream_hourly_activity(spark, data_dir, files_per_batch=1)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        result = stream_hourly_activity(spark, data_dir, files_per_batch=1)
     assert_matches_sql(result, stream_hourly_activity, data_dir)
 
 
