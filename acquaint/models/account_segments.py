@@ -11,8 +11,6 @@ from acquaint.sources.tables import read_table
 from acquaint.sources.workspace import checkpointed
 
 FIGURES = ("event_count", "active_days", "idle_days", "paid_count")
-# An unlucky start leaves k-means with poor segments, so the tightest of several fits is kept.
-ATTEMPTS = 3
 
 
 def account_segments(
@@ -75,12 +73,8 @@ def _find_centres(points: DataFrame, segments: int, seed: int) -> list[list[floa
     if len(first_points) <= segments:
         return [point.position for point in first_points]
     vectors = points.withColumn("features", array_to_vector("position"))
-    fits = [
-        KMeans(k=segments, seed=seed + attempt, weightCol="count", tol=0.02).fit(vectors)
-        for attempt in range(ATTEMPTS)
-    ]
-    best = min(fits, key=lambda model: model.summary.trainingCost)
-    return [centre.tolist() for centre in best.clusterCenters()]
+    model = KMeans(k=segments, seed=seed, weightCol="count", tol=0.02).fit(vectors)
+    return [centre.tolist() for centre in model.clusterCenters()]
 
 
 def _nearest(position: list[Column], centres: list[list[float]]) -> Column:
