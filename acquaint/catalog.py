@@ -1,9 +1,12 @@
 """Every report and job, by topic and by name."""
 
+from acquaint.jobs.account_history import account_history
+from acquaint.jobs.account_overview import account_overview
 from acquaint.jobs.accounts_merge import accounts_merge
 from acquaint.jobs.activity_clean_load import activity_clean_load
 from acquaint.jobs.daily_report_backfill import daily_report_backfill
 from acquaint.jobs.report_export import report_export
+from acquaint.jobs.study_extract import study_extract
 from acquaint.models.account_segments import account_segments
 from acquaint.models.lapse_prediction import lapse_prediction
 from acquaint.plans.accounts.plan_changes import plan_changes
@@ -29,6 +32,7 @@ from acquaint.plans.profiling.link_discovery import link_discovery
 from acquaint.plans.profiling.load_tables import load_tables
 from acquaint.plans.profiling.payload_field_census import payload_field_census
 from acquaint.plans.profiling.spelling_variants import spelling_variants
+from acquaint.plans.profiling.table_diff import table_diff
 from acquaint.plans.revenue.checkout_reconciliation import checkout_reconciliation
 from acquaint.plans.revenue.cohort_revenue import cohort_revenue
 from acquaint.plans.revenue.payment_status_flow import payment_status_flow
@@ -53,6 +57,7 @@ TOPICS = {
         link_discovery,
         spelling_variants,
         column_drift,
+        table_diff,
     ),
     "Orders": (
         orders_by_region,
@@ -86,7 +91,15 @@ TOPICS = {
         payment_status_flow,
     ),
     "Models": (lapse_prediction, account_segments),
-    "Stored results": (report_export, daily_report_backfill, activity_clean_load, accounts_merge),
+    "Stored results": (
+        report_export,
+        daily_report_backfill,
+        activity_clean_load,
+        accounts_merge,
+        account_history,
+        account_overview,
+        study_extract,
+    ),
     "Streams": (stream_hourly_activity, stream_payment_totals),
 }
 

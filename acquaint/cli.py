@@ -14,6 +14,7 @@ from pyspark.logger import PySparkLogger
 from pyspark.sql import DataFrame, SparkSession
 
 from acquaint.catalog import REPORTS, TOPICS
+from acquaint.plans.profiling.table_diff import diff_tables
 from acquaint.session import build_session
 from acquaint.sources.commits import CommitLog
 from acquaint.sources.formats import LOSSLESS_CSV, PARQUET
@@ -69,6 +70,9 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         return run_query(spark, options.data_dir, options.query, dict(options.param))
     if options.command == "script":
         return run_script(spark, options.data_dir, options.file, dict(options.param))
+    if options.command == "diff":
+        old, new = spark.read.parquet(options.old), spark.read.parquet(options.new)
+        return diff_tables(old, new, options.key, options.columns)
     report = REPORTS[options.command]
     keywords = {}
     for keyword in _keywords(report):
@@ -91,11 +95,12 @@ def _parser() -> argparse.ArgumentParser:
     on_spark.add_argument(
         "--conf", type=_pair, action="append", default=[], metavar="KEY=VALUE", help="for Spark"
     )
-    shared = argparse.ArgumentParser(add_help=False, parents=[on_spark])
+    output = argparse.ArgumentParser(add_help=False, parents=[on_spark])
+    output.add_argument("--show", type=int, default=40, metavar="N", help="rows to print")
+    output.add_argument("--save", metavar="DIR", help="write all rows to this new folder instead")
+    output.add_argument("--format", choices=FORMATS, default="parquet", help="for --save")
+    shared = argparse.ArgumentParser(add_help=False, parents=[output])
     shared.add_argument("data_dir", help="the folder that holds <table>.parquet")
-    shared.add_argument("--show", type=int, default=40, metavar="N", help="rows to print")
-    shared.add_argument("--save", metavar="DIR", help="write all rows to this new folder instead")
-    shared.add_argument("--format", choices=FORMATS, default="parquet", help="for --save")
     bound = argparse.ArgumentParser(add_help=False, parents=[shared])
     bound.add_argument(
         "--param",
@@ -111,6 +116,11 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="List the reports and jobs by topic.")
     commands.add_parser("sql", parents=[bound], help="Run a SQL query.").add_argument("query")
     commands.add_parser("script", parents=[bound], help="Run a SQL file.").add_argument("file")
+    diff = commands.add_parser("diff", parents=[output], help="Compare two Parquet tables by key.")
+    diff.add_argument("old")
+    diff.add_argument("new")
+    diff.add_argument("--key", nargs="+", required=True, metavar="COLUMN")
+    diff.add_argument("--columns", nargs="+", default=[], metavar="COLUMN", help="default: all")
     folders = commands.add_parser("folders", parents=[on_spark], help="Locate a stored table.")
     folders.add_argument("table_dir", help="the folder with the table's data/ and commits/")
     folders.add_argument("--unused", action="store_true", help="list what may be removed instead")

@@ -11,7 +11,7 @@ def test_list_names_every_report(capsys):
     assert set(REPORTS) <= set(capsys.readouterr().out.split())
 
 
-@pytest.mark.parametrize("command", [[], ["sql"], ["script"], *[[name] for name in REPORTS]])
+@pytest.mark.parametrize("command", [[], *[[name] for name in ("sql", "script", "diff", *REPORTS)]])
 def test_every_command_has_help(command, capsys):
     with pytest.raises(SystemExit) as stop:
         main([*command, "--help"])

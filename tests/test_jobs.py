@@ -2,10 +2,13 @@ import csv
 import random
 from datetime import date
 from decimal import Decimal
+from hashlib import sha256
 from pathlib import Path
 
 import pytest
 
+from acquaint.jobs.account_history import account_history, history_table, periods, take_in
+from acquaint.jobs.account_overview import account_overview
 from acquaint.jobs.accounts_merge import (
     account_table,
     accounts_merge,
@@ -15,14 +18,17 @@ from acquaint.jobs.accounts_merge import (
 from acquaint.jobs.activity_clean_load import activity_clean_load, clean_events, quarantined_events
 from acquaint.jobs.daily_report_backfill import daily_report, daily_report_backfill
 from acquaint.jobs.report_export import exported_payments, report_export
+from acquaint.jobs.study_extract import study_extract
 from acquaint.operators.salting import ROWS_PER_SLICE
-from acquaint.sources.schemas import SCHEMAS
+from acquaint.sources.schemas import SCHEMAS, SERVICE_TABLES
 from acquaint.sources.tables import read_table
+from acquaint.sql.runner import run_query
 from tests.awkward_tables import REMARKS, write_awkward_tables
 from tests.support import (
     account,
     add_rows,
     assert_matches_sql,
+    at,
     bag,
     event,
     final_plan,
@@ -68,6 +74,18 @@ class TestExport:
         assert rows_of(listing, "payment_id") == bag((2,))
         assert months() == ["month_start=2024-02-01"]
 
+    def test_plain_reader_finds_each_paid_payment_once_after_a_rerun(self, spark, data_dir, tmp_path):
+        add_rows(data_dir, payments=[payment(1), payment(2), payment(3, 1, "2024-02-29")], products=[])
+        report_export(spark, data_dir, output_dir=str(tmp_path))
+        add_rows(data_dir, payments=[payment(1, revision=2, pay_status="refunded")])
+        report_export(spark, data_dir, output_dir=str(tmp_path))
+
+        found = []
+        for name in max(tmp_path.glob("export-*.txt")).read_text().splitlines():
+            with (tmp_path / name).open(encoding="utf-8", newline="") as lines:
+                found += [row["payment_id"] for row in csv.DictReader(lines)]
+        assert sorted(found) == ["2", "3"]
+
 
 class TestCleanLoad:
     def test_first_fault_is_the_outcome_and_limits_are_inclusive(self, spark, data_dir):
@@ -180,6 +198,87 @@ class TestAccountsMerge:
         assert account_table(spark, output_dir).commit() == up_to_date
 
 
+class TestAccountHistory:
+    def test_late_update_splits_a_stored_period(self, spark, data_dir, output_dir):
+        def after(*updates):
+            add_rows(data_dir, account_updates=list(updates))
+            history = account_history(spark, data_dir, output_dir=output_dir, batches=1)
+            return rows_of(history, "period_number", "valid_from", "valid_to", "plan_code")
+
+        feb, mar, apr, may = (at(f"2024-0{month}-01") for month in range(2, 6))
+        add_rows(data_dir, accounts=[account(1, plan_code="free")])
+        deleted = [update(2, 1, apr, "team"), update(3, 1, apr, change_kind="delete")]
+        assert after(update(1, 1, mar, "free"), *deleted, update(4, 1, may)) == bag(
+            (1, None, apr, "free"), (2, may, None, None)
+        )
+        assert after(update(5, 1, feb, "plus", received_at="2024-06-01")) == bag(
+            (1, None, feb, "free"), (2, feb, mar, "plus"), (3, mar, apr, "free"), (4, may, None, None)
+        )
+
+    def test_order_batching_and_repetition_do_not_matter(self, spark, awkward_dir, tmp_path):
+        accounts = [row.asDict() for row in read_table(spark, awkward_dir, "accounts").collect()]
+        add_rows(tmp_path, accounts=accounts, account_updates=[])
+        account_history(spark, str(tmp_path), output_dir=str(tmp_path / "table"))
+
+        table = history_table(spark, str(tmp_path / "table"))
+        updates = read_table(spark, awkward_dir, "account_updates")
+        for remainder in (1, 0, 1):
+            take_in(table, updates.where(f"update_id % 2 = {remainder}"))
+        assert_matches_sql(periods(table), account_history, awkward_dir)
+
+
+def test_overview_answers_sql_by_name_and_a_rerun_replaces_it(spark, data_dir, output_dir):
+    days = ["01-31", "02-01", "02-01", "02-02", "02-04"]
+    add_rows(
+        data_dir,
+        accounts=[account(1, channel_id=7), account(2)],
+        channels=[{"channel_id": 7, "channel_name": "mail"}],
+        products=[{"product_id": 1, "category": "b"}, {"product_id": 2, "category": "B"}],
+        activity_log=[event(n, 1, f"2024-{day}") for n, day in enumerate(days)] * 2,
+        payments=[payment(n, 3, amount="-1", product_id=n) for n in (1, 2)] + [payment(3, 3)],
+    )
+    assert rows_of(account_overview(spark, data_dir, output_dir=output_dir)) == bag(
+        (1, True, "mail", 5, date(2024, 1, 31), date(2024, 2, 4), 3, 0, None, 0, None),
+        (2, True, None, 0, None, None, 0, 0, None, 0, None),
+        (3, False, None, 0, None, None, 0, 3, at("2024-01-01"), -1, "B"),
+    )
+    add_rows(data_dir, payments=[payment(2, 3, revision=2, pay_status="refunded")])
+    account_overview(spark, data_dir, output_dir=output_dir)
+    found = run_query(spark, data_dir, "SELECT count(*), max(top_category) FROM account_overview")
+    assert rows_of(found) == bag((3, "b"))
+
+
+class TestStudyExtract:
+    def test_chosen_rows_bring_their_revisions_and_referrers(self, spark, data_dir):
+        by_score = sorted(range(200), key=lambda n: sha256(f"study:{n}".encode()).digest())
+        chosen, unlisted, *_, referrer, payer, looped, other = by_score
+        referrers = {chosen: referrer, referrer: None, payer: looped, looped: payer, other: chosen}
+        add_rows(
+            data_dir,
+            accounts=[account(own, referrer_id=above) for own, above in referrers.items()],
+            activity_log=[event(chosen, None), event(other, unlisted), event(unlisted, payer)] * 2,
+            payments=[payment(1, chosen), payment(1, payer, revision=2), payment(2, payer)],
+            account_updates=[update(1, chosen), update(2, referrer)],
+            products=[{"product_id": 5}],
+            channels=[],
+        )
+        assert rows_of(study_extract(spark, data_dir)) == bag(
+            *[("accounts", own, 1) for own in (chosen, referrer, payer, looped)],
+            *[("activity_log", own, 2) for own in (chosen, other)],
+            ("payments", 1, 2),
+            ("account_updates", 1, 1),
+            ("products", 5, 1),
+        )
+
+    def test_full_copy_equals_its_source_and_is_not_overwritten(self, spark, awkward_dir, output_dir):
+        study_extract(spark, awkward_dir, output_dir=output_dir, percent=100)
+        for name in SERVICE_TABLES:
+            copy, source = (read_table(spark, folder, name) for folder in (output_dir, awkward_dir))
+            assert rows_of(copy) == rows_of(source)
+        with pytest.raises(FileExistsError):
+            study_extract(spark, awkward_dir, output_dir=output_dir)
+
+
 class TestBackfill:
     @pytest.fixture
     def backfill(self, spark, data_dir, output_dir):
