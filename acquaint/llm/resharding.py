@@ -163,8 +163,8 @@ def _rewrite(old: Shards, blocks: dict[str, list[Block]], path: str) -> list[tup
     rows = old.scan(blocks)
     shard = unused_name(rows.select("row.*"), "shard")
     routed = rows.join(lookup_table(old.spark, blocks.items(), f"uri string, {BLOCKS}"), "uri")
-    placed = routed.select("row.*", _shard_at(F.col("index")).alias(shard))
-    placed.write.parquet(path, partitionBy=shard)
+    placed = routed.select("row", _shard_at(F.col("index")).alias(shard))
+    placed.select("row.*", shard).write.parquet(path, partitionBy=shard)
     written = list_files(old.spark.read.schema(old.schema).parquet(path))
     return [(int(file.uri.split("/")[-2].removeprefix(f"{shard}=")), file) for file in written]
 

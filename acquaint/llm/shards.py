@@ -86,13 +86,11 @@ def list_files(table: DataFrame) -> list[ShardFile]:
 
 
 def _is_whole_table(docs: DataFrame) -> bool:
-    """Whether the frame is just one Parquet file, or one folder of them, read as it is."""
-    uris = docs.inputFiles()
-    if not uris or not all(uri.endswith(".parquet") for uri in uris):
+    """Whether the frame is Parquet files read as they are, with no column from a folder's name."""
+    plan = docs._jdf.queryExecution().analyzed()
+    if plan.nodeName() != "LogicalRelation" or plan.relation().toString() != "parquet":
         return False
-    reader = docs.sparkSession.read.schema(docs.schema)
-    candidates = [uris[0], uris[0].rpartition("/")[0]]
-    return any(docs.sameSemantics(reader.parquet(_as_path(uri))) for uri in candidates)
+    return plan.relation().partitionSchema().isEmpty()
 
 
 def _as_path(uri: str) -> str:
