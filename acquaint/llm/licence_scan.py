@@ -30,9 +30,10 @@ TELLING_WORDS = " (license[ds]?|permission|redistribut[a-z]+|(must|may|shall) no
 # Applied in this order to a lower-case sentence.
 NORMALISATION = {
     "licenc": "licens",
-    r"(version|v)\.?\s*+(?=\d)": " ",
+    r"[^a-z0-9.]++|(?<!\d)\.|\.(?!\d)": " ",
+    r"(version|v) *+(?=\d)": " ",
     r"(?<=\d)\.0(?!\d)": "",
-    r"(?:[^a-z0-9.]|(?<!\d)\.|\.(?!\d))++": " ",
+    " {2,}": " ",
 }
 
 
