@@ -9,7 +9,6 @@ committed are listed. So a lost executor may leave a stray file, but never a wro
 """
 
 import json
-import re
 import uuid
 from functools import partial
 from itertools import accumulate, chain, groupby, pairwise
@@ -17,7 +16,6 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +25,7 @@ from acquaint.llm.documents import ids_and_texts
 from acquaint.llm.lookups import lookup_table
 from acquaint.llm.planes import BLOCK_IDS, PlaneFormat, PlaneReader, PlaneWriter
 from acquaint.llm.tokenizing import load_tokenizer, shared_encoder
-from acquaint.sources.files import Folder
+from acquaint.sources.files import Folder, open_in_task
 
 MANIFEST = "tokens.json"
 DOCUMENT_INDEX = "doc_id bigint, file string, offset bigint, n_tokens bigint"
@@ -95,17 +93,13 @@ def _document_index(spark: SparkSession, output_dir: str) -> DataFrame:
     return spark.read.schema(DOCUMENT_INDEX).parquet(f"{output_dir}/documents")
 
 
-def _open_folder(uri: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
-
-
 def _write_file(
     uri: str, definition: Broadcast, end_id: int, layout: PlaneFormat, batches: Batches
 ) -> Batches:
     if (first := next(batches, None)) is None:
         return
     encoder = shared_encoder(definition.value)
-    file_system, root = _open_folder(uri)
+    file_system, root = open_in_task(uri)
     name = f"ids/{TaskContext.get().partitionId():08d}-{uuid.uuid4().hex}.planes"
     file_system.create_dir(f"{root}/ids")
     with file_system.open_output_stream(f"{root}/{name}") as stream:
@@ -120,7 +114,7 @@ def _write_file(
 
 
 def _read_documents(uri: str, batches: Batches) -> Batches:
-    file_system, root = _open_folder(uri)
+    file_system, root = open_in_task(uri)
     runs = (run for batch in batches for run in _runs(batch))
     for name, own in groupby(runs, lambda run: run["file"][0].as_py()):
         with file_system.open_input_file(f"{root}/{name}") as file:
