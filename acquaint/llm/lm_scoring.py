@@ -4,34 +4,28 @@ No n-gram is pruned and the model is never in one place. Texts are packed into b
 size, and each batch gets just the part of the automaton that it can reach:
 
 1. A batch sends the keys of its distinct n-grams, with their counts in its training texts, to the
-   *tallies* that own those keys. However frequent an n-gram is, it is sent once per batch.
+   ``tallies`` that own those keys. However frequent an n-gram is, it is sent once per batch.
 2. A tally adds up what it gets, and answers each batch with the totals of that batch's keys.
 3. The batch turns the totals into states and arcs, and runs its texts through them.
 """
 
 import math
-from collections.abc import Iterator
-from contextlib import contextmanager
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from acquaint.llm.automaton import BackoffAutomaton, Smoothing
 from acquaint.llm.batches import Batches, boundaries, map_batches
 from acquaint.llm.documents import ids_and_texts
-from acquaint.llm.ngrams import UNIGRAM_BIT, NGramTrie
-from acquaint.llm.planes import from_planes, to_planes
+from acquaint.llm.ngrams import NGramTrie
+from acquaint.llm.tallies import MAX_FAN_OUT, QUESTIONS, Level, answer_all, totals_in
 from acquaint.sources.workspace import staged
 
 ORDER = 3
 BATCH_BYTES = 6 << 20
-QUESTIONS = "tally int, batch bigint, keys binary, counts binary"
-ANSWERS = "tally int, batch bigint, counts binary, tokens bigint, kinds bigint"
 SCORES = (
     "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint,"
     " base_score double, score double"
@@ -44,8 +38,6 @@ LARGE_ROWS = {
     "parquet.block.size": str(8 << 20),
     "parquet.page.size.row.check.min": "1",
 }
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-NUMBER = np.dtype("<u8")
 
 
 def score_texts(
@@ -55,13 +47,14 @@ def score_texts(
     order: int = ORDER,
     smoothing: Smoothing = Smoothing(),
     batch_bytes: int = BATCH_BYTES,
+    max_fan_out: int = MAX_FAN_OUT,
 ) -> DataFrame:
     """Learn an n-gram model from the rows that aren't ``held_out``, and score all rows with it.
 
     Each row gets ``doc_id``, ``held_out``, ``n_tokens`` (its words and one end), ``n_known`` (those
     seen in training), ``train_tokens``, and its log10 probability: ``base_score`` from single
     tokens alone, and ``score`` from n-grams of up to ``order`` tokens. N-grams are told apart by
-    63-bit hashes. ``batch_bytes`` bounds a task's memory and doesn't change the result.
+    63-bit hashes. ``batch_bytes`` and ``max_fan_out`` shape the work and never change the result.
 
     A null or empty text is just the end token, and texts of any length are scored whole. Repeated
     rows each train and each get a row. A null ``held_out`` is false, and a null ``doc_id`` is
@@ -73,56 +66,23 @@ def score_texts(
     texts = ids_and_texts(docs, F.coalesce(held_out, F.lit(False)).alias("held_out"))
     packed = map_batches(texts, _pack_texts, "texts binary, bytes bigint", batch_bytes)
     batches = staged(packed.withColumn("batch", F.monotonically_increasing_id()), LARGE_ROWS)
-    # A tally then gets about as many keys as a batch sends.
-    tallies = math.ceil((batches.agg(F.sum("bytes")).first()[0] or 1) / batch_bytes)
-
-    questions = map_batches(batches, partial(_ask, order, tallies), QUESTIONS)
-    by_tally = questions.repartitionById(tallies, "tally").groupBy("tally")
-    with _dropping_shuffle_files(docs.sparkSession):
-        answers = staged(by_tally.applyInArrow(_answer, ANSWERS))
-    tokens, kinds = answers.agg(F.sum("tokens"), F.sum("kinds")).first()
+    full_batches = math.ceil((batches.agg(F.sum("bytes")).first()[0] or 1) / batch_bytes)
+    level = Level.first(full_batches, max_fan_out)
+    in_crowds = batches.withColumn("crowd", F.pmod(F.xxhash64("batch"), F.lit(level.crowds)))
+    questions = map_batches(in_crowds, partial(_ask, order, level), QUESTIONS)
+    answers, tokens, kinds = answer_all(questions, level)
 
     def score(batch: pa.Table, own_answers: pa.Table) -> pa.Table:
         return _score(batch, own_answers, order, tokens, kinds, smoothing)
 
-    return batches.groupBy("batch").cogroup(answers.groupBy("batch")).applyInArrow(score, SCORES)
+    return batches.groupBy("batch").cogroup(answers.groupBy("asker")).applyInArrow(score, SCORES)
 
 
-def _ask(order: int, tallies: int, batches: Batches) -> Batches:
-    """Tallies own equal ranges of keys. Sorted keys are sent as their gaps, which are shorter."""
+def _ask(order: int, level: Level, batches: Batches) -> Batches:
     for row in (row for rows in batches for row in rows.to_pylist()):
         trie = _trie(_unpack_texts(row["texts"]), order)
-        keys, found = np.unique(trie.keys, return_inverse=True)
-        counts = np.bincount(found, trie.counts)
-        owners, starts = np.unique((keys >> 32) * np.uint64(tallies) >> 32, return_index=True)
-        spans = [slice(*ends) for ends in pairwise([*starts, len(keys)])]
-        yield pa.record_batch(
-            {
-                "tally": owners.astype(np.int32),
-                "batch": np.full(len(owners), row["batch"], np.int64),
-                "keys": _pack_numbers(np.diff(keys[s], prepend=np.uint64(0)) for s in spans),
-                "counts": _pack_numbers(counts[s] for s in spans),
-            }
-        )
-
-
-def _answer(questions: pa.Table) -> pa.Table:
-    """The first answer also carries the tally's share of the training tokens and their kinds."""
-    asked = [np.cumsum(gaps) for gaps in _unpack_numbers(questions["keys"])]
-    keys, found = np.unique(np.concatenate(asked), return_inverse=True)
-    totals = np.bincount(found, np.concatenate(_unpack_numbers(questions["counts"])))
-    unigrams = totals[keys & UNIGRAM_BIT == UNIGRAM_BIT]
-    first = np.arange(len(asked)) == 0
-    edges = boundaries([len(own) for own in asked])
-    return pa.table(
-        {
-            "tally": questions["tally"],
-            "batch": questions["batch"],
-            "counts": _pack_numbers(totals[found[start:end]] for start, end in pairwise(edges)),
-            "tokens": first * np.int64(unigrams.sum()),
-            "kinds": first * np.int64(np.count_nonzero(unigrams)),
-        }
-    )
+        keys, places = np.unique(trie.keys, return_inverse=True)
+        yield level.ask(row["batch"], row["crowd"], keys, np.bincount(places, trie.counts))
 
 
 def _score(
@@ -130,8 +90,7 @@ def _score(
 ) -> pa.Table:
     texts = _unpack_texts(batch["texts"][0].as_py())
     trie = _trie(texts, order)
-    totals = np.concatenate(_unpack_numbers(answers.sort_by("tally")["counts"]))
-    counts = totals[np.unique(trie.keys, return_inverse=True)[1]]
+    counts = totals_in(answers)[np.unique(trie.keys, return_inverse=True)[1]]
     automaton = BackoffAutomaton(trie, counts, tokens, kinds, smoothing)
     read, starts = trie.tokens[1:], boundaries(trie.text_tokens)[:-1]
     return pa.table(
@@ -163,32 +122,3 @@ def _pack_texts(batches: Batches) -> Batches:
 def _unpack_texts(packed: bytes) -> pa.RecordBatch:
     options = pa.ipc.IpcReadOptions(use_threads=False)
     return pa.ipc.open_stream(packed, options=options).read_next_batch()
-
-
-def _pack_numbers(arrays: Iterator[np.ndarray]) -> list[bytes]:
-    """Each array as one frame with a block per byte plane, in which unused bytes cost nothing."""
-    compressor, frames = zstandard.ZstdCompressor(level=1), []
-    for numbers in arrays:
-        frame = compressor.compressobj(len(numbers) * NUMBER.itemsize)
-        blocks = [
-            frame.compress(plane) + frame.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
-            for plane in to_planes(numbers.astype(NUMBER))
-        ]
-        frames.append(b"".join([*blocks, frame.flush()]))
-    return frames
-
-
-def _unpack_numbers(frames: pa.ChunkedArray) -> list[np.ndarray]:
-    unpacked = map(zstandard.ZstdDecompressor().decompress, frames.to_pylist())
-    return [from_planes(planes, len(planes) // NUMBER.itemsize, NUMBER) for planes in unpacked]
-
-
-@contextmanager
-def _dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
-    """The questions are the job's largest data. Left alone, Spark would keep them for a while."""
-    before = spark.conf.get(SHUFFLE_CLEANUP)
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(SHUFFLE_CLEANUP, before)

@@ -46,11 +46,15 @@ def plain_scores(rows: list[tuple], order: int) -> list[tuple]:
     return results
 
 
-@pytest.mark.parametrize(("order", "batch_bytes"), [(1, 10**7), (3, 20_000), (4, 10**7)])
-def test_scores_match_the_formula_however_texts_are_batched(spark, order, batch_bytes):
+@pytest.mark.parametrize(
+    ("order", "shape"),
+    [(1, {}), (3, {"batch_bytes": 20_000}), (4, {"batch_bytes": 50_000, "max_fan_out": 3})],
+    ids=["one tally", "many tallies", "three levels of tallies"],
+)
+def test_scores_match_the_formula_however_the_work_is_cut(spark, many_partitions, order, shape):
     rows = odd_rows() + [(100 + n, prose(n % 150, n)) for n in range(200)]
     held_out = F.pmod("doc_id", F.lit(4)) == 1
-    scores = score_texts(documents(spark, rows), held_out, order=order, batch_bytes=batch_bytes)
+    scores = score_texts(documents(spark, rows), held_out, order=order, **shape)
     flagged = [(row[0], row[1], (row[0] or 0) % 4 == 1) for row in rows]
     assert rows_of(scores) == bag(*plain_scores(flagged, order))
 
