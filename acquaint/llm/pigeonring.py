@@ -54,7 +54,9 @@ def close_links(
             members = staged(members.select("fingerprint", "agreed").distinct())
         buckets.append(roomy.groupBy(BUCKET).agg(F.collect_list("fingerprint").alias("members")))
     shared = stack(buckets).where(F.size("members") > 1).select("chain", "members")
-    return map_batches(shared, partial(_link, max_distance), LINKS, BUCKET_BATCH_BYTES)
+    # A retried task may pick other links for the same groups. Only a written table makes sure that
+    # later steps don't get some links of one attempt and some of another.
+    return staged(map_batches(shared, partial(_link, max_distance), LINKS, BUCKET_BATCH_BYTES))
 
 
 def ring(agreed: int, segments: int) -> list[int]:
