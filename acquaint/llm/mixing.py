@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from acquaint.llm.documents import WORD, text_of
@@ -71,42 +71,51 @@ def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
 
 def cycled_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """Weights that repeat ``cycle`` over the sources in code point order, with null last."""
-    turn = (F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1) % len(cycle)
-    weight = F.lit([float(value) for value in cycle])[turn]
-    return docs.select("source").distinct().withColumn("weight", weight)
+    sources = docs.select("source").distinct().withColumn("one", F.lit(1))
+    turn = (F.col("position") - 1) % len(cycle)
+    weight = F.lit([float(value) for value in cycle])[turn.cast("int")]
+    numbered = running_totals(sources, [F.asc_nulls_last("source")], "one")
+    return numbered.select("source", weight.alias("weight"))
 
 
 def _source_plans(
     sizes: DataFrame, weights: DataFrame, share: float, max_epochs: float
 ) -> DataFrame:
-    """Each source's target and its documents' expected copies. Windows see one row per source.
-
-    Targets are min(cap, weight * level), at the level where they add up to the budget. Sources fill
-    up in the order of cap / weight. Supposing that just the first k are full gives a level that is
-    too low unless k is right, so the true level is the greatest of these.
-    """
-    key = F.struct("source").alias("key")
+    """Each source's target, its documents' expected copies, and those of all sources before it."""
+    key, weight = F.struct("source").alias("key"), F.col("weight")
     totals = sizes.groupBy(key).agg(F.sum("size").alias("source_size"), F.count("*").alias("docs"))
-    given = weights.where("weight > 0").groupBy(key).agg(F.sum("weight").alias("weight"))
-    weight = F.coalesce(F.col("weight").cast("double"), F.lit(0.0))
+    given = weights.where(weight > 0).groupBy(key).agg(F.sum(weight).cast("double").alias("weight"))
     cap = F.when(weight > 0, F.col("source_size") * float(max_epochs)).otherwise(0.0)
-
-    filling = Window.orderBy(F.try_divide(cap, weight), "key")
-    earlier = filling.rowsBetween(Window.unboundedPreceding, -1)
-    everyone = filling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    budget = F.sum("source_size").over(everyone) * float(share)
-    open_weight = F.sum(weight).over(everyone) - F.zeroifnull(F.sum(weight).over(earlier))
-    level = F.try_divide(budget - F.zeroifnull(F.sum(cap).over(earlier)), open_weight)
+    sources = staged(totals.join(given, "key", "left").fillna(0.0).withColumn("cap", cap))
     rate = F.zeroifnull(F.try_divide("target", "source_size"))
-    expected_before = F.zeroifnull(F.sum(F.col("expected") * F.col("docs")).over(earlier))
-    return (
-        totals.join(given, "key", "left")
-        .withColumns({"level": level, "number": F.row_number().over(filling)})
-        .withColumn("target", F.least(cap, weight * F.max("level").over(everyone)))
+    planned = (
+        sources.withColumn("target", F.least("cap", weight * _words_per_weight(sources, share)))
         .withColumn("expected", (rate * UNITS_PER_COPY).cast("decimal(20,0)"))
-        .withColumn("expected_before", expected_before)
-        .select("key", "number", "source_size", "target", "expected", "expected_before")
+        .withColumn("all_expected", F.col("expected") * F.col("docs"))
     )
+    return running_totals(planned, ["key"], "all_expected").selectExpr(
+        "key",
+        "position AS number",
+        "source_size",
+        "target",
+        "expected",
+        "running_total - all_expected AS expected_before",
+    )
+
+
+def _words_per_weight(sources: DataFrame, share: float) -> float:
+    """Share out what the full sources leave among the others, until no further source fills up."""
+    level, full_before = 0.0, None
+    while True:
+        is_full = F.col("cap") <= F.col("weight") * level
+        full, rest, open_weight = sources.agg(
+            F.count_if(is_full),
+            F.sum("source_size") * float(share) - F.sum(F.when(is_full, F.col("cap")).otherwise(0)),
+            F.sum(F.when(~is_full, F.col("weight"))),
+        ).first()
+        if full == full_before or not open_weight:
+            return level
+        level, full_before = max(level, rest / open_weight), full
 
 
 def _with_source(rows: DataFrame, sources: DataFrame, key: str) -> DataFrame:

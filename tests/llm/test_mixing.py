@@ -47,7 +47,8 @@ def assert_mix_is_right(plan, rows, weights, **options):
 @pytest.fixture(scope="module")
 def rows():
     chance = random.Random(1)
-    sources = chance.choices(["hot", "b", "c", "tiny", "small", None], [60, 20, 15, 1, 3, 9], k=3000)
+    shares = {"hot": 60, "b": 20, "c": 15, "tiny": 1, "small": 3, None: 9}
+    sources = chance.choices(list(shares), shares.values(), k=3000)
     return [(n, "w " * int(chance.paretovariate(1.5)), source) for n, source in enumerate(sources)]
 
 
@@ -73,7 +74,7 @@ def test_unweighted_sources_are_left_out_without_a_broadcast(spark, rows, monkey
 
 def test_odd_rows_are_emitted_as_planned_with_all_their_columns(odd_docs):
     weights = cycled_weights(odd_docs, [1, 2, 3])
-    in_order = ["", "Z", "a", "b", "é", "￿", "😀", None]
+    in_order = ["", "Z", "a", "b", "é", "\uffff", "😀", None]
     plan = staged(plan_mix(odd_docs, weights))
     assert_mix_is_right(plan, odd_rows(), dict(zip(in_order, [1, 2, 3] * 3)))
     copies = {(row.doc_id, row.source): row.copies for row in plan.collect()}
