@@ -1,10 +1,15 @@
 """From raw documents to training shards: filter, deduplicate, decontaminate, mix and shard.
 
 Each stage takes a session, the documents that the stage before kept, and the folder of tables. Its
-result is written as Parquet to the shared folder and read again, so a lost executor never costs
-more than a part of one stage.
+result is written as Parquet and read again, so a lost executor never costs more than a part of one
+stage, and what each stage removed can be looked at afterwards.
+
+Every stage reads whole texts and gives no rows for an empty table. All but the last return their
+input's columns, whatever these are called.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from acquaint.llm.decontamination import drop_leaks
@@ -12,32 +17,48 @@ from acquaint.llm.mixing import apply_mix, cycled_weights, plan_mix
 from acquaint.llm.quality import drop_low_quality
 from acquaint.llm.reports import SOURCE_WEIGHTS, deal_into_shards, read_documents, read_test_items
 from acquaint.llm.simhash import drop_near_duplicates
-from acquaint.sources.workspace import staged
+from acquaint.session import build_session
+from acquaint.sources.workspace import fresh_folder
 
 
 def keep_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that no quality rule rejects."""
+    """The rows that no quality rule rejects. Null and empty texts go; repeated rows stay."""
     return drop_low_quality(docs)
 
 
 def keep_originals(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each group of near duplicates."""
+    """Of each group of near duplicates, one row with the smallest ``doc_id``.
+
+    Null and empty texts are copies of each other, and so are repeated rows. Of rows with the same
+    id, or without one, the smallest text stays.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that give away no item of the folder's benchmark."""
+    """The documents that give away no item of the folder's benchmark.
+
+    Null and empty texts stay. Rows with the same id, or without one, stay or go together.
+    """
     return drop_leaks(docs, read_test_items(spark, sf_dir))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as the mix takes it. Copies keep their ``doc_id``."""
+    """Each document as often as the mix takes it. Copies keep their ``doc_id``.
+
+    A null text has no words, and null is the last source. Repeated rows are taken equally often.
+    """
     return apply_mix(docs, plan_mix(docs, cycled_weights(docs, SOURCE_WEIGHTS)))
 
 
-def write_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Deal the documents into shards of equal bytes, and list the shard and slot of each."""
-    return deal_into_shards(docs)
+def write_shards(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Deal the documents into shards of equal bytes, and list the shard and slot of each.
+
+    Every row gets a slot of its own, also a repeated one or one with nulls.
+    """
+    return deal_into_shards(docs, output_dir)
 
 
 STAGES = [
@@ -49,9 +70,31 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``, and return the last one's result."""
+def run(spark: SparkSession, sf_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's ``documents``, and return the last one's result.
+
+    Each result goes to a new folder of its stage's name in ``output_dir``, by default in Spark's
+    checkpoint folder. ``shards/shards.json`` there lists each shard's files; those that needed no
+    rewriting are in ``mixing``.
+    """
+    output_dir = output_dir or fresh_folder(spark, "corpus")
     docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        options = {"output_dir": f"{output_dir}/shards"} if stage is write_shards else {}
+        result = stage(spark, docs, sf_dir, **options)
+        result.write.parquet(f"{output_dir}/{name}")
+        docs = spark.read.schema(result.schema).parquet(f"{output_dir}/{name}")
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output_dir", help="a new folder that all executors reach")
+    options = parser.parse_args()
+    placed = run(build_session(), options.data_dir, output_dir=options.output_dir)
+    print(f"{placed.count()} documents are in the files of {options.output_dir}/shards/shards.json")
+
+
+if __name__ == "__main__":
+    main()
