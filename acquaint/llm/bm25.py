@@ -1,8 +1,8 @@
 """BM25 weights for the terms of test items."""
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from numpy import ndarray
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,7 +15,7 @@ K1 = 1.2
 B = 0.75
 
 
-def split_terms(texts: pa.Array) -> tuple[pa.Array, ndarray]:
+def split_terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The lower-cased runs of letters and digits of all texts, and how many each text has."""
     return split_words(pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM\pN\s]+", " "))
 
@@ -32,9 +32,8 @@ def weigh_items(items: DataFrame, segment_terms: int) -> DataFrame:
     columns = f"item_id {id_type}, question array<string>, answer array<string>"
     terms = F.concat("question", "answer")
     split = map_batches(items.select("item_id", *texts), _split_items, columns)
-    numbered = staged(
-        split.where(F.size(terms) > 0).distinct().withColumn("item", F.monotonically_increasing_id())
-    )
+    distinct = split.where(F.size(terms) > 0).distinct()
+    numbered = staged(distinct.withColumn("item", F.monotonically_increasing_id()))
     segment = F.expr(f"at * ceil(size / {segment_terms}) div size").alias("segment")
     occurrences = numbered.select(
         "item", F.size(terms).alias("size"), F.posexplode(terms).alias("at", "term")

@@ -1,4 +1,4 @@
-"""Conversations as training examples: one text, its token ids, and a mask of what is to be learnt."""
+"""Conversations as training examples: one text, its token ids, and a mask of what to learn."""
 
 from collections.abc import Collection
 from functools import lru_cache, partial

@@ -76,9 +76,10 @@ def find_leaks(
     columns = {"doc_id": "bigint", "item_id": id_type, **FINDINGS}
     schema = ", ".join(f"{name} {kind}" for name, kind in columns.items())
 
-    found = [lookup_table(docs.sparkSession, [], schema)]
+    spark = docs.sparkSession
+    found = [lookup_table(spark, [], schema)]
     for (number,) in parts.select("part").distinct().collect():
-        indexed = docs.sparkSession.sparkContext.broadcast(parts.where(f"part = {number}").toArrow())
+        indexed = spark.sparkContext.broadcast(parts.where(f"part = {number}").toArrow())
         search = partial(_search, indexed, rule)
         found.append(staged(map_batches(ids_and_texts(docs), search, schema)))
         indexed.destroy()

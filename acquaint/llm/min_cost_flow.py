@@ -17,9 +17,7 @@ class Arc:
     cost: int = 0
 
 
-def cheapest_routes(
-    arcs: Iterable[Arc], source: Node, sink: Node
-) -> list[tuple[list[Node], int]]:
+def cheapest_routes(arcs: Iterable[Arc], source: Node, sink: Node) -> list[tuple[list[Node], int]]:
     """The cheapest maximum flow, as routes between ``source`` and ``sink`` with their amounts.
 
     Every cycle must have a positive cost. Each search for distances is followed by filling all
@@ -43,7 +41,7 @@ def cheapest_routes(
 
 
 def _beyond(distance: tuple[int, int], arc: Arc) -> tuple[int, int]:
-    """A distance is a cost and then a number of arcs, so that shortest paths never go in circles."""
+    """A distance is a cost and then a number of arcs, so shortest paths never go in circles."""
     return distance[0] + arc.cost, distance[1] + 1
 
 

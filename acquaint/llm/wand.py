@@ -101,7 +101,7 @@ class InvertedIndex:
                     yield first + query, entry, score
 
     def live_blocks(self, queries: np.ndarray) -> np.ndarray:
-        """For each row of distinct terms and each block, whether an entry there may score enough."""
+        """For each row of distinct terms and each block, whether an entry may score enough."""
         known = queries < self.n_terms
         terms = queries[known]
         counts = self._cell_counts[terms]

@@ -37,7 +37,7 @@ def odd_rows() -> list[tuple]:
         (2, "", None),
         (3, " \t\r\n\x0b\x0c", ""),
         (4, "One", "é"),
-        (5, "\nÉCOLE École\x1cx\x85y 😀 é İ K\x00 <|endoftext|> it's 'S.\r\n", "b"),
+        (5, "\nÉCOLE\u00a0École\x1cx\x85y 😀 e\u0301 İ K\x00 <|endoftext|> it's 'S.\r\n", "b"),
         (6, prose("long", LONG_WORDS), "b"),
         repeated,
         repeated,
@@ -46,7 +46,7 @@ def odd_rows() -> list[tuple]:
         (9, "x" * 200_000, "Z"),
         (None, prose("no id", 25), None),
         (-(2**63), prose("lowest", 20), "😀"),
-        (2**63 - 1, prose("highest", 20), "￿"),
+        (2**63 - 1, prose("highest", 20), "\uffff"),
     ]
 
 

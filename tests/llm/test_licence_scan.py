@@ -8,13 +8,13 @@ from tests.llm.corpus import LONG_WORDS, documents, odd_rows, prose
 from tests.support import bag, final_plan
 
 MIT = [
-    "Permission is hereby granted, free of charge, to any person\nobtaining a copy of this software.",
+    "Permission is hereby granted, free of charge, to any person\nobtaining a copy of it.",
     "The above copyright notice and this permission notice shall be\nincluded in all copies.",
     'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND.',
 ]
 BSD = [
     "Copyright (c) 2020 Ann Example. All rights reserved.",
-    "Redistribution and use in source and binary forms, with or without\nmodification, are allowed:",
+    "Redistribution and use in source and binary forms, with or without\nmodification, are free:",
     "1. Redistributions of source code must retain the above copyright notice.",
     "2. Redistributions in binary form must reproduce the above copyright notice.",
     "3. Neither name may be used to endorse or promote products derived from this software.",
@@ -46,13 +46,13 @@ def test_licences_are_told_by_their_sentences_and_their_order(spark):
         GNU.format("Lesser General", "2.1"): ("copyleft", "LGPL-2.1"),
         "It is licensed under the GNU General Public License, version 3.": ("copyleft", "GPL-3.0"),
         "Released under GPLv3+": ("copyleft", "GPL-3.0"),
-        "It is subject to the terms of the Mozilla Public License, v. 2.0.": ("copyleft", "MPL-2.0"),
+        "Subject to the terms of the Mozilla Public License, v. 2.0.": ("copyleft", "MPL-2.0"),
         "// SPDX-License-Identifier: Apache-2.0": ("permissive", "Apache-2.0"),
         "LICENCED | UNDER | THE | APACHE | LICENCE, | VERSION | 2.0.": ("permissive", "Apache-2.0"),
         "Licensed under CC BY 4.0.": ("permissive", "CC-BY"),
         "Licensed under CC BY-NC 4.0.": ("restricted", "CC-BY-NC"),
         "Licensed under CC BY-NC-SA 4.0.": ("restricted", "CC-BY-NC-SA"),
-        f"{' '.join(MIT)} Images: all rights reserved": ("proprietary", "MIT", "All-Rights-Reserved"),
+        f"{' '.join(MIT)} Art: all rights reserved": ("proprietary", "MIT", "All-Rights-Reserved"),
         f"{prose(2, LONG_WORDS)}\nReleased under the MIT License." * 2: ("permissive", "MIT"),
         "This is not licensed under the MIT License.": ("unknown",),
         "They studied software under a tree at MIT.": ("none",),

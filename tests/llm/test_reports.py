@@ -10,8 +10,8 @@ from xxhash import xxh64_hexdigest
 
 import corpus_pipeline
 from acquaint.llm import reports
+from acquaint.llm.shards import Shards
 from acquaint.llm.tokenizing import tokenizer_file
-from acquaint.sources.workspace import staged
 from tests.llm.corpus import prose
 from tests.support import add_file, bag, rows_of
 
@@ -71,7 +71,7 @@ def test_quality_rules_agree_with_the_labels_of_the_sample(spark, sample_dir):
     assert set(outcomes) == {(1, True), (0, False)}
 
 
-def test_each_stage_of_the_pipeline_removes_its_own_faults(spark, data_dir, monkeypatch):
+def test_each_stage_of_the_pipeline_removes_its_own_faults(spark, data_dir, output_dir):
     item = prose("item", 30)
     clean = [(n, prose(n, 100), "large" if n % 4 else "small") for n in range(200)]
     junk = [(200, "### " * 50, "large"), (201, None, "large")]
@@ -80,14 +80,8 @@ def test_each_stage_of_the_pipeline_removes_its_own_faults(spark, data_dir, monk
     add_documents(data_dir, clean + junk + copies + leak)
     add_file(data_dir, "benchmark", pa.table({"item_id": [1], "text": [item]}))
 
-    results = []
-
-    def recorded(rows):
-        results.append(staged(rows))
-        return results[-1]
-
-    monkeypatch.setattr(corpus_pipeline, "staged", recorded)
-    shards = corpus_pipeline.run(spark, data_dir)
+    shards = corpus_pipeline.run(spark, data_dir, output_dir=output_dir)
+    results = [spark.read.parquet(f"{output_dir}/{name}") for name, _ in corpus_pipeline.STAGES]
     filtered, deduplicated, decontaminated, mixed, _ = results
     assert rows_of(filtered) == bag(*clean, *copies, *leak)
     assert rows_of(deduplicated) == bag(*clean, *leak)
@@ -97,3 +91,22 @@ def test_each_stage_of_the_pipeline_removes_its_own_faults(spark, data_dir, monk
     assert (taken["large",], taken["small",]) == pytest.approx((200 / 3, 400 / 3), abs=1)
     assert rows_of(shards, "doc_id") == rows_of(mixed, "doc_id")
     assert len(rows_of(shards, "shard")) == reports.SHARD_COUNT
+    stored = Shards.load(spark, f"{output_dir}/shards").read()
+    assert rows_of(stored, *mixed.columns) == rows_of(mixed)
+
+
+def test_pipeline_takes_odd_rows_and_columns(spark, data_dir, output_dir, odd_docs):
+    odd_docs.write.parquet(f"{data_dir}/documents.parquet")
+    items = {"item_id": [1, None], "text": [None, prose("lowest", 20)]}
+    add_file(data_dir, "benchmark", pa.table(items))
+    placed = corpus_pipeline.run(spark, data_dir, output_dir=output_dir)
+    clean, mixed = (spark.read.parquet(f"{output_dir}/{n}") for n in ("decontamination", "mixing"))
+    assert rows_of(clean, "doc_id") == bag((6,), (7,), (8,), (None,), (2**63 - 1,))
+    assert mixed.columns == odd_docs.columns
+    assert rows_of(placed, "doc_id") == rows_of(mixed, "doc_id")
+
+
+def test_pipeline_takes_an_empty_table(spark, data_dir, no_docs):
+    no_docs.write.parquet(f"{data_dir}/documents.parquet")
+    add_file(data_dir, "benchmark", pa.table({"item_id": [1], "text": ["a test"]}))
+    assert corpus_pipeline.run(spark, data_dir).collect() == []

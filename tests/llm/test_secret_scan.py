@@ -50,8 +50,9 @@ def test_sliding_counts_give_the_entropy_of_the_best_window(spark, window):
 
 def test_spans_match_brute_force_in_code_points(spark):
     chance = random.Random(1)
-    pieces = ["Token", "API_KEY", "apikey", "passwd", "ſecret", "toKen", "=", " : ", '"', "'"]
-    pieces += ["AKIA", "ZQ7X4M2P", "0a1b2c3d4e5f", "9876fedcba", "abc", RANDOM_KEY[:15], *" \n😀é"]
+    pieces = ["Token", "API_KEY", "apikey", "passwd", "ſecret", "to\u212aen", "=", " : "]
+    pieces += ["AKIA", "ZQ7X4M2P", "0a1b2c3d4e5f", "9876fedcba", "abc", RANDOM_KEY[:15]]
+    pieces += "\"' \n😀é"
     texts = ["".join(chance.choices(pieces, k=number % 40)) for number in range(3000)]
     texts += ["token=token = abcdefgh", "😀 token=abcdef " * 20_000, "a" * 5000 + RANDOM_KEY]
     texts += [f"{'AKIA' + 'Z' * (15 + more)} {'f' * (23 + more)}" for more in (0, 1)]
