@@ -15,7 +15,8 @@ WITH points AS (
          OR plan_code IS DISTINCT FROM lag(plan_code) OVER w
 ), ended AS (
     SELECT *,
-           lead(valid_from) OVER (PARTITION BY account_id ORDER BY valid_from NULLS FIRST) AS valid_to
+           lead(valid_from) OVER (PARTITION BY account_id ORDER BY valid_from NULLS FIRST)
+               AS valid_to
     FROM changes
 )
 SELECT account_id,

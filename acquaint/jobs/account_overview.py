@@ -39,7 +39,7 @@ def account_overview(
     receipt, and ``longest_streak`` is the most days in a row with one. ``top_category`` has the
     highest revenue; of equal ones it is the first by code point.
 
-    A rerun replaces the rows in one step. SQL finds them under the name ``view`` in Spark's catalog.
+    A rerun replaces the rows in one step. SQL finds them in Spark's catalog, as ``view``.
     """
     overview = (
         _origins(spark, data_dir)
@@ -72,10 +72,10 @@ def _activity(spark: SparkSession, data_dir: str) -> DataFrame:
         .count()
         .withColumn("streak", F.unix_date("day") - number)
         .groupBy("account_id", "streak")
-        .agg(F.sum("count").alias("events"), F.min("day").alias("first"), F.max("day").alias("last"))
+        .agg(F.sum("count").alias("count"), F.min("day").alias("first"), F.max("day").alias("last"))
         .groupBy("account_id")
         .agg(
-            F.sum("events").alias("event_count"),
+            F.sum("count").alias("event_count"),
             F.min("first").alias("first_day"),
             F.max("last").alias("last_day"),
             F.max(F.datediff("last", "first") + 1).alias("longest_streak"),

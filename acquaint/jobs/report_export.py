@@ -28,7 +28,7 @@ def report_export(
     The files are UTF-8 with a header line, and every value survives them: line breaks, quotes,
     outer spaces, microseconds, and the difference between null and the empty text.
 
-    Each run ends by publishing ``export-<number>.txt`` in ``output_dir``, which names its CSV files,
+    Each run ends by writing ``export-<number>.txt`` in ``output_dir``, which names its CSV files,
     one on each line. The list with the highest number is the export. So a rerun takes the earlier
     one's place in one step, and deletes no file that somebody may still be reading.
     """

@@ -24,7 +24,7 @@ def study_extract(
     An account is chosen by the SHA-256 of the seed and its id, so a higher ``percent`` only adds
     rows. An event or payment without an account goes by its own id. The copy also has all revisions
     of a chosen payment, every account that a copied row names, with its chain of referrers, and all
-    products and channels. It goes into the empty folder ``output_dir``, which is then a data folder.
+    products and channels. It goes into the empty ``output_dir``, which is then a data folder.
     """
     if not 0 <= percent <= 100:
         raise ValueError("percent is from 0 to 100")

@@ -7,5 +7,7 @@ from importlib import resources
 def plain_sql(report: Callable) -> str | None:
     """A DuckDB query for what the report returns by default; none for estimates and models."""
     package = report.__module__.rpartition(".")[0]
+    if not package:
+        return None
     file = resources.files(package) / f"{report.__name__}.duckdb.sql"
     return file.read_text(encoding="utf-8") if file.is_file() else None

@@ -49,7 +49,7 @@ class LayeredTable(StoredTable):
         self.append(self._as_layer(rows), progress)
 
     def read(self, partitions: Iterable | None = None, version: int | None = None) -> DataFrame:
-        """The rows that no later layer hides. Only the upper layers are compared with each other."""
+        """The rows that no later layer hides. Only upper layers are compared with each other."""
         commit = self.commit(version)
         folders = set(commit.folders(partitions))
         upper = folders - {own[0] for own in commit.partitions.values()}

@@ -80,7 +80,8 @@ class HourlyActivity:
 
     def __init__(self, spark: SparkSession, output_dir: str):
         def by_day(name: str, columns: dict[str, str], *order: str) -> StoredTable:
-            return StoredTable(spark, f"{output_dir}/{name}", columns, ["day_slot"], cluster_by=order)
+            path = f"{output_dir}/{name}"
+            return StoredTable(spark, path, columns, ["day_slot"], cluster_by=order)
 
         self.seen = by_day("seen_events", SEEN_COLUMNS, "hour_number", "event_id")
         self.figures = by_day("hourly_figures", FIGURE_COLUMNS, "hour_start")
@@ -92,8 +93,8 @@ class HourlyActivity:
         comes again before that version has moved on, it is already counted; if later, none of its
         events is new.
         """
-        day = F.unix_date(day_of("hour_start"))
-        places = {"hour_number": day * 24 + F.hour("hour_start"), "day_slot": F.pmod(day, DAY_SLOTS)}
+        day, hour = F.unix_date(day_of("hour_start")), F.hour("hour_start")
+        places = {"hour_number": day * 24 + hour, "day_slot": F.pmod(day, DAY_SLOTS)}
         batch = staged(deliveries.distinct().withColumns(places))
         spans = batch.groupBy("day_slot").agg(F.min("hour_number"), F.max("hour_number")).collect()
         if not spans:

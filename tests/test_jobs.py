@@ -74,8 +74,9 @@ class TestExport:
         assert rows_of(listing, "payment_id") == bag((2,))
         assert months() == ["month_start=2024-02-01"]
 
-    def test_plain_reader_finds_each_paid_payment_once_after_a_rerun(self, spark, data_dir, tmp_path):
-        add_rows(data_dir, payments=[payment(1), payment(2), payment(3, 1, "2024-02-29")], products=[])
+    def test_plain_reader_finds_each_payment_once_after_a_rerun(self, spark, data_dir, tmp_path):
+        paid = [payment(1), payment(2), payment(3, created_at="2024-02-29")]
+        add_rows(data_dir, payments=paid, products=[])
         report_export(spark, data_dir, output_dir=str(tmp_path))
         add_rows(data_dir, payments=[payment(1, revision=2, pay_status="refunded")])
         report_export(spark, data_dir, output_dir=str(tmp_path))
@@ -212,7 +213,10 @@ class TestAccountHistory:
             (1, None, apr, "free"), (2, may, None, None)
         )
         assert after(update(5, 1, feb, "plus", received_at="2024-06-01")) == bag(
-            (1, None, feb, "free"), (2, feb, mar, "plus"), (3, mar, apr, "free"), (4, may, None, None)
+            (1, None, feb, "free"),
+            (2, feb, mar, "plus"),
+            (3, mar, apr, "free"),
+            (4, may, None, None),
         )
 
     def test_order_batching_and_repetition_do_not_matter(self, spark, awkward_dir, tmp_path):
@@ -270,7 +274,7 @@ class TestStudyExtract:
             ("products", 5, 1),
         )
 
-    def test_full_copy_equals_its_source_and_is_not_overwritten(self, spark, awkward_dir, output_dir):
+    def test_full_copy_is_exact_and_never_overwritten(self, spark, awkward_dir, output_dir):
         study_extract(spark, awkward_dir, output_dir=output_dir, percent=100)
         for name in SERVICE_TABLES:
             copy, source = (read_table(spark, folder, name) for folder in (output_dir, awkward_dir))

@@ -123,7 +123,8 @@ def test_many_layers_are_put_together_without_their_hidden_rows(spark, output_di
     for number in (1, 2, 3):
         table.merge(spark.sql(f"VALUES (0, {number}), ({number}, 1) AS changes (id, version)"))
     (folder,) = table.paths()
-    assert rows_of(spark.read.parquet(folder), "id", "version") == bag((0, 3), (1, 1), (2, 1), (3, 1))
+    in_files = rows_of(spark.read.parquet(folder), "id", "version")
+    assert in_files == bag((0, 3), (1, 1), (2, 1), (3, 1))
 
 
 def session_on(master: str, checkpoint_setting: str | None) -> Mock:

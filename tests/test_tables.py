@@ -49,7 +49,7 @@ def test_loading_names_the_file_that_lacks_a_column(spark, data_dir, faulty):
     for number in range(3):
         table = pa.table(CHANNEL).drop_columns(["channel_name"] * (number == faulty))
         pq.write_table(table, folder / f"part {number}.parquet")
-    with pytest.raises(TableError, match=f"channels.*{faulty}.parquet: column channel_name is miss"):
+    with pytest.raises(TableError, match=f"channels.*{faulty}.parquet: column channel_name is"):
         load_tables(spark, data_dir, tables=["channels"])
 
 

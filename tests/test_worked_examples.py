@@ -116,7 +116,8 @@ class TestActivity:
 
     def test_census_counts_the_last_type_of_each_top_level_name(self, given, report):
         # The cut-off payload is made up for the test.
-        payloads = ['{"n":1,"a.b":{"n":[]}}', '{"n":"x","\\u006e":2,"N":null}', '{"n":"3"}', '{"n":4']
+        payloads = ['{"n":1,"a.b":{"n":[]}}', '{"n":"x","\\u006e":2,"N":null}', '{"n":"3"}']
+        payloads.append('{"n":4')
         log = [event(n, 1, f"2024-0{n}-01", payload=text) for n, text in enumerate(payloads, 1)]
         given(activity_log=log * 2)
         first, second, third = (at(str(month)) for month in (JAN, FEB, MAR))
