@@ -4,16 +4,17 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date, datetime
 from decimal import Decimal
+from itertools import chain
 from typing import get_args
 
 from pyspark.errors import PySparkException
 from pyspark.logger import PySparkLogger
 from pyspark.sql import DataFrame, SparkSession
 
-from acquaint.catalog import REPORTS, TOPICS
+from acquaint.catalog import TOPICS
 from acquaint.plans.profiling.table_diff import diff_tables
 from acquaint.session import build_session
 from acquaint.sources.commits import CommitLog
@@ -30,11 +31,15 @@ PARAMETER_TYPES = {
 }
 
 
-def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one command and return its exit status."""
-    options = _parser().parse_args(arguments)
+def main(
+    arguments: Sequence[str] | None = None,
+    spark: SparkSession | None = None,
+    topics: Mapping[str, Sequence[Callable]] = TOPICS,
+) -> int:
+    """Run one command and return its exit status. ``topics`` has the reports on offer."""
+    options = _parser(chain.from_iterable(topics.values())).parse_args(arguments)
     if options.command == "list":
-        for topic, reports in TOPICS.items():
+        for topic, reports in topics.items():
             print(topic, *[f"  {r.__name__:<26} {_summary(r)}" for r in reports], sep="\n")
         return 0
     _set_up_logging()
@@ -73,7 +78,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     if options.command == "diff":
         old, new = spark.read.parquet(options.old), spark.read.parquet(options.new)
         return diff_tables(old, new, options.key, options.columns)
-    report = REPORTS[options.command]
+    report = options.report
     keywords = {}
     for keyword in _keywords(report):
         value = getattr(options, keyword.name)
@@ -89,7 +94,7 @@ def _deliver(rows: DataFrame, options: argparse.Namespace) -> None:
         rows.show(options.show, truncate=False)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(reports: Iterable[Callable]) -> argparse.ArgumentParser:
     on_spark = argparse.ArgumentParser(add_help=False)
     on_spark.add_argument("--master", help="the Spark master, if spark-submit doesn't set it")
     on_spark.add_argument(
@@ -124,14 +129,15 @@ def _parser() -> argparse.ArgumentParser:
     folders = commands.add_parser("folders", parents=[on_spark], help="Locate a stored table.")
     folders.add_argument("table_dir", help="the folder with the table's data/ and commits/")
     folders.add_argument("--unused", action="store_true", help="list what may be removed instead")
-    for name, report in REPORTS.items():
+    for report in reports:
         command = commands.add_parser(
-            name,
+            report.__name__,
             parents=[shared],
             help=_summary(report),
             description=inspect.getdoc(report),
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
+        command.set_defaults(report=report)
         for keyword in _keywords(report):
             command.add_argument(f"--{keyword.name.replace('_', '-')}", **_option(keyword))
     return parser
