@@ -1,13 +1,14 @@
 """The corpus operators applied to a folder of tables, each as a function of a session and a folder.
 
-The folder holds ``documents`` (``doc_id``, ``text``, ``source``) and ``benchmark`` (``item_id``,
-``text``). Reports on files that an operator writes are read back from those files, so their digests
-can be held against the source.
+The folder holds ``documents`` (``doc_id``, ``text``, ``source``), ``benchmark`` (``item_id``,
+``text``) and ``conversations`` (``conv_id``, ``turn``, ``role``, ``text``). Reports on files that
+an operator writes are read back from those files, so their digests can be held against the source.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from acquaint.llm.chat import format_conversations
 from acquaint.llm.decontamination import as_completions, find_leaks
 from acquaint.llm.documents import text_of
 from acquaint.llm.licence_scan import find_licences
@@ -26,6 +27,8 @@ from acquaint.sources.workspace import fresh_folder
 
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
+# Chats need a tokenizer that keeps case and white space.
+CHAT_TOKENIZER = "byte_bpe_50k.json"
 SHARD_COUNT = 40
 SOURCE_WEIGHTS = (1, 2, 3)
 FOLDS, HELD_OUT_FOLD = 5, 1
@@ -140,6 +143,14 @@ def licence_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.withColumns({n: F.concat_ws(",", n) for n in ("licences", "sentence_ids")})
 
 
+def chat_examples(
+    spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Each conversation as one text, with its token ids and a mask over the assistant's turns."""
+    turns = read_table(spark, data_dir, "conversations")
+    return format_conversations(turns, tokenizer_file(CHAT_TOKENIZER, tokenizer_dir))
+
+
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log-probability under a trigram model of four fifths of the documents."""
     fold = F.crc32(F.col("doc_id").cast("string")) % FOLDS

@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from hashlib import sha256
 from itertools import compress
 from pathlib import Path
 
@@ -11,10 +12,12 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from acquaint.llm.chat import chat_tokenizer, format_conversations, overlap_mask
+from acquaint.llm.chat_audit import audit_examples
 from acquaint.llm.chat_template import END, MARKS, Turn, escape, parse, render
 from acquaint.llm.tokenizing import tokenizer_file
 from acquaint.sources.workspace import staged
 from tests.llm.corpus import LONG_WORDS, prose
+from tests.support import bag, rows_of
 
 PIECES = [*MARKS, "<|endoftext|>", "<\\|", *"<|>\\ \n\n😀é\x00", "assistant", "word"]
 TEXTS = st.lists(st.sampled_from(PIECES), max_size=8).map("".join)
@@ -81,6 +84,22 @@ def test_mask_covers_exactly_the_assistants_texts(spark, tokenizer_path, max_tur
         assert tokenizer.decode(masked, skip_special_tokens=False) == "".join(learnt)
 
 
+@pytest.mark.parametrize("max_turns", [1000, 2], ids=["whole", "in parts"])
+def test_audit_reads_back_the_turns_and_the_learnt_text(spark, tokenizer_path, max_turns):
+    def digest(text: str) -> str:
+        return sha256(text.encode()).hexdigest()
+
+    said = [("user", END), ("assistant", "😀 <"), ("assistant", "\\|"), ("assistant", f" {END}")]
+    rows = [(1, turn, *own) for turn, own in enumerate(said)] + [(None, None, None, None)]
+    options = {"max_turns": max_turns, "learn_end_mark": False}
+    examples = format_conversations(spark.createDataFrame(rows, COLUMNS), tokenizer_path, **options)
+    whole, learnt = "".join(f"{role}\n{text}\n" for role, text in said), f"😀 <\\| {END}"
+    found = audit_examples(examples, tokenizer_path).drop("formatted_chars", "n_tokens")
+    assert rows_of(found) == bag(
+        (1, 4, digest(whole), len(learnt), digest(learnt)), (None, 1, digest("\n\n"), 0, digest(""))
+    )
+
+
 def test_control_token_that_a_text_could_spell_is_refused(spark, tokenizer_path, tmp_path):
     definition = Path(tokenizer_path).read_text(encoding="utf-8").replace("<|endoftext|>", "</s>")
     (tmp_path / "other.json").write_text(definition, encoding="utf-8")

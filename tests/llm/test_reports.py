@@ -9,7 +9,9 @@ from tokenizers import Tokenizer
 from xxhash import xxh64_hexdigest
 
 import corpus_pipeline
+from acquaint.cli import main
 from acquaint.llm import reports
+from acquaint.llm.__main__ import TOPICS
 from acquaint.llm.shards import Shards
 from acquaint.llm.tokenizing import tokenizer_file
 from tests.llm.corpus import prose
@@ -58,6 +60,10 @@ class TestReports:
             (1, 0, 0, 0, sha256(b"").hexdigest(), ""),
         )
 
+    def test_reports_are_commands(self, spark, data_dir, capsys):
+        assert main(["secret_findings", data_dir], spark, TOPICS) == 0
+        assert "|assign:2:20|" in capsys.readouterr().out
+
     def test_one_fifth_is_held_out_by_the_checksum_of_its_id(self, spark, data_dir):
         add_documents(data_dir, [(number, "word", "web") for number in range(-20, 0)])
         found = rows_of(reports.language_model_scores(spark, data_dir), "doc_id", "held_out")
