@@ -5,8 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from acquaint.sources.workspace import staged
-
 ROWS_PER_SLICE = 50_000
 # The most rows of one key that Spark's windows, by default, work through without a spill buffer.
 WINDOW_ROWS_IN_MEMORY = 4096
@@ -40,10 +38,12 @@ def split_hot(rows: DataFrame, key: str, hot_above: int) -> tuple[DataFrame, Dat
     that finding them doesn't take a shuffle of all keys.
     """
     share = min(1.0, SIGHTINGS / hot_above)
-    hot = staged(hot_keys(rows.select(key).sample(share, seed=0), [key], round(share * hot_above)))
-    if hot.isEmpty():
+    sample = rows.select(F.col(key).alias("_hot")).sample(share, seed=0)
+    # Fetched once, so that both parts go by the same list. It has at most MAX_HOT_KEYS rows.
+    hot = hot_keys(sample, ["_hot"], round(share * hot_above)).toArrow()
+    if not hot.num_rows:
         return rows, None
-    listed = F.broadcast(hot.select(F.col(key).alias("_hot")))
+    listed = F.broadcast(rows.sparkSession.createDataFrame(hot))
     is_hot = F.col(key).eqNullSafe(F.col("_hot"))
     return rows.join(listed, is_hot, "left_anti"), rows.join(listed, is_hot, "left_semi")
 
