@@ -1 +1 @@
-"""Batch jobs that store their results. Each can be stopped and run again at any moment."""
+"""Batch jobs that store their results. Stopping one never damages an earlier result."""

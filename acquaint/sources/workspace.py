@@ -2,12 +2,18 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from acquaint.sources.files import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_staged_in_step: ContextVar[list[str]] = ContextVar("staged_in_step")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``.
@@ -44,5 +50,19 @@ def staged(rows: DataFrame, write_options: Mapping[str, str] | None = None) -> D
     checkpoint hands on the old size estimate, which in a loop of joins grows without bound.
     """
     path = fresh_folder(rows.sparkSession, "staged")
+    _staged_in_step.get([]).append(path)
     rows.write.options(**(write_options or {})).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def tidy_step(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that the block itself has staged, so that an endless job fills no disk."""
+    token = _staged_in_step.set(paths := [])
+    try:
+        yield
+    finally:
+        _staged_in_step.reset(token)
+    for path in paths:
+        folder, _, name = path.rpartition("/")
+        Folder(spark, folder).remove(name)

@@ -4,6 +4,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from acquaint.sources.workspace import tidy_step
+
 
 def run_feed(
     stream: DataFrame,
@@ -17,7 +19,12 @@ def run_feed(
     stopped. Progress is saved under ``output_dir``. After a stop Spark hands over the unfinished
     batch again, so ``apply_batch`` must be safe to repeat.
     """
-    writer = stream.writeStream.foreachBatch(lambda batch, _: apply_batch(batch))
+
+    def apply_tidily(batch: DataFrame, _: int) -> None:
+        with tidy_step(stream.sparkSession):
+            apply_batch(batch)
+
+    writer = stream.writeStream.foreachBatch(apply_tidily)
     if poll_seconds is None:
         writer = writer.trigger(availableNow=True)
     else:

@@ -1,6 +1,7 @@
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, timedelta
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from acquaint.sources import stored
 from acquaint.sources.schemas import SCHEMAS
+from acquaint.sources.workspace import fresh_folder, staged
 from acquaint.streaming import hourly_activity
 from acquaint.streaming.hourly_activity import HourlyActivity, stream_hourly_activity
 from acquaint.streaming.payment_totals import PaymentTotals, stream_payment_totals
@@ -115,6 +117,15 @@ def test_restart_without_new_files_writes_nothing(spark, data_dir, output_dir):
     assert PaymentTotals(spark, output_dir).payments.commit().version == 1
 
 
+def test_stream_removes_its_own_staged_tables_and_no_others(spark, data_dir, output_dir):
+    staged(spark.range(1))
+    workspace = Path(fresh_folder(spark, "trial").removeprefix("file:")).parent
+    before = set(workspace.iterdir())
+    add_rows(data_dir, payments=[payment(1)])
+    assert stream_payment_totals(spark, data_dir, output_dir=output_dir).count() == 1
+    assert set(workspace.iterdir()) == before
+
+
 def test_running_stream_picks_up_files_as_they_arrive(spark, tmp_path, output_dir):
     (tmp_path / "payments.parquet").mkdir()
     totals = PaymentTotals(spark, output_dir).totals
