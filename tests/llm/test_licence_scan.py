@@ -1,5 +1,6 @@
 """The notices are shortened, and their authors are made up."""
 
+import random
 import re
 
 from acquaint.llm.licence_rules import RULES, SENTENCES
@@ -62,6 +63,32 @@ def test_licences_are_told_by_their_sentences_and_their_order(spark):
     assert found[5].sentence_ids == ["mit_grant", "mit_notice", "unknown", "as_is"]
 
 
+def test_random_runs_of_sentences_match_a_plain_search_for_each_rule(spark):
+    bsd = ["rights_reserved", "bsd_grant", "bsd_source", "bsd_binary", "bsd_endorsement", "as_is"]
+    mit = ["mit_grant", "mit_notice", "as_is"]
+    others = {"under_ISC": "Released under the ISC licence.", "unknown": "Ask for permission."}
+    wording = dict(zip(bsd + mit, BSD + MIT)) | others
+
+    def plain_licences(ids: list[str]) -> list[str]:
+        rest, found = list(ids), {}
+        for rule in RULES:
+            for start, end in [(at, at + len(rule.sentences)) for at in range(len(rest))]:
+                if tuple(rest[start:end]) == rule.sentences:
+                    found[rule.licence] = True
+                    start -= rest[start - 1 : start] == ["rights_reserved"]
+                    rest[start:end] = ["used"] * (end - start)
+        return list(found)
+
+    chance, runs = random.Random(1), []
+    for number in range(400):
+        pieces = chance.choices([bsd, mit, *[[name] for name in wording]], k=number % 9)
+        runs.append([name for piece in pieces for name in piece if chance.random() < 0.9])
+    texts = [commented([f"{wording[name]} {prose(name, 5)}." for name in run]) for run in runs]
+    found = find_licences(documents(spark, list(enumerate(texts)))).orderBy("doc_id").collect()
+    assert [row.sentence_ids for row in found] == runs
+    assert [row.licences for row in found] == [plain_licences(run) for run in runs]
+
+
 def test_rules_name_known_sentences_and_none_hides_a_later_one():
     sequences = [f" {' '.join(rule.sentences)} " for rule in RULES]
     assert {name for rule in RULES for name in rule.sentences} == set(SENTENCES)
