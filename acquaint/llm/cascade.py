@@ -49,14 +49,12 @@ def plan_cascade(
     return [by_name[name] for name in names]
 
 
-def first_rejection(text: Column, rules: Sequence[Rule]) -> Column:
+def first_rejection(text: Column, rules: Sequence[Rule], words: Column | None = None) -> Column:
     """The name of the first rule that rejects the text, or null. Later rules aren't computed."""
-
-    def in_turn(words: Column) -> Column:
-        verdicts = [F.when(rule.rejects(text, words), rule.name) for rule in rules]
-        return F.coalesce(*verdicts, F.lit(None).cast("string"))
-
-    return once(words_of(text), in_turn)
+    if words is None:
+        return once(words_of(text), lambda split: first_rejection(text, rules, split))
+    verdicts = [F.when(rule.rejects(text, words), rule.name) for rule in rules]
+    return F.coalesce(*verdicts, F.lit(None).cast("string"))
 
 
 def try_rules(docs: DataFrame, rules: Sequence[Rule], sample_rows: int = SAMPLE_ROWS) -> Trial:

@@ -29,17 +29,14 @@ def repeated_lines(text: Column) -> Column:
 
 
 def repeated_words(words: Column) -> Column:
-    """How many words lie in a window of five that the text has twice or more."""
+    """How many words lie in a window of five that the text has twice or more.
 
-    def window(word: Column, at: Column) -> Column:
-        return F.concat_ws(" ", word, *[words[at + step] for step in range(1, WINDOW_WORDS)])
-
-    def starts_of_repeats(ordered: Column) -> Column:
-        def has_twin(entry: Column, at: Column) -> Column:
-            before, after = F.get(ordered, at - 1), F.get(ordered, at + 1)
-            return (entry["window"] == before["window"]) | (entry["window"] == after["window"])
+    Hashes show which windows may be repeats, and in most texts that is none. Only those are spelt
+    out and compared.
+    """
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+    def spelt_out(start: Column) -> Column:
+        return _window(F.concat_ws(" ", *[words[start + n] for n in range(WINDOW_WORDS)]), start)
 
     def covered(starts: Column) -> Column:
         def until_next(start: Column, at: Column) -> Column:
@@ -47,14 +44,43 @@ def repeated_words(words: Column) -> Column:
 
         return array_sum(F.transform(starts, until_next))
 
-    def count(windows: Column) -> Column:
-        placed = F.transform(windows, lambda w, at: F.struct(w.alias("window"), at.alias("start")))
-        starts = once(F.sort_array(placed), starts_of_repeats)
-        # Most texts repeat nothing, which a hash set shows faster than the sort.
-        return F.when(_repeats(windows) > 0, once(starts, covered)).otherwise(0)
+    def count(hashes: Column) -> Column:
+        suspects = _starts_of_twins(F.transform(hashes, _window))
+        starts = F.sort_array(_starts_of_twins(F.transform(suspects, spelt_out)))
+        return F.when(_repeats(hashes) > 0, once(starts, covered)).otherwise(0)
+
+    return once(_window_hashes(words, WINDOW_WORDS), count)
+
+
+def _window(content: Column, start: Column) -> Column:
+    return F.struct(content.alias("content"), start.alias("start"))
+
+
+def _window_hashes(words: Column, width: int) -> Column:
+    """A hash of every ``width`` words in a row, from those of two windows half as wide."""
+    if width == 1:
+        return words
+    half = (width + 1) // 2
+
+    def in_pairs(halves: Column) -> Column:
+        count = F.greatest(F.size(halves) - (width - half), F.lit(0))
+        left, right = F.slice(halves, 1, count), F.slice(halves, 1 + width - half, count)
+        return F.zip_with(left, right, lambda first, second: F.xxhash64(first, second))
+
+    return once(_window_hashes(words, half), in_pairs)
+
+
+def _starts_of_twins(windows: Column) -> Column:
+    """The starts of the windows whose content another one has too."""
+
+    def among_neighbours(ordered: Column) -> Column:
+        def has_twin(window: Column, at: Column) -> Column:
+            before, after = (F.get(ordered, at + step)["content"] for step in (-1, 1))
+            return (window["content"] == before) | (window["content"] == after)
+
+        return F.filter(ordered, has_twin)["start"]
 
-    first_words = F.slice(words, 1, F.greatest(F.size(words) - WINDOW_WORDS + 1, F.lit(0)))
-    return once(F.transform(first_words, window), count)
+    return once(F.sort_array(windows), among_neighbours)
 
 
 def _lines(text: Column) -> Column:
@@ -135,23 +161,26 @@ def assess_quality(
     short or too repetitive. Only the others go through the cascade of ``rules``. Odd input is
     treated as in ``drop_low_quality``.
     """
-    text = F.col("text")
-
-    def measure(words: Column) -> Column:
-        measures = {
-            "n_words": F.size(words),
-            "word_chars": word_chars(words),
-            "n_symbols": symbols(text),
-            "n_dup_lines": repeated_lines(text),
-            "n_repeat_words": repeated_words(words),
-        }
-        return F.struct([value.cast("bigint").alias(name) for name, value in measures.items()])
-
-    n_words, n_repeat_words = F.col("measures.n_words"), F.col("measures.n_repeat_words")
-    base_failed = (n_words < MIN_WORDS) | _too_repetitive(n_repeat_words, n_words)
-    passes = first_rejection(text, plan_cascade(docs, rules, sample_rows)).isNull()
-    measured = ids_and_texts(docs).withColumn("measures", once(words_of(text), measure))
-    kept = F.when(base_failed, False).otherwise(passes)
-    return measured.select(
-        "doc_id", "measures.*", base_failed.alias("base_failed"), kept.alias("kept")
-    )
+    text, cascade = F.col("text"), plan_cascade(docs, rules, sample_rows)
+
+    def assess(words: Column) -> Column:
+        def with_repeats(n_repeat_words: Column) -> Column:
+            measures = {
+                "n_words": F.size(words),
+                "word_chars": word_chars(words),
+                "n_symbols": symbols(text),
+                "n_dup_lines": repeated_lines(text),
+                "n_repeat_words": n_repeat_words,
+            }
+            failed = (F.size(words) < MIN_WORDS) | _too_repetitive(n_repeat_words, F.size(words))
+            passes = first_rejection(text, cascade, words).isNull()
+            return F.struct(
+                *[value.cast("bigint").alias(name) for name, value in measures.items()],
+                failed.alias("base_failed"),
+                F.when(failed, False).otherwise(passes).alias("kept"),
+            )
+
+        return once(repeated_words(words), with_repeats)
+
+    assessed = ids_and_texts(docs).select("doc_id", once(words_of(text), assess).alias("verdict"))
+    return assessed.select("doc_id", "verdict.*")
