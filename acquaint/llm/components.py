@@ -11,19 +11,23 @@ from acquaint.operators.salting import salted_join
 from acquaint.sources.workspace import staged
 
 LINKS = "node bigint, root bigint"
+# What fits into one batch, at 16 bytes a link.
+LINKS_PER_TASK = 200_000
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """Each linked ``node`` with the smallest node that it reaches as its ``root``.
 
     ``links`` has two columns of whole numbers, in either order. Roots themselves get no row.
 
     Large-star and small-star steps alternate until only stars are left (Kiveris et al., 2014), so
-    a chain of n nodes takes about log2(n) passes. Between them each task turns the links that it
-    happens to hold into stars. Every pass is written out, so a lost executor costs one pass.
+    a chain of n nodes takes about log2(n) passes. Between them each task turns its share of the
+    links into stars, which saves the more passes the fuller the tasks are. Every pass is written
+    out, so a lost executor costs one pass.
     """
     while True:
-        links = staged(map_batches(links.hint("rebalance"), _contract, LINKS))
+        shares = links.repartition(1 + links.count() // links_per_task)
+        links = staged(map_batches(shares, _contract, LINKS))
         if _are_stars(links):
             return links
         links = _small_star(_large_star(links))

@@ -79,10 +79,10 @@ def test_links_connect_what_all_close_pairs_do(spark, max_distance, max_bucket):
     assert plain_roots(values, links) == plain_roots(values, close_pairs(values, max_distance))
 
 
-def test_components_of_a_long_chain_and_a_large_star(spark, many_partitions):
+def test_components_of_a_long_chain_and_a_large_star(spark):
     chain = random.Random(1).sample(range(-100, 100), 200)
     links = [*zip(chain, chain[1:]), *[(5000, node) for node in range(1000, 3000)], (9000, 9000)]
-    roots = connected_components(spark.createDataFrame(links, "a bigint, b bigint"))
+    roots = connected_components(spark.createDataFrame(links, "a long, b long"), links_per_task=300)
     expected = [(node, -100) for node in range(-99, 100)]
     assert rows_of(roots) == bag(*expected, *[(node, 1000) for node in [*range(1001, 3000), 5000]])
 
