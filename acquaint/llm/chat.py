@@ -1,6 +1,7 @@
 """Conversations as training examples: one text, its token ids, and a mask of what to learn."""
 
-from collections.abc import Collection
+from bisect import bisect_left, bisect_right
+from collections.abc import Callable, Collection
 from functools import lru_cache, partial
 from pathlib import Path
 
@@ -11,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, processors
 
-from acquaint.llm.batches import Batches, map_batches, ranges
-from acquaint.llm.chat_template import END, MARKS, Turn, escape, render
+from acquaint.llm.batches import Batches, map_batches
+from acquaint.llm.chat_template import END, MARKS, Span, Turn, escape, render
 from acquaint.llm.documents import text_of
 from acquaint.llm.tokenizing import load_tokenizer
 from acquaint.operators.frames import stack
@@ -63,7 +64,6 @@ def format_conversations(
     key = F.struct(turns["conv_id"].cast("bigint").alias("conv_id"))
     gathered = (
         _in_parts(turns.select(key.alias("key"), entry.alias("entry")), max_turns)
-        .repartition("key", "part")
         .groupBy("key", "part", "n_parts")
         .agg(F.sort_array(F.collect_list("entry")).alias("turns"))
         .select("key.conv_id", "part", "n_parts", "turns")
@@ -82,14 +82,13 @@ def chat_tokenizer(definition: str) -> Tokenizer:
     return tokenizer
 
 
-def overlap_mask(tokens: list[tuple[int, int]], spans: list[tuple[int, int]]) -> np.ndarray:
-    """Which tokens share a character with a span. Both are ``(start, end)`` pairs in order."""
-    token_starts, token_ends = np.array(tokens, np.int64).reshape(-1, 2).T
-    starts, ends = np.array([s for s in spans if s[0] < s[1]], np.int64).reshape(-1, 2).T
-    firsts = np.searchsorted(token_ends, starts, side="right")
-    stops = np.searchsorted(token_starts, ends, side="left")
-    mask = np.zeros(len(tokens), bool)
-    mask[ranges(firsts, stops - firsts)] = True
+def overlap_mask(count: int, token_span: Callable[[int], Span], spans: list[Span]) -> np.ndarray:
+    """Which of ``count`` tokens share a character with a span. Tokens and spans are in order."""
+    mask, tokens, first = np.zeros(count, bool), range(count), 0
+    for start, end in spans:
+        first = bisect_right(tokens, start, first, key=lambda token: token_span(token)[1])
+        stop = bisect_left(tokens, end, first, key=lambda token: token_span(token)[0])
+        mask[first:stop] |= start < end
     return mask
 
 
@@ -122,6 +121,6 @@ def _encode(definition: Broadcast, roles: frozenset[str], tail: int, batches: Ba
             learnt = [(a, b + tail) for turn, (a, b) in zip(turns, spans) if turn.role in roles]
             texts.append(text)
             ids.append(np.array(encoding.ids, np.int32))
-            masks.append(overlap_mask(encoding.offsets, learnt))
+            masks.append(overlap_mask(len(encoding), encoding.token_to_chars, learnt))
         keys = {name: batch[name] for name in ("conv_id", "part", "n_parts")}
         yield pa.record_batch({**keys, "formatted": texts, "input_ids": ids, "loss_mask": masks})

@@ -7,6 +7,8 @@ from typing import NamedTuple
 START, SEPARATOR, END = MARKS = ("<|im_start|>", "<|im_sep|>", "<|im_end|>")
 _TURN = re.compile("(.*?)".join(map(re.escape, MARKS)), re.DOTALL)
 
+Span = tuple[int, int]
+
 
 class Turn(NamedTuple):
     role: str
@@ -22,7 +24,7 @@ def unescape(text: str) -> str:
     return re.sub(r"<\\(?=\\*\|)", "<", text)
 
 
-def render(turns: Iterable[Turn]) -> tuple[str, list[tuple[int, int]]]:
+def render(turns: Iterable[Turn]) -> tuple[str, list[Span]]:
     """The conversation as one text, and where each turn's own text starts and ends in it."""
     pieces, spans, length = [], [], 0
     for role, text in turns:

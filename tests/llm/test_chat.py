@@ -42,7 +42,7 @@ def test_binary_search_marks_the_tokens_that_overlap_a_span(cuts, ends):
     tokens = sorted(list(zip(sorted(cuts), sorted(cuts)[1:])) * 2)
     spans = list(zip(sorted(ends)[::2], sorted(ends)[1::2]))
     expected = [any(max(a, c) < min(b, d) for c, d in spans) for a, b in tokens]
-    assert overlap_mask(tokens, spans).tolist() == expected
+    assert overlap_mask(len(tokens), tokens.__getitem__, spans).tolist() == expected
 
 
 @pytest.mark.parametrize(("max_turns", "learn_end_mark"), [(1000, False), (7, True)])

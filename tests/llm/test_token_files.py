@@ -68,8 +68,8 @@ def test_damage_is_noticed_and_spares_other_blocks():
 @pytest.mark.parametrize(("name", "by_word"), [(BY_WORD, True), (BY_BYTE, False)])
 def test_encoder_gives_the_librarys_ids_also_after_forgetting_words(name, by_word):
     chance = random.Random(1)
-    pieces = [*"  \n\t\x0b\x0c\r\x1c\x85\xa0\u2003aJΣİ1.'\u0301\u030c\u1100\u1161😀", "'s", "'ll"]
-    pieces += ["<|endoftext|>", "<|", "word"]
+    pieces = [*"  \n\t\x0b\x0c\r\x1c\x85\xa0\u2003aJΣİ1.'\u0301\u030c\u1100\u1161😀"]
+    pieces += ["'s", "'ll", "<|endoftext|>", "<|", "word"]
     texts = ["".join(chance.choices(pieces, k=number % 12)) for number in range(3000)]
     definition = Path(tokenizer_file(name)).read_text(encoding="utf-8")
     assert works_word_by_word(definition) == by_word
