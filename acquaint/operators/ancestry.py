@@ -29,7 +29,7 @@ def find_roots(nodes: DataFrame, node: str, parent: str) -> DataFrame:
     while True:
         known = stack([*finished, climbing])
         finished.append(climbing.where("next IS NULL"))
-        climbing = staged(_jump(climbing.where("next IS NOT NULL"), known))
+        climbing = staged(_jump(climbing.where("next IS NOT NULL"), unfinished, known))
         before, unfinished = unfinished, climbing.where("next IS NOT NULL").count()
         if unfinished in (0, before):
             break
@@ -51,6 +51,7 @@ def with_ancestors(start: DataFrame, nodes: DataFrame, node: str, parent: str) -
     found = staged(start.select(F.col(node).alias("node")).dropna().distinct())
     links = nodes.select(F.col(node).alias("node"), F.col(parent).alias("next")).dropna()
     pointers = staged(links.join(found.toDF("next"), "next", "left_anti"))
+    at_most = pointers.count()
     while True:
         reached = pointers.join(found, "node", "left_semi").select(F.col("next").alias("node"))
         new = staged(reached.distinct().join(found, "node", "left_anti"))
@@ -58,11 +59,11 @@ def with_ancestors(start: DataFrame, nodes: DataFrame, node: str, parent: str) -
             return found.toDF(node)
         found = stack([found, new])
         onward = pointers.select(F.col("node").alias("next"), F.col("next").alias("beyond"))
-        doubled = salted_join(pointers, onward, ["next"])
+        doubled = salted_join(pointers, onward, ["next"], row_count=at_most)
         pointers = staged(doubled.select("node", F.col("beyond").alias("next")))
 
 
-def _jump(climbing: DataFrame, known: DataFrame) -> DataFrame:
+def _jump(climbing: DataFrame, count: int | None, known: DataFrame) -> DataFrame:
     """The unfinished nodes after one more pass.
 
     ``top`` is a node's highest known ancestor, and ``next`` is that one's parent. Ever more nodes
@@ -71,7 +72,7 @@ def _jump(climbing: DataFrame, known: DataFrame) -> DataFrame:
     ancestors = known.select(
         F.col("node").alias("next"), F.struct("top", "depth", "next").alias("above")
     )
-    return salted_join(climbing, ancestors, ["next"], "left").select(
+    return salted_join(climbing, ancestors, ["next"], "left", row_count=count).select(
         "node",
         F.coalesce("above.top", "top").alias("top"),
         (F.col("depth") + F.zeroifnull(F.col("above.depth") + 1)).alias("depth"),

@@ -54,15 +54,20 @@ def salted_join(
     keys: Sequence[str],
     how: str = "inner",
     rows_per_slice: int = ROWS_PER_SLICE,
+    *,
+    row_count: int | None = None,
 ) -> DataFrame:
     """Join ``many`` to ``one``, spreading each hot key over many tasks.
 
     A hot key's rows in ``many`` go to the slice that their hash picks, so a retried task sends
     them the same way; its row in ``one`` is copied to every slice. Other keys aren't copied.
-    ``how`` is ``inner`` or ``left``.
+    ``how`` is ``inner`` or ``left``. Give the ``row_count`` of ``many`` where it is known: if all
+    rows fit into one slice, there is no need to look for hot keys.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a salted join is 'inner' or 'left', not {how!r}")
+    if row_count is not None and row_count <= rows_per_slice:
+        return many.join(one, list(keys), how)
     hot = F.broadcast(hot_keys(many, keys, rows_per_slice))
     slices = F.coalesce("_slices", F.lit(1))
     spread = many.join(hot, list(keys), "left").select(
