@@ -28,6 +28,8 @@ from acquaint.sources.workspace import staged
 
 # The most questions of one asker, which leaves about a hundred keys for each.
 MAX_FAN_OUT = 1 << 14
+# Beyond this many tallies, a task works through several, one after the other.
+MAX_TASKS = 200_000
 QUESTIONS = "tally int, asker bigint, keys binary, counts binary"
 ANSWERS = "tally int, asker bigint, counts binary, tokens bigint, kinds bigint"
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -68,7 +70,7 @@ class Level:
 def answer_all(questions: DataFrame, level: Level) -> tuple[DataFrame, int, int]:
     """The answers to a level's questions, and the corpus's number of tokens and of their kinds."""
     if level.crowds == 1:
-        by_tally = questions.repartitionById(level.ranges, "tally").groupBy("tally")
+        by_tally = questions.repartitionById(min(level.ranges, MAX_TASKS), "tally").groupBy("tally")
         with _dropping_shuffle_files(questions.sparkSession):
             answers = staged(by_tally.applyInArrow(lambda own: Tally(own).answers(), ANSWERS))
         return answers, *answers.agg(F.sum("tokens"), F.sum("kinds")).first()

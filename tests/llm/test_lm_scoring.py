@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from acquaint.llm import tallies
 from acquaint.llm.automaton import BackoffAutomaton, Smoothing
 from acquaint.llm.lm_scoring import score_texts
 from acquaint.llm.ngrams import ROOT, NGramTrie
@@ -51,7 +52,9 @@ def plain_scores(rows: list[tuple], order: int) -> list[tuple]:
     [(1, {}), (3, {"batch_bytes": 20_000}), (4, {"batch_bytes": 50_000, "max_fan_out": 3})],
     ids=["one tally", "many tallies", "three levels of tallies"],
 )
-def test_scores_match_the_formula_however_the_work_is_cut(spark, many_partitions, order, shape):
+@pytest.mark.usefixtures("many_partitions")
+def test_scores_match_the_formula_however_the_work_is_cut(spark, monkeypatch, order, shape):
+    monkeypatch.setattr(tallies, "MAX_TASKS", 5)
     rows = odd_rows() + [(100 + n, prose(n % 150, n)) for n in range(200)]
     held_out = F.pmod("doc_id", F.lit(4)) == 1
     scores = score_texts(documents(spark, rows), held_out, order=order, **shape)
