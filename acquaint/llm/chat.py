@@ -1,7 +1,6 @@
 """Conversations as training examples: one text, its token ids, and a mask of what to learn."""
 
-from bisect import bisect_left, bisect_right
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 from functools import lru_cache, partial
 from pathlib import Path
 
@@ -15,6 +14,7 @@ from tokenizers import Tokenizer, processors
 from acquaint.llm.batches import Batches, map_batches
 from acquaint.llm.chat_template import END, MARKS, Span, Turn, escape, render
 from acquaint.llm.documents import text_of
+from acquaint.llm.offsets import OffsetEncoder, offset_encoder
 from acquaint.llm.tokenizing import load_tokenizer
 from acquaint.operators.frames import stack
 from acquaint.operators.ordered import running_totals
@@ -82,13 +82,18 @@ def chat_tokenizer(definition: str) -> Tokenizer:
     return tokenizer
 
 
-def overlap_mask(count: int, token_span: Callable[[int], Span], spans: list[Span]) -> np.ndarray:
-    """Which of ``count`` tokens share a character with a span. Tokens and spans are in order."""
-    mask, tokens, first = np.zeros(count, bool), range(count), 0
+@lru_cache(maxsize=1)
+def chat_encoder(definition: str) -> OffsetEncoder:
+    """One encoder for all tasks of a Python worker."""
+    return offset_encoder(chat_tokenizer(definition))
+
+
+def overlap_mask(starts: np.ndarray, ends: np.ndarray, spans: list[Span]) -> np.ndarray:
+    """Which tokens share a character with a span, by binary search in their sorted offsets."""
+    mask = np.zeros(len(starts), bool)
     for start, end in spans:
-        first = bisect_right(tokens, start, first, key=lambda token: token_span(token)[1])
-        stop = bisect_left(tokens, end, first, key=lambda token: token_span(token)[0])
-        mask[first:stop] |= start < end
+        if start < end:
+            mask[ends.searchsorted(start, "right") : starts.searchsorted(end)] = True
     return mask
 
 
@@ -112,15 +117,15 @@ def _in_parts(rows: DataFrame, max_turns: int) -> DataFrame:
 
 def _encode(definition: Broadcast, roles: frozenset[str], tail: int, batches: Batches) -> Batches:
     for batch in batches:
-        tokenizer = chat_tokenizer(definition.value)
+        encoder = chat_encoder(definition.value)
         texts, ids, masks = [], [], []
         for entries in batch["turns"].to_pylist():
             turns = [Turn(entry["role"], entry["text"]) for entry in entries]
             text, spans = render(turns)
-            encoding = tokenizer.encode(text, add_special_tokens=False)
+            tokens = encoder.encode(text)
             learnt = [(a, b + tail) for turn, (a, b) in zip(turns, spans) if turn.role in roles]
             texts.append(text)
-            ids.append(np.array(encoding.ids, np.int32))
-            masks.append(overlap_mask(len(encoding), encoding.token_to_chars, learnt))
+            ids.append(tokens.ids)
+            masks.append(overlap_mask(tokens.starts, tokens.ends, learnt))
         keys = {name: batch[name] for name in ("conv_id", "part", "n_parts")}
         yield pa.record_batch({**keys, "formatted": texts, "input_ids": ids, "loss_mask": masks})

@@ -13,7 +13,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from acquaint.llm.batches import Batches, map_batches
-from acquaint.llm.chat import chat_tokenizer
+from acquaint.llm.chat import chat_encoder
 from acquaint.llm.chat_template import parse, unescape
 
 DIGESTS = (
@@ -44,16 +44,15 @@ def audit_examples(examples: DataFrame, tokenizer_path: str) -> DataFrame:
 def _read_back(definition: Broadcast, batches: Batches) -> Batches:
     """Digest each part. Texts go on only where a digest has to run over several parts."""
     for batch in batches:
-        tokenizer = chat_tokenizer(definition.value)
+        encoder = chat_encoder(definition.value)
         rows = batch.select(["conv_id", "part", "n_parts", "formatted"]).to_pylist()
         for row, ids, mask in zip(rows, batch["input_ids"], batch["loss_mask"]):
             ids, mask = ids.values.to_numpy(), mask.values.to_numpy(zero_copy_only=False)
             runs = np.split(ids, np.flatnonzero(np.diff(mask, prepend=False)))[1::2]
-            decoded = [tokenizer.decode(run.tolist(), skip_special_tokens=False) for run in runs]
             turns = parse(formatted := row.pop("formatted"))
             texts = {
                 "turns": "".join(f"{role}\n{text}\n" for role, text in turns),
-                "loss": "".join(map(unescape, decoded)),
+                "loss": "".join(unescape(encoder.decode(run)) for run in runs),
             }
             row.update(zip(COUNTS, map(len, (turns, texts["loss"], formatted, ids))))
             for name, text in texts.items():

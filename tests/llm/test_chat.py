@@ -6,6 +6,7 @@ from hashlib import sha256
 from itertools import compress
 from pathlib import Path
 
+import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -42,7 +43,7 @@ def test_binary_search_marks_the_tokens_that_overlap_a_span(cuts, ends):
     tokens = sorted(list(zip(sorted(cuts), sorted(cuts)[1:])) * 2)
     spans = list(zip(sorted(ends)[::2], sorted(ends)[1::2]))
     expected = [any(max(a, c) < min(b, d) for c, d in spans) for a, b in tokens]
-    assert overlap_mask(len(tokens), tokens.__getitem__, spans).tolist() == expected
+    assert overlap_mask(*np.reshape(tokens, (-1, 2)).T, spans).tolist() == expected
 
 
 @pytest.mark.parametrize(("max_turns", "learn_end_mark"), [(1000, False), (7, True)])
