@@ -10,20 +10,18 @@ merge their questions and pass them on to the tallies of the next level.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acquaint.llm.batches import boundaries
 from acquaint.llm.ngrams import UNIGRAM_BIT
-from acquaint.llm.planes import from_planes, to_planes
+from acquaint.llm.packing import pack, unpack
 from acquaint.sources.workspace import staged
 
 # The most questions of one asker, which leaves about a hundred keys for each.
@@ -33,7 +31,6 @@ MAX_TASKS = 200_000
 QUESTIONS = "tally int, asker bigint, keys binary, counts binary"
 ANSWERS = "tally int, asker bigint, counts binary, tokens bigint, kinds bigint"
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-NUMBER = np.dtype("<u8")
 
 
 @dataclass(frozen=True)
@@ -56,13 +53,14 @@ class Level:
     def ask(self, asker: int, crowd: int, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
         """The questions about sorted, distinct keys. These are sent as their shorter gaps."""
         owners, starts = np.unique((keys >> 32) * np.uint64(self.ranges) >> 32, return_index=True)
-        spans = [slice(*ends) for ends in pairwise([*starts, len(keys)])]
+        lengths, gaps = np.diff(starts, append=len(keys)), np.diff(keys, prepend=np.uint64(0))
+        gaps[starts] = keys[starts]
         return pa.record_batch(
             {
                 "tally": crowd * self.ranges + owners.astype(np.int32),
                 "asker": np.full(len(owners), asker, np.int64),
-                "keys": _pack(np.diff(keys[span], prepend=np.uint64(0)) for span in spans),
-                "counts": _pack(counts[span] for span in spans),
+                "keys": pack(gaps, lengths),
+                "counts": pack(_swap_0_and_1(counts), lengths),
             }
         )
 
@@ -93,50 +91,48 @@ def answer_all(questions: DataFrame, level: Level) -> tuple[DataFrame, int, int]
 
 def totals_in(answers: pa.Table) -> np.ndarray:
     """The totals that one asker got, in the order of its keys."""
-    return np.concatenate(_unpack(answers.sort_by("tally")["counts"]))
+    return _counts_in(answers.sort_by("tally"))
 
 
 class Tally:
     """The distinct ``keys`` of some questions, and the ``totals`` of their counts."""
 
     def __init__(self, questions: pa.Table):
-        asked = [np.cumsum(gaps) for gaps in _unpack(questions["keys"])]
-        self.keys, places = np.unique(np.concatenate(asked), return_inverse=True)
-        self.totals = np.bincount(places, np.concatenate(_unpack(questions["counts"])))
+        asked, self._lengths = _keys_in(questions)
+        self.keys, self._places = np.unique(asked, return_inverse=True)
+        self.totals = np.bincount(self._places, _counts_in(questions))
         self._questions = questions
-        self._places = np.split(places, boundaries([len(own) for own in asked])[1:-1])
 
     def answers(self) -> pa.Table:
         """The first answer also carries this range's share of the tokens and of their kinds."""
         unigrams = self.totals[self.keys & UNIGRAM_BIT == UNIGRAM_BIT]
-        first = np.arange(len(self._places)) == 0
+        first = np.arange(len(self._lengths)) == 0
         return pa.table(
             {
                 "tally": self._questions["tally"],
                 "asker": self._questions["asker"],
-                "counts": _pack(self.totals[places] for places in self._places),
+                "counts": pack(_swap_0_and_1(self.totals)[self._places], self._lengths),
                 "tokens": first * np.int64(unigrams.sum()),
                 "kinds": first * np.int64(np.count_nonzero(unigrams)),
             }
         )
 
 
-def _pack(arrays: Iterable[np.ndarray]) -> list[bytes]:
-    """Each array as one frame with a block per byte plane, in which unused bytes cost nothing."""
-    compressor, frames = zstandard.ZstdCompressor(level=1), []
-    for numbers in arrays:
-        frame = compressor.compressobj(len(numbers) * NUMBER.itemsize)
-        blocks = [
-            frame.compress(plane) + frame.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
-            for plane in to_planes(numbers.astype(NUMBER))
-        ]
-        frames.append(b"".join([*blocks, frame.flush()]))
-    return frames
+def _keys_in(questions: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of all questions, and how many each has. Sums of gaps wrap around at 2 ** 64."""
+    gaps, lengths = unpack(questions["keys"])
+    starts = boundaries(lengths)[:-1]
+    gaps[starts[1:]] -= np.add.reduceat(gaps, starts)[:-1]
+    return np.cumsum(gaps, out=gaps), lengths
 
 
-def _unpack(frames: pa.ChunkedArray) -> list[np.ndarray]:
-    unpacked = map(zstandard.ZstdDecompressor().decompress, frames.to_pylist())
-    return [from_planes(planes, len(planes) // NUMBER.itemsize, NUMBER) for planes in unpacked]
+def _counts_in(messages: pa.Table) -> np.ndarray:
+    return _swap_0_and_1(unpack(messages["counts"])[0])
+
+
+def _swap_0_and_1(counts: np.ndarray) -> np.ndarray:
+    """Most n-grams occur once, and 0 is the number with the shortest code."""
+    return counts.astype(np.uint64, copy=False) ^ 1
 
 
 @contextmanager
