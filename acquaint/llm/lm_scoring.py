@@ -11,21 +11,24 @@ size, and each batch gets just the part of the automaton that it can reach:
 
 import math
 from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from acquaint.llm.automaton import BackoffAutomaton, Smoothing
 from acquaint.llm.batches import Batches, boundaries, map_batches
 from acquaint.llm.documents import ids_and_texts
 from acquaint.llm.ngrams import NGramTrie
-from acquaint.llm.tallies import MAX_FAN_OUT, QUESTIONS, Level, answer_all, totals_in
+from acquaint.llm.tallies import MAX_FAN_OUT, MAX_TASKS, QUESTIONS, Level, answer_all, totals_in
 from acquaint.sources.workspace import staged
 
 ORDER = 3
 BATCH_BYTES = 6 << 20
+# A batch's id is the number of its partition, followed by this many bits for its place there.
+PLACE_BITS = 33
 SCORES = (
     "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint,"
     " base_score double, score double"
@@ -66,8 +69,9 @@ def score_texts(
     texts = ids_and_texts(docs, F.coalesce(held_out, F.lit(False)).alias("held_out"))
     packed = map_batches(texts, _pack_texts, "texts binary, bytes bigint", batch_bytes)
     batches = staged(packed.withColumn("batch", F.monotonically_increasing_id()), LARGE_ROWS)
-    full_batches = math.ceil((batches.agg(F.sum("bytes")).first()[0] or 1) / batch_bytes)
-    level = Level.first(full_batches, max_fan_out)
+    totals = batches.agg(F.sum("bytes"), F.count("*"), F.max(_place("batch")) + 1).first()
+    size, n_batches, places = (total or 1 for total in totals)
+    level = Level.first(math.ceil(size / batch_bytes), max_fan_out)
     in_crowds = batches.withColumn("crowd", F.pmod(F.xxhash64("batch"), F.lit(level.crowds)))
     questions = map_batches(in_crowds, partial(_ask, order, level), QUESTIONS)
     answers, tokens, kinds = answer_all(questions, level)
@@ -75,7 +79,25 @@ def score_texts(
     def score(batch: pa.Table, own_answers: pa.Table) -> pa.Table:
         return _score(batch, own_answers, order, tokens, kinds, smoothing)
 
-    return batches.groupBy("batch").cogroup(answers.groupBy("asker")).applyInArrow(score, SCORES)
+    by_batch = partial(_task_per_batch, n_batches=n_batches, places=places)
+    paired = by_batch(batches, "batch").cogroup(by_batch(answers, "asker"))
+    return paired.applyInArrow(score, SCORES)
+
+
+def _place(batch: str) -> Column:
+    return F.col(batch) % (1 << PLACE_BITS)
+
+
+def _task_per_batch(rows: DataFrame, batch: str, n_batches: int, places: int) -> GroupedData:
+    """Deal the batches out in turn, so that a larger corpus gets more tasks and not longer ones.
+
+    A partition has at most ``places`` batches. The number of tasks shares no factor with that, or
+    the batches of short partitions would all meet in a few tasks.
+    """
+    tasks = next(n for n in count(min(n_batches, MAX_TASKS)) if math.gcd(n, places) == 1)
+    turn = F.shiftright(batch, PLACE_BITS) * places + _place(batch)
+    dealt = rows.withColumn("task", (turn % tasks).cast("int"))
+    return dealt.repartitionById(tasks, "task").groupBy("task", batch)
 
 
 def _ask(order: int, level: Level, batches: Batches) -> Batches:

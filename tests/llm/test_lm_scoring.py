@@ -62,6 +62,12 @@ def test_scores_match_the_formula_however_the_work_is_cut(spark, monkeypatch, or
     assert rows_of(scores) == bag(*plain_scores(flagged, order))
 
 
+def test_each_batch_is_scored_by_a_task_of_its_own(spark):
+    texts = spark.range(0, 20, 1, 4).select(F.col("id").alias("doc_id"), F.lit("a b").alias("text"))
+    scores = score_texts(texts, F.lit(False), batch_bytes=16)
+    assert sorted(rows_of(scores.select(F.spark_partition_id())).values()) == [1] * 20
+
+
 def test_every_state_gives_out_a_probability_of_one():
     texts = pa.array([prose(number, 30) for number in range(20)] + ["unseen"])
     trie = NGramTrie(texts, np.arange(21) < 20, order=3)
