@@ -11,14 +11,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from acquaint.llm.batches import Batches, map_batches
 from acquaint.llm.chat import chat_encoder
 from acquaint.llm.chat_template import parse, unescape
+from acquaint.sources.workspace import staged
 
 DIGESTS = (
-    "conv_id bigint, n_turns bigint, turns_sha256 string,"
-    " loss_chars bigint, loss_sha256 string, formatted_chars bigint, n_tokens bigint"
+    "conv_id bigint, n_turns bigint, turns_sha256 binary,"
+    " loss_chars bigint, loss_sha256 binary, formatted_chars bigint, n_tokens bigint"
 )
 READ_BACK = f"{DIGESTS}, part bigint, n_parts bigint, turns string, loss string"
 COUNTS = ("n_turns", "loss_chars", "formatted_chars", "n_tokens")
@@ -31,14 +33,17 @@ def audit_examples(examples: DataFrame, tokenizer_path: str) -> DataFrame:
     turn's role and text, with a line break after either. ``loss_chars`` and ``loss_sha256`` are of
     the text that the masked ids decode to, unescaped; without such ids, of the empty text.
 
-    Only digests are shuffled, except for a conversation in several parts. SHA-256 must read those
-    in order, so they pass through one task, a batch at a time.
+    The digests are written out, so a lost executor makes nothing be encoded again. Only a
+    conversation in several parts is shuffled: SHA-256 must read those in order, so they pass
+    through one task, a batch at a time.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     shared = examples.sparkSession.sparkContext.broadcast(definition)
-    parts = map_batches(examples, partial(_read_back, shared), READ_BACK)
-    in_order = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return map_batches(in_order, _join_parts, DIGESTS)
+    parts = staged(map_batches(examples, partial(_read_back, shared), READ_BACK))
+    long = parts.where("n_parts > 1").repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    joined = map_batches(long, _join_parts, DIGESTS)
+    whole = parts.where("n_parts = 1").select(joined.columns).union(joined)
+    return whole.withColumns({n: F.lower(F.hex(n)) for n in ("turns_sha256", "loss_sha256")})
 
 
 def _read_back(definition: Broadcast, batches: Batches) -> Batches:
@@ -56,7 +61,7 @@ def _read_back(definition: Broadcast, batches: Batches) -> Batches:
             }
             row.update(zip(COUNTS, map(len, (turns, texts["loss"], formatted, ids))))
             for name, text in texts.items():
-                row[f"{name}_sha256"] = sha256(text.encode()).hexdigest()
+                row[f"{name}_sha256"] = sha256(text.encode()).digest()
                 row[name] = text if row["n_parts"] > 1 else ""
         yield _as_batch(rows, READ_BACK)
 
@@ -75,11 +80,11 @@ def _whole(parts: Iterator[dict]) -> dict:
         whole.update({name: whole[name] + part[name] for name in COUNTS})
         for name, digest in digests.items():
             digest.update(part[name].encode())
-            whole[f"{name}_sha256"] = digest.hexdigest()
+            whole[f"{name}_sha256"] = digest.digest()
     return whole
 
 
 def _as_batch(rows: list[dict], columns: str) -> pa.RecordBatch:
-    kinds = {"bigint": pa.int64(), "string": pa.string()}
+    kinds = {"bigint": pa.int64(), "string": pa.string(), "binary": pa.binary()}
     fields = [(name, kinds[kind]) for name, kind in map(str.split, columns.split(","))]
     return pa.RecordBatch.from_pylist(rows, pa.schema(fields))
