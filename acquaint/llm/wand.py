@@ -4,11 +4,15 @@ This is block-max WAND (Ding and Suel, 2011) with blocks that are ranges of entr
 for all terms. That allows a first step for many queries at once: summing the block maxima of a
 query's terms shows which blocks are *live*, and cursors visit only those (Dimopoulos, Nepomnyachiy
 and Suel, 2013). Most passages of a corpus have no live block at all.
+
+That step reads only the short lists of rare terms in full. Common terms are looked up in the few
+blocks that the rare ones point to, so a block that shares no rare term with a query costs nothing.
 """
 
 from bisect import bisect_left
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import accumulate, groupby
+from operator import itemgetter
 
 import numpy as np
 
@@ -16,8 +20,8 @@ from acquaint.llm.batches import boundaries, ranges
 
 BLOCK_ENTRIES = 4
 # The lightest terms of an entry, up to this share of the threshold, are taken to be in every query
-# when live blocks are sought. So the long lists of common words aren't read in that step.
-ASSUMED_SHARE = 0.2
+# when promising blocks are sought. So the long lists of common words aren't read in that step.
+ASSUMED_SHARE = 0.5
 # How many sums of a query and a block are held at a time.
 SUMS_PER_STEP = 1 << 19
 # Bounds add up the same weights in another order than scores, and must not lose by rounding.
@@ -71,45 +75,63 @@ class InvertedIndex:
         terms, entries, weights = terms[order].astype(np.int64), entries[order], weights[order]
         blocks = entries // block_entries
         cells, cell_of = np.unique(terms * self.n_blocks + blocks, return_inverse=True)
+        self._cells, self._cell_maxima = cells, _maxima(cell_of, weights)
 
         # Cursors read single values, which is faster through memory views than from arrays.
         self.starts = memoryview(boundaries(np.bincount(terms)))
         self.entries = memoryview(entries)
         self.weights = memoryview(weights)
         self.term_maxima = memoryview(_maxima(terms, weights))
-        self.block_maxima = memoryview(_maxima(cell_of, weights)[cell_of])
+        self.block_maxima = memoryview(self._cell_maxima[cell_of])
 
         assumed = _lightest(entries, weights, ASSUMED_SHARE * threshold)
         head_start = np.bincount(entries, weights * assumed)
         self._needed = threshold - ROUNDING - _maxima(blocks, head_start[entries])
         telling = _maxima(cell_of, weights * ~assumed)
-        cell_terms, self._cell_blocks = np.divmod(cells[telling > 0], self.n_blocks)
-        self._cell_maxima = telling[telling > 0]
-        self._cell_counts = np.bincount(cell_terms, minlength=self.n_terms + 1)
-        self._cell_starts = boundaries(self._cell_counts)
+        telling_terms, self._telling_blocks = np.divmod(cells[telling > 0], self.n_blocks)
+        self._telling_maxima = telling[telling > 0]
+        self._telling_counts = np.bincount(telling_terms, minlength=self.n_terms + 1)
+        self._telling_starts = boundaries(self._telling_counts)
 
     def search(self, queries: np.ndarray) -> Iterator[tuple[int, int, float]]:
         """Every ``(query, entry, score)`` that reaches the threshold, for a row of terms each."""
         step = max(1, SUMS_PER_STEP // max(self.n_blocks, queries.shape[1]))
+        sums = np.zeros(step * self.n_blocks)
         for first in range(0, len(queries), step):
-            some = np.sort(queries[first : first + step], axis=1)
+            some = np.sort(queries[first : first + step], axis=1).astype(np.int64)
             some[:, 1:][some[:, 1:] == some[:, :-1]] = self.n_terms
-            live = self.live_blocks(some)
-            for query in np.flatnonzero(live.any(axis=1)).tolist():
+            live = self._live_blocks(some, self._promising_blocks(some, sums))
+            for query, own in groupby(live, itemgetter(0)):
                 terms = some[query][some[query] < self.n_terms].tolist()
-                for entry, score in self._walk(terms, np.flatnonzero(live[query]).tolist()):
+                for entry, score in self._walk(terms, [block for _, block in own]):
                     yield first + query, entry, score
 
-    def live_blocks(self, queries: np.ndarray) -> np.ndarray:
-        """For each row of distinct terms and each block, whether an entry may score enough."""
-        known = queries < self.n_terms
-        terms = queries[known]
-        counts = self._cell_counts[terms]
-        cells = ranges(self._cell_starts[terms], counts)
-        rows = np.repeat(np.arange(len(queries)) * self.n_blocks, known.sum(axis=1))
-        places = np.repeat(rows, counts) + self._cell_blocks[cells]
-        sums = np.bincount(places, self._cell_maxima[cells], len(queries) * self.n_blocks)
-        return sums.reshape(len(queries), self.n_blocks) >= self._needed
+    def _promising_blocks(self, queries: np.ndarray, sums: np.ndarray) -> np.ndarray:
+        """Each ``query * n_blocks + block`` that would be live if the query had all assumed terms.
+
+        ``sums`` is scratch space, which comes and is left as zeros.
+        """
+        rows, columns = np.nonzero(self._telling_counts[queries])
+        terms = queries[rows, columns]
+        counts = self._telling_counts[terms]
+        cells = ranges(self._telling_starts[terms], counts)
+        blocks = self._telling_blocks[cells]
+        places = np.repeat(rows * self.n_blocks, counts) + blocks
+        np.add.at(sums, places, self._telling_maxima[cells])
+        promising = places[sums[places] >= self._needed[blocks]]
+        sums[places] = 0
+        return np.unique(promising)
+
+    def _live_blocks(self, queries: np.ndarray, places: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Each promising ``(query, block)`` where the maxima of all the query's terms suffice."""
+        step = max(1, SUMS_PER_STEP // queries.shape[1])
+        for first in range(0, len(places), step):
+            rows, blocks = np.divmod(places[first : first + step], self.n_blocks)
+            wanted = queries[rows] * self.n_blocks + blocks[:, None]
+            at = np.minimum(self._cells.searchsorted(wanted), len(self._cells) - 1)
+            bounds = (self._cell_maxima[at] * (self._cells[at] == wanted)).sum(axis=1)
+            live = bounds >= self.threshold - ROUNDING
+            yield from zip(rows[live].tolist(), blocks[live].tolist())
 
     def _walk(self, terms: list[int], live: list[int]) -> Iterator[tuple[int, float]]:
         cursors = [Cursor(self, term) for term in terms]
