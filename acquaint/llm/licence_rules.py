@@ -48,9 +48,37 @@ CLAUSES = {
     "as_is": "software is provided (by .{1,80} )?as is",
     "dedication": "(?<!not )(released|dedicated|placed) (in|into|to) the public domain",
     "unlicense_grant": "anyone is free to copy modify publish use compile sell or distribute",
+    "boost_grant": "permission is hereby granted free of charge to any person or organization",
+    "boost_notice": "the copyright notices in the software and this entire statement",
+    "psf_grant": "psf hereby grants licensee a nonexclusive",
+    "cnri_grant": "cnri hereby grants licensee a nonexclusive",
+    "artistic_intent": "to state the conditions under which a package may be copied",
+    "artistic_sharing": "recipients of the item may redistribute it under the same conditions",
+    "apache_terms": "license shall mean the terms and conditions for use reproduction",
+    "eclipse_terms": "program is provided under the terms of this eclipse public license",
+    "gnu_verbatim": "everyone is permitted to copy and distribute verbatim copies of this license",
+    "obtain_copy": "you may obtain a copy of the license",
+    "as_is_basis": "distributed under the license is distributed on an as is basis",
+    "see_licence": "see the license for the specific language governing",
     "rights_reserved": "all rights reserved",
 }
 
+# Long licences, which a whole copy shows by its opening: category, title and first legal sentence.
+OPENINGS = {
+    "Apache-2.0": ("permissive", "apache license 2 january 2004", "apache_terms"),
+    "EPL-1.0": ("copyleft", "(?<!the )eclipse public license 1", "eclipse_terms"),
+    "EPL-2.0": ("copyleft", "(?<!the )eclipse public license 2", "eclipse_terms"),
+    "GPL-1.0": ("copyleft", "gnu general public license 1 february 1989", "gnu_verbatim"),
+    "GPL-2.0": ("copyleft", "gnu general public license 2 june 1991", "gnu_verbatim"),
+    "GPL-3.0": ("copyleft", "gnu general public license 3 29 june 2007", "gnu_verbatim"),
+    "LGPL-2.0": ("copyleft", "library general public license 2 june 1991", "gnu_verbatim"),
+    "LGPL-2.1": ("copyleft", r"lesser general public license 2\.1 february 1999", "gnu_verbatim"),
+    "LGPL-3.0": ("copyleft", "lesser general public license 3 29 june 2007", "gnu_verbatim"),
+    "AGPL-3.0": ("copyleft", "affero general public license 3 19 november 2007", "gnu_verbatim"),
+    "GFDL-1.2": ("copyleft", r"free documentation license 1\.2 november 2002", "gnu_verbatim"),
+    "GFDL-1.3": ("copyleft", r"free documentation license 1\.3 3 november 2008", "gnu_verbatim"),
+}
+
 _GNU_VERSION = "( as published by the free software foundation)?( either)?"
 _GPL = f"(gnu )?(general public license( gpl)?|gpl){_GNU_VERSION}"
 _LGPL = f"(gnu )?((lesser|library) general public license( lgpl)?|lgpl){_GNU_VERSION}"
@@ -66,10 +94,14 @@ NAMES = {
     "BSD-3-Clause": ("permissive", "bsd 3 clause|3 clause bsd|(new|modified) bsd"),
     "Apache-2.0": ("permissive", "apache (software )?(license )?2"),
     "BSL-1.0": ("permissive", "boost software license|bsl 1"),
+    "PSF-2.0": ("permissive", "(python software foundation license|psf) 2"),
+    "MPL-1.1": ("copyleft", r"(mozilla public license|mpl) 1\.1"),
     "MPL-2.0": ("copyleft", "(mozilla public license|mpl) 2"),
+    "EPL-1.0": ("copyleft", "(eclipse public license|epl) 1"),
     "EPL-2.0": ("copyleft", "(eclipse public license|epl) 2"),
     "GPL-2.0": ("copyleft", f"{_GPL} 2"),
     "GPL-3.0": ("copyleft", f"{_GPL} 3"),
+    "LGPL-2.0": ("copyleft", f"{_LGPL} 2"),
     "LGPL-2.1": ("copyleft", rf"{_LGPL} 2\.1"),
     "LGPL-3.0": ("copyleft", f"{_LGPL} 3"),
     "AGPL-3.0": ("copyleft", "(gnu )?(affero general public license|agpl)"),
@@ -90,9 +122,14 @@ _GRANT = (
     "(the terms (and conditions )?of )?(the |an? )?"
 )
 
-SENTENCES = CLAUSES | {f"under_{key}": f"{_GRANT}({name})" for key, (_, name) in NAMES.items()}
+SENTENCES = {
+    **CLAUSES,
+    **{f"title_{key}": title for key, (_, title, _) in OPENINGS.items()},
+    **{f"under_{key}": f"{_GRANT}({name})" for key, (_, name) in NAMES.items()},
+}
 
 _BSD = ("bsd_grant", "bsd_source", "bsd_binary")
+_FILE_HEADER = ("obtain_copy", "as_is_basis", "see_licence")
 
 # A rule uses up its sentences, so a longer rule stands before any rule that is a part of it.
 RULES = (
@@ -103,6 +140,16 @@ RULES = (
     LicenceRule("MIT-0", "permissive", ("mit_grant", "as_is")),
     LicenceRule("ISC", "permissive", ("isc_grant", "as_is")),
     LicenceRule("Zlib", "permissive", ("zlib_grant", "zlib_origin")),
+    LicenceRule("BSL-1.0", "permissive", ("boost_grant", "boost_notice", "as_is")),
+    LicenceRule("Artistic-1.0", "copyleft", ("artistic_intent", "artistic_sharing")),
+    # These three reserve all rights as part of their own wording.
+    LicenceRule("PSF-2.0", "permissive", ("psf_grant", "rights_reserved")),
+    LicenceRule("CNRI", "permissive", ("cnri_grant", "rights_reserved")),
+    LicenceRule("MPL-1.1", "copyleft", ("under_MPL-1.1", *_FILE_HEADER, "rights_reserved")),
+    *(
+        LicenceRule(key, category, (f"title_{key}", first))
+        for key, (category, _, first) in OPENINGS.items()
+    ),
     LicenceRule("Unlicense", "public_domain", ("dedication", "unlicense_grant")),
     LicenceRule("Public-Domain", "public_domain", ("dedication",)),
     *(LicenceRule(key, category, (f"under_{key}",)) for key, (category, _) in NAMES.items()),

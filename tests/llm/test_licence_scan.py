@@ -32,6 +32,11 @@ def commented(lines: list[str]) -> str:
     return "\n".join(lines).replace("\n", "\n * ")
 
 
+def verdicts(spark, texts) -> list[tuple]:
+    found = find_licences(documents(spark, list(enumerate(texts)))).orderBy("doc_id").collect()
+    return [(row.category, *row.licences) for row in found]
+
+
 def test_licences_are_told_by_their_sentences_and_their_order(spark):
     altered = [*MIT[:2], "The Software shall be used for fun.", MIT[2]]
     cases = {
@@ -63,6 +68,42 @@ def test_licences_are_told_by_their_sentences_and_their_order(spark):
     assert found[5].sentence_ids == ["mit_grant", "mit_notice", "unknown", "as_is"]
 
 
+def test_long_licences_are_told_by_their_opening_and_not_by_a_title_alone(spark):
+    verbatim = "Everyone is permitted to copy and distribute verbatim copies\nof this license text."
+    lesser = "GNU LESSER GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007"
+    manuals = "GNU Free Documentation License\nVersion 1.3, 3 November 2008"
+    apache = "Apache License\nVersion 2.0, January 2004"
+    terms = '1. Definitions. "License" shall mean the terms and conditions for use, reproduction.'
+    program = "THE PROGRAM IS PROVIDED UNDER THE TERMS OF THIS ECLIPSE PUBLIC LICENSE."
+    cases = {
+        f"{lesser}\n\nCopyright (C) 2007 Example, Inc.\n{verbatim}": ("copyleft", "LGPL-3.0"),
+        " ".join(f"{lesser} {verbatim}".split()): ("copyleft", "LGPL-3.0"),
+        f"{manuals}\n\n{verbatim}": ("copyleft", "GFDL-1.3"),
+        f"{apache}\n\n{terms}": ("permissive", "Apache-2.0"),
+        f"Eclipse Public License - v 1.0\n\n{program}": ("copyleft", "EPL-1.0"),
+        f"They discussed the {apache}.": ("unknown",),
+        f"{verbatim}\n\n{lesser}": ("unknown",),
+    }
+    assert verdicts(spark, cases) == list(cases.values())
+
+
+def test_rights_reserved_by_a_free_licence_itself_do_not_make_it_proprietary(spark):
+    python = 'PSF hereby grants Licensee a nonexclusive license if "All Rights Reserved" is kept.'
+    header = [
+        "This file is subject to the Mozilla Public License Version 1.1.",
+        "You may obtain a copy of the License from its authors.",
+        'Software distributed under the License is distributed on an "AS IS" basis.',
+        "See the License for the specific language governing rights and limitations.",
+        "Portions are Copyright (C) 2001 Ann Example. All Rights Reserved.",
+    ]
+    cases = {
+        python: ("permissive", "PSF-2.0"),
+        commented(header): ("copyleft", "MPL-1.1"),
+        f"{python} Art: all rights reserved.": ("proprietary", "PSF-2.0", "All-Rights-Reserved"),
+    }
+    assert verdicts(spark, cases) == list(cases.values())
+
+
 def test_random_runs_of_sentences_match_a_plain_search_for_each_rule(spark):
     bsd = ["rights_reserved", "bsd_grant", "bsd_source", "bsd_binary", "bsd_endorsement", "as_is"]
     mit = ["mit_grant", "mit_notice", "as_is"]
