@@ -56,8 +56,9 @@ def reshard(
     ``plan_transfers`` decides how many bytes go where, and each transfer is a block of neighbouring
     rows. A row belongs to the block that holds its middle, so each end of a block is off by at most
     half a document. Only files that lose rows are rewritten, into the empty folder ``output_dir``,
-    and no text is shuffled. The others stay where they are, and no old file is changed or removed.
-    The result is saved in ``output_dir`` as the last step, so a stopped run publishes nothing.
+    and no text is shuffled. The others stay where they are, unless they are ``temporary``, and no
+    old file is changed or removed. The result is saved in ``output_dir`` as the last step, so a
+    stopped run publishes nothing.
 
     Every row lands in exactly one shard with all its columns, whatever their names, nulls or
     repeats. A text is never split, so one that is larger than a shard leaves others short or empty.
@@ -77,7 +78,7 @@ def reshard(
     files = [[] for _ in capacities]
     for number, shard in enumerate(old.files):
         for file in shard:
-            if blocks[file.uri] == [Block(0, number)]:
+            if blocks[file.uri] == [Block(0, number)] and not old.temporary:
                 files[number].append(file)
                 del blocks[file.uri]
     for number, file in _rewrite(old, blocks, f"{output_dir}/data"):

@@ -26,18 +26,22 @@ class ShardFile(NamedTuple):
 
 @dataclass(frozen=True)
 class Shards:
-    """``files[n]`` are the files of shard n. Like Spark's own listing, it has one entry a file."""
+    """``files[n]`` are the files of shard n. Like Spark's own listing, it has one entry a file.
+
+    ``temporary`` files are intermediate results, which may be gone once the application has ended.
+    """
 
     spark: SparkSession
     schema: StructType
     files: list[list[ShardFile]]
+    temporary: bool = False
 
     @classmethod
     def of_files(cls, docs: DataFrame) -> "Shards":
         """Each file of a Parquet table as one shard. Any other frame is written out first."""
-        if not _is_whole_table(docs):
+        if temporary := not _is_whole_table(docs):
             docs = staged(docs)
-        return cls(docs.sparkSession, docs.schema, [[file] for file in list_files(docs)])
+        return cls(docs.sparkSession, docs.schema, [[file] for file in list_files(docs)], temporary)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Shards":

@@ -93,5 +93,10 @@ def test_filtered_table_is_not_mistaken_for_its_files(odd_docs):
     assert Shards.of_files(odd_docs.where("doc_id = 4")).read().count() == 1
 
 
+def test_shards_of_a_computed_frame_all_lie_in_the_output_folder(odd_docs, output_dir):
+    ((file,),) = reshard(Shards.of_files(odd_docs.where("doc_id = 4")), [1], output_dir).files
+    assert output_dir in file.uri and file.rows == 1
+
+
 def test_empty_table_gives_empty_shards(no_docs, output_dir):
     assert shard_sizes(reshard(Shards.of_files(no_docs), [1, 1], output_dir)) == [0, 0]
