@@ -4,6 +4,8 @@ import re
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -60,8 +62,9 @@ def find_secrets(
 
     Positions count code points from 0, and ends are exclusive. Spans are ordered by start and then
     as in ``KINDS``; those of different kinds may overlap. The known ``SHAPES`` are always reported.
-    An ``entropy`` span is a whole run of characters of the ``classes`` that looks random for the
-    first class that covers it, unless a pattern of the ``allow_list`` is found in it.
+    An ``entropy`` span is a whole run of characters of the ``classes`` in which a run of one class
+    looks random for that class, so a prefix or a path around a key doesn't hide it. Neither run
+    counts if a pattern of the ``allow_list`` is found in it.
 
     A null or empty text has no spans, and texts of any length are scanned whole. Repeated rows each
     get a row, and a null ``doc_id`` is passed on. An empty table gives no rows, and other columns
@@ -118,20 +121,26 @@ def located_matches(text: Column, pattern: str) -> Column:
 def _random_runs(
     text: Column, classes: Sequence[CharacterClass], allow_list: Sequence[str]
 ) -> Column:
-    def is_secret(candidate: Column) -> Column:
-        run = candidate["text"]
-        looks_random = F.lit(False)
-        for each in reversed(classes):
-            reaches = peak_entropy(run, each.alphabet, each.window) >= each.min_bits
-            covers = run.rlike(f"^{_any_of(each.alphabet)}++$")
-            looks_random = F.when(covers, reaches).otherwise(looks_random)
+    def unless_allowed(run: Column, verdict: Column) -> Column:
         allowed = run.rlike("|".join(f"(?:{entry})" for entry in allow_list) or "(?!)")
-        return F.when(~allowed, looks_random)
+        return F.when(allowed, False).otherwise(verdict)
+
+    def has_random_run(candidate: Column, each: CharacterClass) -> Column:
+        def looks_random(run: Column) -> Column:
+            bits = peak_entropy(run, each.alphabet, each.window)
+            return unless_allowed(run, bits >= each.min_bits)
+
+        runs = F.regexp_extract_all(candidate, F.lit(_run_of(each.alphabet, each.window)), 0)
+        return F.exists(runs, looks_random)
+
+    def is_secret(candidate: Column) -> Column:
+        by_class = [has_random_run(candidate["text"], each) for each in classes]
+        return unless_allowed(candidate["text"], reduce(or_, by_class))
 
-    characters = _any_of("".join(each.alphabet for each in classes))
+    characters = "".join(each.alphabet for each in classes)
     shortest = min(each.window for each in classes)
-    return F.filter(located_matches(text, f"{characters}{{{shortest},}}+"), is_secret)
+    return F.filter(located_matches(text, _run_of(characters, shortest)), is_secret)
 
 
-def _any_of(alphabet: str) -> str:
-    return f"[{re.escape(''.join(sorted(set(alphabet))))}]"
+def _run_of(alphabet: str, shortest: int) -> str:
+    return f"[{re.escape(''.join(sorted(set(alphabet))))}]{{{shortest},}}+"

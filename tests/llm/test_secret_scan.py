@@ -27,8 +27,11 @@ def plain_spans(text: str) -> list[tuple]:
     assign = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
 
     def looks_random(run: str) -> bool:
-        own = next(each for each in CHARACTER_CLASSES if set(run) <= set(each.alphabet))
-        return len(set(run)) > 1 and plain_peak(run, own.window) >= own.min_bits
+        return any(
+            set(window) <= set(each.alphabet) and plain_peak(window, each.window) >= each.min_bits
+            for each in CHARACTER_CLASSES
+            for window in {run[at : at + each.window] for at in range(len(run) - each.window + 1)}
+        )
 
     by_kind = [
         [m for m in re.finditer(assign, text, re.IGNORECASE | re.ASCII) if len(m[2]) >= 6],
@@ -79,6 +82,15 @@ def test_allow_list_silences_entropy_but_no_known_shape(spark):
     assert [[span.kind for span in spans] for _, spans in found.collect()] == list(kinds.values())
 
 
+def test_key_of_a_narrow_class_is_found_behind_a_prefix_or_in_a_path(spark):
+    key = "3F9A1C7E5B2D3F9A1C7E5B2D"
+    texts = [f"live_{key}", f"hooks/{key}/send", "order_918273645091827364509182"]
+    found = find_secrets(documents(spark, list(enumerate(texts)))).orderBy("doc_id").collect()
+    whole = [[("entropy", 0, len(text))] for text in texts[:2]]
+    # A long number has the known hex shape, but the allow list spares it an entropy span.
+    assert [list(map(tuple, spans)) for _, spans in found] == [*whole, [("hex", 6, 30)]]
+
+
 def test_scan_needs_no_python_and_no_shuffle(odd_docs, no_docs):
     assert not re.search("Python|Arrow|Exchange", final_plan(find_secrets(odd_docs)))
     assert find_secrets(no_docs).collect() == []
