@@ -19,6 +19,7 @@ from acquaint.plans.profiling.table_diff import diff_tables
 from acquaint.session import build_session
 from acquaint.sources.commits import CommitLog
 from acquaint.sources.formats import LOSSLESS_CSV, PARQUET
+from acquaint.sources.workspace import tidy_step
 from acquaint.sql.runner import ScriptError, run_query, run_script
 
 FORMATS = {"parquet": PARQUET, "csv": LOSSLESS_CSV}
@@ -48,7 +49,8 @@ def main(
         if options.command == "folders":
             _print_folders(CommitLog(spark, options.table_dir), options.unused)
         else:
-            _deliver(_run(spark, options), options)
+            with tidy_step(spark):
+                _deliver(_run(spark, options), options)
     except (ValueError, OSError, ScriptError, PySparkException) as error:
         print(f"acquaint: {error}", file=sys.stderr)
         return 1

@@ -57,7 +57,7 @@ def staged(rows: DataFrame, write_options: Mapping[str, str] | None = None) -> D
 
 @contextmanager
 def tidy_step(spark: SparkSession) -> Iterator[None]:
-    """Remove the tables that the block itself has staged, so that an endless job fills no disk."""
+    """Remove the tables that the block itself has staged. It must deliver its result first."""
     token = _staged_in_step.set(paths := [])
     try:
         yield

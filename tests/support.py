@@ -14,8 +14,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from acquaint.plain_sql import plain_sql
+from acquaint.sources.files import Folder
 from acquaint.sources.schemas import SCHEMAS
 from acquaint.sources.stored import StoredTable
+from acquaint.sources.workspace import fresh_folder
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -179,3 +181,9 @@ def stopped_at_commit(number: int):
         patch.setattr(StoredTable, "_write", write_and_stop)
         with pytest.raises(Exception, match="stopped by the test"):
             yield
+
+
+def staged_tables(spark) -> list[str]:
+    """The intermediate tables that this Spark application holds in the shared folder."""
+    folder = fresh_folder(spark, "any").rpartition("/")[0]
+    return [name for name in Folder(spark, folder).entries() if name.startswith("staged-")]

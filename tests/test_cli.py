@@ -3,7 +3,8 @@ import pytest
 from acquaint.catalog import REPORTS
 from acquaint.cli import main
 from acquaint.sources.commits import CommitLog
-from tests.support import account, add_rows, bag, event, payment, rows_of
+from acquaint.sources.workspace import staged
+from tests.support import account, add_rows, bag, event, payment, rows_of, staged_tables
 
 
 def test_list_names_every_report(capsys):
@@ -25,6 +26,14 @@ def test_report_takes_its_keywords_as_options(spark, data_dir, output_dir):
     assert rows_of(spark.read.parquet(output_dir), "event_count") == bag((2,))
 
 
+def test_command_removes_its_own_intermediate_tables_and_no_others(spark, data_dir, output_dir):
+    add_rows(data_dir, accounts=[account(1), account(2, referrer_id=1)])
+    earlier, before = staged(spark.range(3)), staged_tables(spark)
+    assert main(["referral_roots", data_dir, "--save", output_dir], spark) == 0
+    assert staged_tables(spark) == before and earlier.count() == 3
+    assert spark.read.parquet(output_dir).count() == 2
+
+
 def test_saving_never_overwrites_a_folder(spark, data_dir, tmp_path, capsys):
     assert main(["sql", data_dir, "SELECT 1", "--save", str(tmp_path)], spark) == 1
     assert "already exists" in capsys.readouterr().err
