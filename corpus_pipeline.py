@@ -18,7 +18,7 @@ from acquaint.llm.quality import drop_low_quality
 from acquaint.llm.reports import SOURCE_WEIGHTS, deal_into_shards, read_documents, read_test_items
 from acquaint.llm.simhash import drop_near_duplicates
 from acquaint.session import build_session
-from acquaint.sources.workspace import fresh_folder
+from acquaint.sources.workspace import fresh_folder, tidy_step
 
 
 def keep_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -75,14 +75,15 @@ def run(spark: SparkSession, sf_dir: str, *, output_dir: str | None = None) -> D
 
     Each result goes to a new folder of its stage's name in ``output_dir``, by default in Spark's
     checkpoint folder. ``shards/shards.json`` there lists each shard's files; those that needed no
-    rewriting are in ``mixing``.
+    rewriting are in ``mixing``. A stage's intermediate tables go once its result is written.
     """
     output_dir = output_dir or fresh_folder(spark, "corpus")
     docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
         options = {"output_dir": f"{output_dir}/shards"} if stage is write_shards else {}
-        result = stage(spark, docs, sf_dir, **options)
-        result.write.parquet(f"{output_dir}/{name}")
+        with tidy_step(spark):
+            result = stage(spark, docs, sf_dir, **options)
+            result.write.parquet(f"{output_dir}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{output_dir}/{name}")
     return docs
 
