@@ -15,7 +15,7 @@ from acquaint.llm.__main__ import TOPICS
 from acquaint.llm.shards import Shards
 from acquaint.llm.tokenizing import tokenizer_file
 from tests.llm.corpus import prose
-from tests.support import add_file, bag, rows_of
+from tests.support import add_file, bag, rows_of, staged_tables
 
 # The password is made up for the test.
 TEXT = "É Password: hunter22"
@@ -86,7 +86,9 @@ def test_each_stage_of_the_pipeline_removes_its_own_faults(spark, data_dir, outp
     add_documents(data_dir, clean + junk + copies + leak)
     add_file(data_dir, "benchmark", pa.table({"item_id": [1], "text": [item]}))
 
+    before = staged_tables(spark)
     shards = corpus_pipeline.run(spark, data_dir, output_dir=output_dir)
+    assert staged_tables(spark) == before
     results = [spark.read.parquet(f"{output_dir}/{name}") for name, _ in corpus_pipeline.STAGES]
     filtered, deduplicated, decontaminated, mixed, _ = results
     assert rows_of(filtered) == bag(*clean, *copies, *leak)
